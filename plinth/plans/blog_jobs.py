@@ -58,3 +58,34 @@ def published_posts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("posts"),
         F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("hits"),
     )
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+BLOG_POSTS_DERIVED_SQL = """SELECT id, first, last, url, published, hits, campaigns,
+       CAST(hits AS BIGINT) * 2 AS hits_doubled, hits > 10000 AS big_hitters
+FROM blog_posts"""
+
+BLOG_CAMPAIGN_HITS_SQL = """SELECT campaign, count(*) AS posts,
+       CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits
+FROM (SELECT unnest(list_distinct(campaigns)) AS campaign, hits FROM blog_posts)
+GROUP BY campaign"""
+
+BLOG_TOP_AUTHORS_SQL = """WITH authors AS (
+  SELECT first, last, count(*) AS posts, CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits
+  FROM blog_posts GROUP BY first, last),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY hits DESC, first, last) AS INTEGER) AS rank,
+                  first, last, posts, hits FROM authors)
+SELECT rank, first, last, posts, hits FROM ranked WHERE rank <= 10"""
+
+PUBLISHED_POSTS_BY_YEAR_SQL = """WITH dated AS (
+  SELECT hits,
+         CASE WHEN regexp_matches(published, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+              THEN try_strptime(published, '%m/%d/%Y')
+              WHEN regexp_matches(published, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN try_strptime(published, '%Y-%m-%d') END AS day
+  FROM blog_posts)
+SELECT CAST(year(day) AS INTEGER) AS year, count(*) AS posts,
+       CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits
+FROM dated GROUP BY ALL"""

@@ -46,3 +46,23 @@ def device_low_battery_by_country(spark: SparkSession, data_dir: str,
         F.count("*").alias("devices"),
         F.count_if(F.col("battery_level") < threshold).alias("low_battery"),
     ).withColumn("low_share", F.col("low_battery") / F.col("devices"))
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+IOT_DEVICES_CONFORMED_SQL = """SELECT device_id, device_name, ip, cca2, cca3, cn, latitude,
+       longitude, scale, temp, humidity, battery_level, c02_level, lcd, "timestamp"
+FROM iot_devices"""
+
+DEVICE_HOT_READINGS_SQL = """SELECT device_id, temp, device_name, cca3 FROM iot_devices
+WHERE temp > 25"""
+
+HOT_DEVICE_COUNTRY_AVERAGES_SQL = """SELECT cca3, count(*) AS devices, avg(temp) AS avg_temp,
+       avg(humidity) AS avg_humidity
+FROM iot_devices WHERE temp > 25 GROUP BY cca3"""
+
+DEVICE_LOW_BATTERY_BY_COUNTRY_SQL = """SELECT cn, count(*) AS devices,
+       count(*) FILTER (WHERE battery_level < 2) AS low_battery,
+       count(*) FILTER (WHERE battery_level < 2) / count(*) AS low_share
+FROM iot_devices GROUP BY cn"""

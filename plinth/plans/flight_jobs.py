@@ -176,10 +176,13 @@ def flights_limit_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 
 def longest_flights_top_k(spark: SparkSession, data_dir: str, k: int = 5,
                           min_distance: int = LONG_DISTANCE_MILES) -> DataFrame:
-    """The ``k`` longest flights over ``min_distance`` miles (a bounded top-k, no full sort)."""
+    """The ``k`` longest flights over ``min_distance`` miles (a bounded top-k, no full sort).
+
+    Ties on distance are broken by route so the choice is repeatable.
+    """
     typed = flights(spark, data_dir).filter(F.col("distance") > min_distance)
     return (typed.select("distance", "origin", "destination")
-            .orderBy(F.desc("distance")).limit(k))
+            .orderBy(F.desc("distance"), F.asc("origin"), F.asc("destination")).limit(k))
 
 
 def flights_airports_broadcast_join(spark: SparkSession, data_dir: str,
@@ -286,3 +289,127 @@ def flight_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = raw_flights(spark, data_dir).groupBy(*FLIGHT_COLUMNS).agg(
         F.count("*").alias("copies"))
     return counts.filter(F.col("copies") > 1)
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).  Tests
+# compare the jobs above with these statements; parameters are the jobs' defaults.
+
+_TYPED_FLIGHTS = r"""typed AS (
+  SELECT date, origin, destination,
+         CASE WHEN regexp_matches(trim(delay), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(delay) AS INTEGER) END AS delay,
+         CASE WHEN regexp_matches(trim(distance), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(distance) AS INTEGER) END AS distance
+  FROM flight_delays)"""
+_BUSIEST_ROUTE = """busiest AS (
+  SELECT origin AS o, destination AS d FROM flight_delays
+  GROUP BY origin, destination ORDER BY count(*) DESC, origin, destination LIMIT 1)"""
+_BUSIEST_ORIGIN = """hub AS (
+  SELECT origin AS o FROM flight_delays GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1)"""
+_BAND = """CASE WHEN delay > 360 THEN 'Very Long Delays'
+            WHEN delay > 120 AND delay < 360 THEN 'Long Delays'
+            WHEN delay > 60 AND delay < 120 THEN 'Short Delays'
+            WHEN delay > 0 AND delay < 60 THEN 'Tolerable Delays'
+            WHEN delay = 0 THEN 'No Delays' ELSE 'Early' END"""
+_MONTH = """CASE WHEN regexp_matches(substr(date, 1, 2), '^[0-9]{2}$')
+            THEN CAST(substr(date, 1, 2) AS INTEGER) END"""
+_ROUTE_SUBSET = """subset AS (
+  SELECT typed.* FROM typed JOIN busiest ON origin = o AND destination = d
+  WHERE starts_with(date, '01') AND delay > 0)"""
+
+LONG_DISTANCE_FLIGHTS_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT distance, origin, destination FROM typed WHERE distance > 1000"""
+
+ROUTE_LATE_FLIGHTS_SQL = f"""WITH {_TYPED_FLIGHTS}, {_BUSIEST_ROUTE}
+SELECT date, delay, origin, destination FROM typed JOIN busiest ON origin = o AND destination = d
+WHERE delay > 120"""
+
+FLIGHT_DELAY_BANDS_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT delay, origin, destination, {_BAND} AS Flight_Delays FROM typed"""
+
+ORIGIN_DELAY_PIVOT_SQL = f"""WITH {_TYPED_FLIGHTS}, {_BUSIEST_ORIGIN},
+rows_ AS (SELECT destination, {_MONTH} AS month, delay FROM typed JOIN hub ON origin = o),
+agg AS (
+  SELECT destination,
+         sum(delay) FILTER (WHERE month = 1) AS s1, count(delay) FILTER (WHERE month = 1) AS n1,
+         max(delay) FILTER (WHERE month = 1) AS m1,
+         sum(delay) FILTER (WHERE month = 2) AS s2, count(delay) FILTER (WHERE month = 2) AS n2,
+         max(delay) FILTER (WHERE month = 2) AS m2
+  FROM rows_ GROUP BY destination),
+rounded AS (
+  SELECT destination, m1, m2,
+         CASE WHEN n1 > 0 THEN sign(s1) * ((200 * abs(s1) + n1) // (2 * n1)) END AS r1,
+         CASE WHEN n2 > 0 THEN sign(s2) * ((200 * abs(s2) + n2) // (2 * n2)) END AS r2
+  FROM agg)
+SELECT destination,
+       CASE WHEN abs(r1) < 10000 THEN CAST(CAST(r1 AS DECIMAL(6, 0)) * 0.01 AS DECIMAL(4, 2)) END
+         AS JAN_AvgDelay,
+       m1 AS JAN_MaxDelay,
+       CASE WHEN abs(r2) < 10000 THEN CAST(CAST(r2 AS DECIMAL(6, 0)) * 0.01 AS DECIMAL(4, 2)) END
+         AS FEB_AvgDelay,
+       m2 AS FEB_MaxDelay
+FROM rounded"""
+
+FLIGHTS_STATUS_ENRICHED_SQL = f"""WITH {_TYPED_FLIGHTS}, {_BUSIEST_ROUTE}, {_ROUTE_SUBSET}
+SELECT a.city, a.state, s.date, s.distance, s.destination,
+       CASE WHEN s.delay <= 10 THEN 'On-time' ELSE 'Delayed' END AS flight_status
+FROM subset s JOIN airport_codes a ON a.iata = s.origin"""
+
+FLIGHTS_UNION_SUBSET_SQL = f"""WITH {_TYPED_FLIGHTS}, {_BUSIEST_ROUTE}, {_ROUTE_SUBSET}
+SELECT date, delay, distance, origin, destination FROM typed
+UNION ALL
+SELECT date, delay, distance, origin, destination FROM subset"""
+
+FLIGHT_DELAYS_TYPED_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT date, delay, distance, origin, destination FROM typed"""
+
+LONGEST_FLIGHTS_TOP_K_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT distance, origin, destination FROM typed WHERE distance > 1000
+ORDER BY distance DESC, origin, destination LIMIT 5"""
+
+FLIGHTS_WITH_ORIGIN_AIRPORT_SQL = """SELECT f.date, f.delay, f.distance, f.origin, f.destination,
+       a.city, a.state, a.country
+FROM flight_delays f JOIN airport_codes a ON f.origin = a.iata"""
+
+DELAY_STATUS_COUNTS_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT origin, CASE WHEN delay <= 10 THEN 'On-time' ELSE 'Delayed' END AS status,
+       count(*) AS flights
+FROM typed GROUP BY ALL"""
+
+FLIGHTS_BY_DEPARTURE_HOUR_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT CASE WHEN regexp_matches(date, '^[0-9]{{8}}$')
+             AND TRY_CAST(substr(date, 5, 2) AS INTEGER) <= 23
+            THEN TRY_CAST(substr(date, 5, 2) AS INTEGER) END AS hour,
+       count(*) AS flights, avg(delay) AS avg_delay
+FROM typed GROUP BY ALL"""
+
+MONTHLY_DELAY_BANDS_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT {_MONTH} AS month, {_BAND} AS band, count(*) AS flights FROM typed GROUP BY ALL"""
+
+AIRPORT_DELAY_SUMMARY_SQL = f"""WITH {_TYPED_FLIGHTS},
+fig AS (SELECT origin, count(*) AS flights,
+               count(*) FILTER (WHERE delay > 10 OR delay IS NULL) AS delayed,
+               avg(delay) AS avg_delay
+        FROM typed GROUP BY origin)
+SELECT a.iata, a.city, a.state, fig.flights, fig.delayed, fig.avg_delay
+FROM airport_codes a JOIN fig ON a.iata = fig.origin"""
+
+ROUTE_DELAY_STATS_SQL = f"""WITH {_TYPED_FLIGHTS}
+SELECT origin, destination, count(*) AS flights, count(delay) AS known_delays,
+       avg(delay) AS avg_delay, max(delay) AS max_delay,
+       CASE WHEN count(delay) > 0
+            THEN count(*) FILTER (WHERE delay > 10) / count(delay) END AS delayed_share,
+       max(distance) AS max_distance
+FROM typed GROUP BY origin, destination"""
+
+ROUTE_HOPS_FROM_HUB_SQL = f"""WITH RECURSIVE {_BUSIEST_ORIGIN},
+routes AS (SELECT DISTINCT origin AS src, destination AS dst FROM flight_delays),
+walk(node, hops) AS (
+  SELECT o, 0 FROM hub
+  UNION
+  SELECT r.dst, w.hops + 1 FROM walk w JOIN routes r ON r.src = w.node WHERE w.hops < 64)
+SELECT node AS iata, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY node"""
+
+FLIGHT_DUPLICATE_ROWS_SQL = """SELECT date, delay, distance, origin, destination, count(*) AS copies
+FROM flight_delays GROUP BY ALL HAVING count(*) > 1"""

@@ -73,3 +73,14 @@ def table_row_counts(spark: SparkSession, data_dir: str,
     counts = [load_table(spark, data_dir, t).agg(F.count("*").alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
     return reduce(DataFrame.unionByName, counts)
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+SQUARES_COUNTS_SQL = """SELECT count(*) AS first_count, count(*) AS cached_count,
+       count(*) AS disk_count, count(*) AS sql_count
+FROM lineitem"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in DOMAIN_TABLES)

@@ -105,3 +105,25 @@ def route_summaries_merged(spark: SparkSession, data_dir: str,
     merged = merge_into_table(spark, merged_route_rows(routes(spark, data_dir)), table,
                               ROUTE_KEYS, "year")
     return merged.select(*ROUTE_KEYS, "count", "sources")
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+ROUTE_SUMMARY_ROWS_SQL = """SELECT year, dest_country_name, origin_country_name, "count"
+FROM route_summaries"""
+
+BUSIEST_DESTINATION_ROWS_SQL = """WITH top AS (
+  SELECT dest_country_name AS c FROM route_summaries
+  GROUP BY dest_country_name ORDER BY count(*) DESC, dest_country_name LIMIT 1)
+SELECT year, dest_country_name, origin_country_name, "count"
+FROM route_summaries JOIN top ON dest_country_name = c"""
+
+COUNTRY_ROUTE_TOTALS_SQL = """SELECT year, dest_country_name,
+       CAST(coalesce(sum("count"), 0) AS BIGINT) AS total,
+       count(DISTINCT origin_country_name) AS origins
+FROM route_summaries GROUP BY year, dest_country_name"""
+
+ROUTE_SUMMARIES_MERGED_SQL = """SELECT year, dest_country_name, origin_country_name,
+       CAST(sum("count") AS BIGINT) AS "count", count(*) AS sources
+FROM route_summaries GROUP BY year, dest_country_name, origin_country_name"""

@@ -164,3 +164,46 @@ def item_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
         exact_money_sum("amount").alias("amount"))
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+CUBED_ORDER_IDS_SQL = """WITH sq AS (
+  SELECT transaction_id,
+         (CAST(transaction_id AS HUGEINT) * transaction_id) % 18446744073709551616 AS s
+  FROM shop_orders),
+cu AS (SELECT transaction_id,
+              ((s * transaction_id) % 18446744073709551616 + 18446744073709551616)
+                % 18446744073709551616 AS u
+       FROM sq)
+SELECT transaction_id,
+       CAST(CASE WHEN u >= 9223372036854775808 THEN u - 18446744073709551616 ELSE u END
+            AS BIGINT) AS cubed
+FROM cu"""
+
+ORDERS_WITH_USERS_SQL = """SELECT o.transaction_id, o.quantity, o.users_id, o.amount, o.state,
+       o.items, u.uid, u.login, u.email, u.user_state
+FROM shop_orders o JOIN shop_users u ON o.users_id = u.uid"""
+
+USERS_MISSING_EMAIL_SQL = """SELECT uid, login FROM shop_users WHERE email IS NULL"""
+
+STATE_ORDER_TOTALS_SQL = """SELECT u.user_state, count(*) AS orders,
+       CAST(sum(CAST(o.amount AS DECIMAL(18, 2))) AS DOUBLE) AS amount,
+       count(DISTINCT u.uid) AS buyers
+FROM shop_orders o JOIN shop_users u ON o.users_id = u.uid GROUP BY u.user_state"""
+
+TOP_SPENDING_USERS_SQL = """WITH per_user AS (
+  SELECT u.uid, u.login, count(*) AS orders, sum(CAST(o.amount AS DECIMAL(18, 2))) AS total
+  FROM shop_orders o JOIN shop_users u ON o.users_id = u.uid GROUP BY u.uid, u.login),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY total DESC, uid) AS INTEGER) AS rank,
+                  uid, login, orders, CAST(total AS DOUBLE) AS total_amount FROM per_user)
+SELECT rank, uid, login, orders, total_amount FROM ranked WHERE rank <= 10"""
+
+ORPHAN_ORDERS_SQL = """SELECT transaction_id, users_id, amount FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.uid = o.users_id)"""
+
+ITEM_COUNTS_BY_STATE_SQL = """SELECT state, items, count(*) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS amount
+FROM shop_orders GROUP BY state, items"""

@@ -43,3 +43,22 @@ def color_state_pivot(spark: SparkSession, data_dir: str,
     return tallies.groupBy("state").agg(*[
         F.count(F.when(F.col("color") == c, F.col("count"))).alias(c) for c in colors
     ])
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+COLOR_COUNTS_BY_STATE_SQL = """SELECT state, color, count("count") AS total
+FROM color_tallies GROUP BY state, color"""
+
+COLOR_COUNTS_FOR_STATE_SQL = """SELECT state, color, count("count") AS total
+FROM color_tallies WHERE state = 'CA' GROUP BY state, color"""
+
+COLOR_STATE_PIVOT_SQL = """SELECT state,
+       count("count") FILTER (WHERE color = 'Red') AS Red,
+       count("count") FILTER (WHERE color = 'Blue') AS Blue,
+       count("count") FILTER (WHERE color = 'Yellow') AS Yellow,
+       count("count") FILTER (WHERE color = 'Green') AS Green,
+       count("count") FILTER (WHERE color = 'Orange') AS Orange,
+       count("count") FILTER (WHERE color = 'Brown') AS Brown
+FROM color_tallies GROUP BY state"""

@@ -42,3 +42,39 @@ def word_frequencies_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> D
     """The ``k`` most frequent non-empty tokens, ranked by count then token."""
     counts = word_frequencies(spark, data_dir).filter(F.col("word") != "")
     return top_k_ranked(counts, k, [F.desc("count"), F.asc("word")])
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names).  Tests
+# compare the jobs above with these statements; parameters are the jobs' defaults.
+
+_DOCUMENT_LINES = r"""lines AS (
+  SELECT doc_id, unnest(l) AS line, generate_subscripts(l, 1) AS line_no
+  FROM (SELECT doc_id,
+               CASE WHEN text IS NULL OR text = '' THEN []::VARCHAR[]
+                    ELSE string_split_regex(regexp_replace(text, '(\r\n|\r|\n)$', ''),
+                                            '\r\n|\r|\n') END AS l
+        FROM documents))"""
+_LINE_TOKENS = """tokens AS (
+  SELECT unnest(CASE WHEN line = '' THEN ['']
+                     WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+  FROM lines)"""
+
+SCAN_TEXT_LINES_SQL = f"""WITH {_DOCUMENT_LINES}
+SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, line AS value FROM lines"""
+
+WORD_FREQUENCIES_SQL = f"""WITH {_DOCUMENT_LINES}, {_LINE_TOKENS}
+SELECT word, count(*) AS count FROM tokens GROUP BY word"""
+
+TOKEN_SUBSTRING_COUNT_SQL = f"""WITH {_DOCUMENT_LINES}, {_LINE_TOKENS}
+SELECT count(*) FILTER (WHERE contains(word, 'tion')) AS matches FROM tokens"""
+
+LINES_CONTAINING_SUBSTRING_SQL = f"""WITH {_DOCUMENT_LINES}
+SELECT doc_id, CAST(line_no AS INTEGER) AS line_no, line FROM lines WHERE contains(line, 'tion')"""
+
+WORD_FREQUENCIES_TOP_K_SQL = f"""WITH {_DOCUMENT_LINES}, {_LINE_TOKENS},
+counts AS (SELECT word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY word),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank,
+                  word, count FROM counts)
+SELECT rank, word, count FROM ranked WHERE rank <= 20"""
