@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-@F.arrow_udf("bigint")
-def cube_wrapping(x: pa.Array) -> pa.Array:
-    """Cube of a 64-bit integer with two's-complement wrap-around; null stays null.
+def cube_wrapping_arrow(x: pa.Array) -> pa.Array:
+    """Cube of 64-bit integers with two's-complement wrap-around; null stays null.
 
-    Arrow's unchecked ``multiply`` wraps on overflow, which is the 64-bit product modulo
-    2^64; the batch is processed as one Arrow array, with no per-row Python.
+    Arrow's unchecked ``multiply`` wraps on overflow, giving the product modulo 2^64; the
+    whole Arrow batch is processed at once, with no per-row Python.
     """
     return pc.multiply(pc.multiply(x, x), x)
 
 
+def cube_wrapping(col: Column | str) -> Column:
+    """Column form of the wrapping cube (an Arrow-batched user function)."""
+    return F.arrow_udf(cube_wrapping_arrow, "bigint")(col)
+
+
 def register_cube(spark: SparkSession, name: str = "cubed") -> str:
-    """Register ``cube_wrapping`` under ``name`` for SQL and return the name."""
-    spark.udf.register(name, cube_wrapping)
+    """Register the wrapping cube under ``name`` for SQL and return the name."""
+    spark.udf.register(name, F.arrow_udf(cube_wrapping_arrow, "bigint"))
     return name

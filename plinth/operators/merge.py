@@ -12,14 +12,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plinth.workspace import external_table
+
 
 def merge_into_table(spark: SparkSession, updates: DataFrame, table: str, keys: list[str],
-                     partition_col: str) -> DataFrame:
-    """Upsert ``updates`` into ``table`` on ``keys``; create the table if it does not exist."""
+                     partition_col: str, location: str | None = None) -> DataFrame:
+    """Upsert ``updates`` into ``table`` on ``keys``; create the table if it does not exist.
+
+    With ``location`` the target is an external table over that folder, re-attached (with
+    its partitions) by any later application, so the merge target outlives the session.
+    """
     if partition_col not in keys:
         raise ValueError("the partition column must be one of the keys")
     columns = updates.columns
-    if not spark.catalog.tableExists(table):
+    if location is not None:
+        data_cols = [f for f in updates.schema.fields if f.name != partition_col]
+        part = updates.schema[partition_col]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + [part])
+        external_table(spark, table, ddl, location, partition_col)
+    elif not spark.catalog.tableExists(table):
         (updates.write.format("parquet").partitionBy(partition_col)
          .option("partitionOverwriteMode", "dynamic").saveAsTable(table))
         return spark.table(table)

@@ -93,17 +93,20 @@ def merged_route_rows(route_df: DataFrame) -> DataFrame:
         F.sum("count").alias("count"), F.count("*").alias("sources"))
 
 
-def route_summaries_merged(spark: SparkSession, data_dir: str,
-                           table: str | None = None) -> DataFrame:
+def route_summaries_merged(spark: SparkSession, data_dir: str, table: str | None = None,
+                           location: str | None = None) -> DataFrame:
     """Upsert the merged route rows into a table keyed by year and country pair.
 
-    The target is partitioned by ``year``; a rerun replaces each key's row with the same
-    values, so the table is unchanged.
+    The target is an external table partitioned by ``year`` over ``location`` (by default
+    a stable folder of this job); a rerun replaces each key's row with the same values, so
+    the table is unchanged.
     """
     if table is None:
         table = f"{job_database(spark, 'route_summaries_merged', data_dir)}.route_summaries"
+    if location is None:
+        location = job_folder(spark, "route_summaries_merged", data_dir) + "/target"
     merged = merge_into_table(spark, merged_route_rows(routes(spark, data_dir)), table,
-                              ROUTE_KEYS, "year")
+                              ROUTE_KEYS, "year", location)
     return merged.select(*ROUTE_KEYS, "count", "sources")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.sources.tables import TOPIC_SCHEMA
+from plinth.workspace import is_directory
 
 # The sensor topics: live messages and their replayed copies.
 SENSOR_TOPICS = "iot-sensors,iot-sensors-replay"
@@ -57,13 +58,6 @@ class TopicSpec:
         return TopicSpec(topics=topics, transport="files", path=path, **kwargs)
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
 
 def _kafka_reader(reader, spec: TopicSpec):
     reader = (reader.format("kafka")

@@ -242,7 +242,7 @@ def sensor_stream_to_database(spark: SparkSession, data_dir: str,
     folder = _folder(spark, "sensor_stream_to_database", spec)
     if table is None:
         table = f"{job_database(spark, 'sensor_stream_to_database', spec.identity())}.readings"
-    sink = CatalogTableSink(table, FLAT_SCHEMA)
+    sink = CatalogTableSink(table, FLAT_SCHEMA, f"{folder}/table")
     sink.ensure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from plinth.sources.topic import is_directory
+from plinth.workspace import external_table, is_directory
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -47,16 +47,21 @@ class BatchLog:
 
 
 class CatalogTableSink:
-    """A managed Parquet table partitioned by ``batch_id``; replays replace their partition."""
+    """A catalog table partitioned by ``batch_id``; replays replace their partition.
 
-    def __init__(self, table: str, schema: T.StructType):
+    The table's files live at ``location``, a stable folder, so that a restarted
+    application re-attaches the rows already written before resuming the stream.
+    """
+
+    def __init__(self, table: str, schema: T.StructType, location: str):
         self.table = table
         self.schema = schema
+        self.location = location
 
     def ensure(self, spark: SparkSession) -> None:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}, batch_id BIGINT) "
-                  "USING parquet PARTITIONED BY (batch_id)")
+        external_table(spark, self.table, f"{columns}, batch_id BIGINT", self.location,
+                       "batch_id")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))

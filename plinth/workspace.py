@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Bumped whenever the on-disk layout of job outputs changes, so that output written by
 # an older layout is never mistaken for a finished run of the current one.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,9 +53,38 @@ def job_database(spark: SparkSession, job: str, *inputs: object) -> str:
     """Create (if needed) and return a catalog database located in the job's folder.
 
     Managed tables of the job live there instead of the session warehouse, so separate jobs
-    and separate inputs never collide on a table name.
+    and separate inputs never collide on a table name.  The location is specific to the
+    Spark application: a session catalog that does not persist between applications would
+    otherwise meet table folders it has no record of.  Tables that must outlive the
+    application are created as external tables over a stable folder instead
+    (see ``external_table``).
     """
     name = "plinth_" + re.sub(r"[^a-z0-9_]", "_", job.lower()) + "_" + fingerprint(*inputs)
-    location = job_folder(spark, job, *inputs) + "/warehouse"
+    app = re.sub(r"[^A-Za-z0-9_.-]", "_", spark.sparkContext.applicationId)
+    location = job_folder(spark, job, *inputs) + f"/warehouse/{app}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def external_table(spark: SparkSession, table: str, columns_ddl: str, location: str,
+                   partition_col: str | None = None) -> str:
+    """Register (if needed) a Parquet table over ``location`` and pick up its partitions.
+
+    Used for outputs that must persist across applications (stream sinks, merge targets):
+    the files stay at a stable folder and any session can re-attach them.
+    """
+    partitioned = f" PARTITIONED BY ({partition_col})" if partition_col else ""
+    escaped = location.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns_ddl}) USING parquet"
+              f"{partitioned} LOCATION '{escaped}'")
+    if partition_col and is_directory(spark, location):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return table
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
