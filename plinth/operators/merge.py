@@ -1,11 +1,12 @@
 """Keyed upserts into Parquet tables without a transactional table format.
 
 ``merge_into_table`` replaces, for every key present in the update, the target's row with
-the update's row, and keeps the target's other rows.  The target is partitioned by a
-coarse column (for example ``year``); only partitions that received updates are rewritten,
-using dynamic partition overwrite, so the cost grows with the update and not with the
-table.  The merged partitions are checkpointed before they overwrite the target, which
-cuts the plan's dependency on the files being replaced.
+the update's row, and keeps the target's other rows.  The target is an external table
+partitioned by a coarse column (for example ``year``) over a stable folder.  Only the
+partitions that received updates are rewritten (dynamic partition overwrite of the folder),
+so the cost grows with the update and not with the table.  The merged partitions are
+checkpointed before they replace the old files, which cuts the plan's dependency on the
+files being replaced.
 """
 
 from __future__ import annotations
@@ -16,31 +17,26 @@ from plinth.workspace import external_table
 
 
 def merge_into_table(spark: SparkSession, updates: DataFrame, table: str, keys: list[str],
-                     partition_col: str, location: str | None = None) -> DataFrame:
-    """Upsert ``updates`` into ``table`` on ``keys``; create the table if it does not exist.
+                     partition_col: str, location: str) -> DataFrame:
+    """Upsert ``updates`` into ``table`` (files at ``location``) on ``keys``.
 
-    With ``location`` the target is an external table over that folder, re-attached (with
-    its partitions) by any later application, so the merge target outlives the session.
+    The table is created over ``location`` when missing and re-attached, with its
+    partitions, by any later application.
     """
     if partition_col not in keys:
         raise ValueError("the partition column must be one of the keys")
     columns = updates.columns
-    if location is not None:
-        data_cols = [f for f in updates.schema.fields if f.name != partition_col]
-        part = updates.schema[partition_col]
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + [part])
-        external_table(spark, table, ddl, location, partition_col)
-    elif not spark.catalog.tableExists(table):
-        (updates.write.format("parquet").partitionBy(partition_col)
-         .option("partitionOverwriteMode", "dynamic").saveAsTable(table))
-        return spark.table(table)
+    data_cols = [f for f in updates.schema.fields if f.name != partition_col]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                    for f in data_cols + [updates.schema[partition_col]])
+    external_table(spark, table, ddl, location, partition_col)
     target = spark.table(table).select(*columns)
     touched = updates.select(partition_col).distinct()
     current = target.join(touched, partition_col, "left_semi")
     kept = current.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates).checkpoint()
-    (merged.select(*[c for c in columns if c != partition_col], partition_col)
-     .write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(location))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
     return spark.table(table)

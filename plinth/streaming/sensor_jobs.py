@@ -254,7 +254,6 @@ def sensor_stream_to_database(spark: SparkSession, data_dir: str,
             rows.unpersist()
 
     run_stream(read_topic_stream(spark, spec), handle, f"{folder}/checkpoint", trigger)
-    spark.catalog.refreshTable(table)
     return sink.read(spark)
 
 

@@ -9,8 +9,8 @@ at-least-once execution.
 * ``BatchLog``: a folder of ``batch_id=<n>`` Parquet sub-folders.  Aggregating jobs log
   mergeable partial results per batch and combine them when read (merge on read), which is
   exact for late data and keeps no per-key state in executor memory.
-* ``CatalogTableSink``: a managed table partitioned by ``batch_id``; each batch overwrites
-  its own partition through dynamic partition overwrite.
+* ``CatalogTableSink``: a catalog table partitioned by ``batch_id``; each batch replaces
+  its own partition folder and registers the partition.
 """
 
 from __future__ import annotations
@@ -64,10 +64,14 @@ class CatalogTableSink:
                        "batch_id")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.option("partitionOverwriteMode", "dynamic").insertInto(self.table, overwrite=True))
+        """Replace the batch's partition folder, then make sure the catalog lists it."""
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
+            .parquet(f"{self.location.rstrip('/')}/batch_id={batch_id}")
+        rows.sparkSession.sql(
+            f"ALTER TABLE {self.table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        spark.catalog.refreshTable(self.table)
         return spark.table(self.table).select(*self.schema.fieldNames())
 
 
