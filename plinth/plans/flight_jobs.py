@@ -164,7 +164,8 @@ def flight_delays_typed(spark: SparkSession, data_dir: str,
 
 def quarantined_flights(spark: SparkSession, output: str) -> DataFrame:
     """The raw rows set aside by ``flight_delays_typed``."""
-    return (spark.read.parquet(output).filter(F.col("quarantined"))
+    # Partition values are read back as text; the filter still prunes to one folder.
+    return (spark.read.parquet(output).filter(F.col("quarantined") == "true")
             .select("date", F.col("raw_delay").alias("delay"),
                     F.col("raw_distance").alias("distance"), "origin", "destination"))
 

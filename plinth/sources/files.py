@@ -8,6 +8,7 @@ where a job explicitly asks for it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Avro ships as an external module; its short name is registered only when the module's
@@ -17,6 +18,18 @@ AVRO_PROVIDER_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _avro_format_cache: dict[int, str] = {}
 
+# CSV readers see a quoted empty field ("") as the empty value and an unquoted empty field
+# as null, but then turn any value equal to the null text -- which is also empty -- into
+# null.  Reading the empty value as this marker and mapping it back keeps the two apart.
+_EMPTY_MARKER = "\u0000"
+
+
+def _restore_empty_strings(df: DataFrame) -> DataFrame:
+    return df.select([
+        F.when(F.col(f"`{f.name}`") == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+        .alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields])
+
 
 def avro_format(spark: SparkSession) -> str:
     """The format name that reaches the Avro source in this session."""
@@ -41,21 +54,25 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
                       header: bool = True) -> DataFrame:
     """CSV with a header, column types inferred from the values (one extra pass).
 
-    ``nullValue`` is unset and ``emptyValue`` is the empty string written quoted, so a null
-    field and an empty string stay distinct when the writer quoted empty strings.
+    An unquoted empty field is null and a quoted one (``""``) the empty string.
     """
-    return (spark.read.option("header", header).option("inferSchema", True)
-            .option("sep", sep).option("emptyValue", "").option("multiLine", True)
-            .csv(path))
+    return _restore_empty_strings(
+        spark.read.option("header", header).option("inferSchema", True)
+        .option("sep", sep).option("emptyValue", _EMPTY_MARKER).option("multiLine", True)
+        .csv(path))
 
 
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",",
                      header: bool = True) -> DataFrame:
-    """CSV with a header and every column kept as text: no inference, no trimming."""
-    return (spark.read.option("header", header).option("inferSchema", False)
-            .option("sep", sep).option("emptyValue", "").option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    """CSV with a header and every column kept as text: no inference, no trimming.
+
+    An unquoted empty field is null and a quoted one (``""``) the empty string.
+    """
+    return _restore_empty_strings(
+        spark.read.option("header", header).option("inferSchema", False)
+        .option("sep", sep).option("emptyValue", _EMPTY_MARKER).option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool = True,
@@ -65,11 +82,11 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool
     A declared ``schema`` keeps every value as written; without one the types are inferred.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
-              .option("emptyValue", "").option("multiLine", True)
+              .option("emptyValue", _EMPTY_MARKER).option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    return _restore_empty_strings(reader.csv(path))
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", line_sep: str | None = None) -> None:
