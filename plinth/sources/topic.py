@@ -36,12 +36,15 @@ class TopicSpec:
     starting_offsets: str = "earliest"
     max_files_per_batch: int | None = None
     options: dict[str, str] = field(default_factory=dict)
+    # Keeps the outputs (and checkpoints) of separate consumers of one topic apart.
+    label: str = ""
 
     def topic_list(self) -> list[str]:
         return [t.strip() for t in self.topics.split(",") if t.strip()]
 
     def identity(self) -> str:
-        return f"{self.transport}|{self.servers}|{self.path}|{self.glob}|{self.topics}"
+        return (f"{self.transport}|{self.servers}|{self.path}|{self.glob}|{self.topics}"
+                f"|{self.label}")
 
     @staticmethod
     def for_parquet(spark: SparkSession, path: str, topics: str = SENSOR_TOPICS,

@@ -3,7 +3,7 @@
 On a cluster every job writes below the shared folder named by the session setting
 ``spark.checkpoint.dir``; nothing goes to a machine-local temporary folder.  Only when the
 setting is unset *and* Spark runs in local mode (tests, a laptop) does the library choose a
-folder of its own, and it records that choice in the session so that later calls agree.
+folder of its own, remembered per application so that later calls agree.
 """
 
 from __future__ import annotations
@@ -19,20 +19,24 @@ from pyspark.sql import SparkSession
 LAYOUT_VERSION = "v3"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job outputs: the session's ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) \
+        or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor "
                 "can reach (HDFS, S3, ...) before running plinth jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="plinth-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        app = context.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="plinth-")
+        root = _LOCAL_ROOTS[app]
+    if context.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")
 
