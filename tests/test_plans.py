@@ -1,5 +1,6 @@
 """Physical plans and the laws of jobs whose output is not fixed by a statement."""
 
+import os
 from collections import Counter
 
 import duckdb
@@ -111,9 +112,16 @@ def test_range_repartition_laws(spark, sf001):
     assert all(abs(r["rows"] - n / 4) <= 0.01 * n / 4 for r in rows)
 
 
+def scratch_database(spark, scratch):
+    name = "plinth_test_" + os.path.basename(scratch).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{scratch}/db'")
+    return name
+
+
 def test_route_summaries_merge_rerun_is_unchanged(spark, sf001, scratch):
     from plinth.plans.route_jobs import route_summaries_merged
-    kwargs = dict(table="default.routes_merge_test", location=f"{scratch}/target")
+    db = scratch_database(spark, scratch)
+    kwargs = dict(table=f"{db}.routes_merge", location=f"{scratch}/target")
     first = Counter(map(tuple, route_summaries_merged(spark, sf001, **kwargs).collect()))
     second = Counter(map(tuple, route_summaries_merged(spark, sf001, **kwargs).collect()))
     assert first == second
@@ -121,9 +129,10 @@ def test_route_summaries_merge_rerun_is_unchanged(spark, sf001, scratch):
 
 def test_route_summary_export_replaces_rather_than_doubles(spark, sf001, scratch):
     from plinth.plans.route_jobs import route_summary_export
-    kwargs = dict(table="default.routes_export_test", folder=f"{scratch}/pq", view="export_v")
+    db = scratch_database(spark, scratch)
+    kwargs = dict(table=f"{db}.routes_export", folder=f"{scratch}/pq", view="export_v")
     once = route_summary_export(spark, sf001, **kwargs).count()
     twice = route_summary_export(spark, sf001, **kwargs).count()
     assert once == twice > 0
     total = spark.read.parquet(table_path(sf001, "route_summaries")).count()
-    assert spark.table("default.routes_export_test").count() == total
+    assert spark.table(f"{db}.routes_export").count() == total
