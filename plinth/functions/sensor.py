@@ -53,39 +53,48 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     object-valued ``data``) or ``bad_field`` (a reading field missing, null or mistyped).
     Reading fields are null unless the message is valid.  Position columns (``topic``,
     ``partition``, ``offset``, ``timestamp``) pass through.
+
+    The payload is parsed once into a column and its ``data`` object extracted once; every
+    check and field then reads those columns (an expression used in several places would
+    otherwise be evaluated once per use).
     """
+    passthrough = [F.col(f"`{c}`") for c in messages.columns]
     text = F.col("value").cast("string")
-    doc = F.try_parse_json(text)
-    framed = F.btrim(text, F.lit(" \t\r\n"))
-    whole_object = (framed.startswith("{") & framed.endswith("}")
-                    & _is_object(F.schema_of_variant(doc)))
+    parsed = messages.select(*passthrough, text.alias("_text"),
+                             F.try_parse_json(text).alias("_doc"))
+    doc = F.col("_doc")
+    with_data = parsed.select(*passthrough, "_text", "_doc",
+                              F.variant_get(doc, "$.data", "variant").alias("_data"))
+    data = F.col("_data")
+    framed = F.btrim(F.col("_text"), F.lit(" \t\r\n"))
+    # A text that parses and is framed by braces is a JSON object.
+    whole_object = framed.startswith("{") & framed.endswith("}")
     fields_ok = (
-        F.coalesce(_type_at(doc, "$.data.deviceId") == "STRING", F.lit(False))
-        & _is_integer(_type_at(doc, "$.data.temperature"))
-        & _is_object(_type_at(doc, "$.data.location"))
-        & _is_number(_type_at(doc, "$.data.location.latitude"))
-        & _is_number(_type_at(doc, "$.data.location.longitude"))
-        & _is_integer(_type_at(doc, "$.data.time"))
+        F.coalesce(_type_at(data, "$.deviceId") == "STRING", F.lit(False))
+        & _is_integer(_type_at(data, "$.temperature"))
+        & _is_object(_type_at(data, "$.location"))
+        & _is_number(_type_at(data, "$.location.latitude"))
+        & _is_number(_type_at(data, "$.location.longitude"))
+        & _is_integer(_type_at(data, "$.time"))
     )
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(doc.isNull() | ~whole_object, F.lit(MALFORMED_JSON))
-              .when(~_is_object(_type_at(doc, "$.data")), F.lit(NO_DATA))
+              .when(~_is_object(F.schema_of_variant(data)), F.lit(NO_DATA))
               .when(~fields_ok, F.lit(BAD_FIELD)))
-    staged = messages.withColumn("_doc", doc).withColumn("reason", reason.alias("reason"))
-    doc_col = F.col("_doc")
+    checked = with_data.select(*passthrough, "_data", reason.alias("reason"))
     valid = F.col("reason").isNull()
 
     def field(path: str, type_name: str) -> Column:
-        return F.when(valid, F.variant_get(doc_col, path, type_name))
+        return F.when(valid, F.variant_get(data, path, type_name))
 
-    return staged.select(
-        *[c for c in messages.columns],
+    return checked.select(
+        *passthrough,
         F.col("reason"),
-        field("$.data.deviceId", "string").alias("deviceId"),
-        field("$.data.temperature", "bigint").alias("temperature"),
-        field("$.data.location.latitude", "double").alias("latitude"),
-        field("$.data.location.longitude", "double").alias("longitude"),
-        field("$.data.time", "bigint").alias("time"),
+        field("$.deviceId", "string").alias("deviceId"),
+        field("$.temperature", "bigint").alias("temperature"),
+        field("$.location.latitude", "double").alias("latitude"),
+        field("$.location.longitude", "double").alias("longitude"),
+        field("$.time", "bigint").alias("time"),
     )
 
 

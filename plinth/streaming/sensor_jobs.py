@@ -199,7 +199,9 @@ def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
 
     ``outputs`` maps a log name to its schema and the function building its rows from the
     parsed batch.  The parsed batch is persisted so that several outputs and the
-    empty-batch check read the source once; empty batches write nothing.
+    empty-batch check read the source once, and so that filters on the parse result are
+    not pushed below the parse (which would repeat it inside every check); empty batches
+    write nothing.
     """
     logs = {name: BatchLog(f"{folder}/{name}", schema) for name, (schema, _) in outputs.items()}
 
@@ -246,12 +248,14 @@ def sensor_stream_to_database(spark: SparkSession, data_dir: str,
     sink.ensure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = flat_readings(parse_sensor_messages(batch)).persist()
+        # Persisting the parsed batch keeps the validity filter from being pushed below
+        # the parse, which would repeat the JSON parse inside every check.
+        parsed = parse_sensor_messages(batch).persist()
         try:
-            if not rows.isEmpty():
-                sink.write(rows, batch_id)
+            if not parsed.isEmpty():
+                sink.write(flat_readings(parsed), batch_id)
         finally:
-            rows.unpersist()
+            parsed.unpersist()
 
     run_stream(read_topic_stream(spark, spec), handle, f"{folder}/checkpoint", trigger)
     return sink.read(spark)
