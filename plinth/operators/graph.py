@@ -10,32 +10,48 @@ from plinth.operators.joins import broadcast_if_small
 
 def hop_distances(edges: DataFrame, start: DataFrame, src: str = "src", dst: str = "dst",
                   node: str = "node", max_levels: int | None = None,
-                  broadcast_edges_rows: int = 5_000_000) -> DataFrame:
+                  broadcast_edges_rows: int = 5_000_000,
+                  checkpoint_every: int = 8) -> DataFrame:
     """Fewest edges from the ``start`` nodes to every reachable node.
 
     ``edges`` holds directed ``(src, dst)`` pairs (duplicates are removed first); ``start``
     holds the start node(s) in column ``node``.  Each level joins the current frontier to
     the edges and keeps only nodes not seen before, so every edge is followed at most once.
     The edge table is broadcast when proven small (distinct routes grow with the number of
-    airports, not with the number of flights) and shuffled otherwise.  The visited set is
-    checkpointed every level to keep the plan and lineage from growing with the depth.
+    airports, not with the number of flights) and shuffled otherwise.  Each level and the
+    visited set are cached; the visited set is checkpointed to the shared checkpoint folder
+    every ``checkpoint_every`` levels and at the end, so plan and lineage stay bounded
+    however deep the search goes and a lost executor never forces a replay from level 0.
     Returns columns ``node`` and ``hops`` (the start has 0).
     """
     links = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")) \
         .where(F.col("_src").isNotNull() & F.col("_dst").isNotNull()).distinct()
-    links = broadcast_if_small(links.checkpoint(), broadcast_edges_rows)
+    links = broadcast_if_small(links.persist(), broadcast_edges_rows)
     visited = start.select(F.col(node).alias("node")).distinct() \
-        .withColumn("hops", F.lit(0)).checkpoint()
+        .withColumn("hops", F.lit(0)).persist()
     frontier = visited
     level = 0
-    while max_levels is None or level < max_levels:
-        level += 1
-        reached = (frontier.join(links, frontier["node"] == links["_src"])
-                   .select(F.col("_dst").alias("node")).distinct())
-        fresh = reached.join(visited, "node", "left_anti").withColumn("hops", F.lit(level))
-        fresh = fresh.checkpoint()
-        if fresh.isEmpty():
-            break
-        visited = visited.unionByName(fresh).checkpoint()
-        frontier = fresh
-    return visited
+    cached = [visited]
+    try:
+        while max_levels is None or level < max_levels:
+            level += 1
+            reached = (frontier.join(links, frontier["node"] == links["_src"])
+                       .select(F.col("_dst").alias("node")).distinct())
+            fresh = reached.join(visited, "node", "left_anti") \
+                .withColumn("hops", F.lit(level)).persist()
+            cached.append(fresh)
+            if fresh.isEmpty():
+                break
+            visited = visited.unionByName(fresh)
+            if level % checkpoint_every == 0:
+                visited = visited.checkpoint()
+            else:
+                visited = visited.persist()
+                cached.append(visited)
+            frontier = fresh
+        result = visited.checkpoint()
+    finally:
+        links.unpersist()
+        for df in cached:
+            df.unpersist()
+    return result
