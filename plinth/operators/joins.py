@@ -2,10 +2,10 @@
 
 * ``broadcast_if_small`` ships a side to every executor only after proving it small:
   it counts at most ``max_rows + 1`` rows, so the check itself is cheap on a huge table.
-* ``skew_split_join`` finds the heaviest keys of the large side (a bounded top-k over a
-  partial-aggregated count), joins their rows through a broadcast of the few matching
-  rows of the other side, and joins every other key with an ordinary shuffle join.  A key
-  holding a third of all rows is then spread over all tasks instead of landing in one.
+* ``salted_join`` finds the heaviest keys of the large side (a bounded top-k over a
+  partial-aggregated count of the key column), salts their rows and repeats the matching
+  rows of the other side once per salt, then runs one shuffle join on (key, salt).  A key
+  holding a third of all rows is spread over many tasks instead of landing in one.
 * ``bucketed_join`` saves both sides as tables bucketed alike on the key, so the join reads
   co-partitioned files and needs no exchange.
 """
@@ -41,30 +41,41 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = 64,
     return top.filter(F.col("_rows") >= total * F.lit(min_share)).select(key)
 
 
-def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                    how: str = "inner", max_hot_keys: int = 64, min_share: float = 0.01,
-                    unique_small_key: bool = True, cold_hint: str | None = "merge") -> DataFrame:
-    """Equi-join ``big`` to ``small`` with heavy keys of ``big`` handled by broadcast.
-
-    ``how`` is ``inner``, ``left`` or ``left_anti`` (rows of ``big`` are always kept whole).
-    When ``unique_small_key`` is true the rows of ``small`` matching the hot keys number at
-    most ``max_hot_keys``, which bounds the broadcast; otherwise their count is checked and
-    the hot part falls back to a shuffle join when it is not small.  ``cold_hint`` is the
-    join hint for the remaining keys (``merge`` keeps it a shuffled sort-merge join).
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                how: str = "inner", salts: int = 32, max_hot_keys: int = 64,
+                min_share: float = 0.01, hint: str | None = "merge") -> DataFrame:
+    """Equi-join ``big`` to ``small`` with heavy keys of ``big`` spread over ``salts`` tasks.
+
+    ``how`` is ``inner``, ``left`` or ``left_anti``; rows of ``big`` are never dropped or
+    duplicated beyond what the join itself asks for.  The heavy keys (at most
+    ``max_hot_keys``, each holding at least ``min_share`` of the rows) come from one
+    aggregation over the key column.  A row of ``big`` with a heavy key gets a salt from a
+    hash of the whole row; the rows of ``small`` with that key are repeated once per salt,
+    every other row gets salt 0.  The join then runs on (key, salt) as one shuffle join in
+    which a key that holds a third of ``big`` is cut into ``salts`` even pieces.  Only the
+    heavy-key rows of ``small`` are repeated, so the extra rows are bounded by
+    ``max_hot_keys * salts`` when ``small`` has one row per key.  ``hint`` picks the join
+    strategy for the salted join (``merge``: shuffle both sides and merge sorted runs).
     """
     hot = F.broadcast(hot_keys(big, big_key, max_hot_keys, min_share)
-                      .withColumnRenamed(big_key, "_hot_key"))
-    big_hot = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left_semi")
-    big_cold = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left_anti")
-    small_hot = small.join(hot, F.col(small_key) == F.col("_hot_key"), "left_semi")
-    if unique_small_key:
-        small_hot = F.broadcast(small_hot)
-    else:
-        small_hot = broadcast_if_small(small_hot)
-    hot_part = big_hot.join(small_hot, big_hot[big_key] == small_hot[small_key], how)
-    cold_small = small.hint(cold_hint) if cold_hint else small
-    cold_part = big_cold.join(cold_small, big_cold[big_key] == cold_small[small_key], how)
-    return hot_part.unionByName(cold_part)
+                      .select(F.col(big_key).alias("_hot_key"),
+                              F.lit(True).alias("_is_hot")))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    big_salted = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
+                  .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts)))
+                              .otherwise(F.lit(0)).cast("int"))
+                  .drop("_hot_key", "_is_hot"))
+    small_salted = (small.join(hot, small[small_key] == hot["_hot_key"], "left")
+                    .withColumn("_salt", F.explode(
+                        F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                        .otherwise(F.array(F.lit(0)))))
+                    .drop("_hot_key", "_is_hot")
+                    .withColumnRenamed("_salt", "_small_salt"))
+    if hint:
+        small_salted = small_salted.hint(hint)
+    condition = ((big_salted[big_key] == small_salted[small_key])
+                 & (big_salted["_salt"] == small_salted["_small_salt"]))
+    return big_salted.join(small_salted, condition, how).drop("_salt", "_small_salt")
 
 
 def sort_merge_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

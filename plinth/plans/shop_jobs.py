@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.udfs import register_cube
-from plinth.operators.joins import bucketed_join, save_bucketed, skew_split_join
+from plinth.operators.joins import bucketed_join, salted_join, save_bucketed
 from plinth.operators.ranking import top_k_ranked
 from plinth.sources.tables import load_table
 from plinth.workspace import job_database
@@ -40,15 +40,15 @@ def cube_udf_sql(spark: SparkSession, data_dir: str, function_name: str = "cubed
 
 
 def users_orders_sort_merge_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its user, by shuffle and sort-merge; heavy users split off.
+    """Every order with its user, by shuffle and sort-merge; heavy users salted.
 
     Neither table is broadcast whole.  Users owning a large share of orders are found with
-    a bounded top-k and joined through a broadcast of just their user rows, so one busy
-    user cannot pile its orders into a single task.
+    a bounded top-k; their orders are spread over many tasks by a salt and their user row
+    is repeated once per salt, so one busy user cannot pile its orders into a single task.
     """
     o = orders(spark, data_dir)
     u = users(spark, data_dir)
-    joined = skew_split_join(o, u, "users_id", "uid", "inner")
+    joined = salted_join(o, u, "users_id", "uid", "inner")
     return joined.select(*ORDER_COLUMNS, *USER_COLUMNS)
 
 
@@ -154,7 +154,7 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose user id matches no user."""
     o = orders(spark, data_dir).select("transaction_id", "users_id", "amount")
     u = users(spark, data_dir).select("uid")
-    return skew_split_join(o, u, "users_id", "uid", "left_anti").select(
+    return salted_join(o, u, "users_id", "uid", "left_anti").select(
         "transaction_id", "users_id", "amount")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.graph import hop_distances
-from plinth.operators.joins import broadcast_if_small, has_at_most, hot_keys, skew_split_join
+from plinth.operators.joins import broadcast_if_small, has_at_most, hot_keys, salted_join
 from plinth.operators.merge import merge_into_table
 from plinth.operators.ranking import top_k_ranked
 from plinth.operators.schema import SchemaMismatch, conform
@@ -83,13 +83,13 @@ def test_hop_distances_match_breadth_first_search(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_skew_split_join_equals_plain_join(spark, how):
+def test_salted_join_equals_plain_join(spark, how):
     # One key holds about a third of the rows; key 99 has no partner.
     big = spark.createDataFrame(
         [(i, 7 if i % 3 == 0 else i % 50 if i % 17 else 99) for i in range(600)],
         "id long, k long")
     small = spark.createDataFrame([(k, f"u{k}") for k in range(50)], "uid long, name string")
-    split = skew_split_join(big, small, "k", "uid", how, max_hot_keys=4, min_share=0.05)
+    split = salted_join(big, small, "k", "uid", how, salts=5, max_hot_keys=4, min_share=0.05)
     plain = big.join(small, big["k"] == small["uid"], how)
     assert Counter(split.collect()) == Counter(plain.collect())
     assert [r[0] for r in hot_keys(big, "k", 4, 0.05).collect()] == [7]

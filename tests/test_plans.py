@@ -30,10 +30,28 @@ def test_bucketed_join_has_no_exchange_before_the_join(spark, sf001):
     assert "SortMergeJoin" in text and "Exchange" not in text
 
 
-def test_sort_merge_join_broadcasts_only_the_hot_user_rows(spark, sf001):
-    text = plan(shop_jobs.users_orders_sort_merge_join(spark, sf001))
-    assert "SortMergeJoin" in text
-    assert text.count("BroadcastHashJoin") >= 1
+def test_sort_merge_join_salts_instead_of_broadcasting_a_table(spark, sf001):
+    df = shop_jobs.users_orders_sort_merge_join(spark, sf001)
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in text
+    physical = plan(df)
+    assert "SortMergeJoin" in physical
+
+
+def test_salted_join_spreads_the_heaviest_user(spark, sf001):
+    from plinth.operators.joins import salted_join
+    from plinth.sources.tables import load_table
+    o = load_table(spark, sf001, "shop_orders")
+    u = load_table(spark, sf001, "shop_users")
+    heavy = o.groupBy("users_id").count().orderBy(F.desc("count")).first()
+    joined = salted_join(o, u, "users_id", "uid", salts=8)
+    rows = joined.select("users_id", F.spark_partition_id().alias("p"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = rows.filter(F.col("users_id") == heavy["users_id"]).select("p").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert spread > 1
 
 
 def test_airport_list_is_broadcast_and_flights_are_not_shuffled(spark, sf001):
