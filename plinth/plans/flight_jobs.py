@@ -162,6 +162,18 @@ def flight_delays_typed(spark: SparkSession, data_dir: str,
     return spark.read.parquet(output).select(*FLIGHT_COLUMNS)
 
 
+def flight_delays_quarantine(spark: SparkSession, data_dir: str,
+                             output: str | None = None) -> DataFrame:
+    """Flight rows, raw, whose non-null delay or distance text is not a 32-bit integer.
+
+    Runs the typing job (one pass writing typed rows and quarantine together) and returns
+    its quarantine, so bad source rows can be traced back and corrected.
+    """
+    output = output or job_folder(spark, "flight_delays_typed", data_dir) + "/flights"
+    flight_delays_typed(spark, data_dir, output)
+    return quarantined_flights(spark, output)
+
+
 def quarantined_flights(spark: SparkSession, output: str) -> DataFrame:
     """The raw rows set aside by ``flight_delays_typed``."""
     # Partition values are read back as text; the filter still prunes to one folder.
@@ -365,6 +377,13 @@ SELECT date, delay, distance, origin, destination FROM subset"""
 FLIGHT_DELAYS_TYPED_SQL = f"""WITH {_TYPED_FLIGHTS}
 SELECT date, delay, distance, origin, destination FROM typed"""
 
+FLIGHT_DELAYS_QUARANTINE_SQL = r"""SELECT date, delay, distance, origin, destination
+FROM flight_delays
+WHERE (delay IS NOT NULL AND (NOT regexp_matches(trim(delay), '^[+-]?[0-9]+$')
+                              OR TRY_CAST(trim(delay) AS INTEGER) IS NULL))
+   OR (distance IS NOT NULL AND (NOT regexp_matches(trim(distance), '^[+-]?[0-9]+$')
+                                 OR TRY_CAST(trim(distance) AS INTEGER) IS NULL))"""
+
 LONGEST_FLIGHTS_TOP_K_SQL = f"""WITH {_TYPED_FLIGHTS}
 SELECT distance, origin, destination FROM typed WHERE distance > 1000
 ORDER BY distance DESC, origin, destination LIMIT 5"""

@@ -225,15 +225,34 @@ def _folder(spark: SparkSession, job: str, spec: TopicSpec, *params: object) ->
 
 # --------------------------------------------------------------------------- the jobs
 
+def _flatten_logs(spark: SparkSession, spec: TopicSpec,
+                  trigger: dict | None) -> dict[str, BatchLog]:
+    """Run the flattening stream; it logs valid readings and quarantined messages."""
+    return run_logged(spark, spec, _folder(spark, "sensor_stream_flatten", spec), {
+        "readings": (FLAT_SCHEMA, flat_readings),
+        "quarantine": (QUARANTINE_SCHEMA, quarantined),
+    }, trigger)
+
+
 def sensor_stream_flatten(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """Flat readings of every valid message; invalid ones quarantined raw with position."""
     spec = spec or sensor_topic(spark, data_dir)
-    logs = run_logged(spark, spec, _folder(spark, "sensor_stream_flatten", spec), {
-        "readings": (FLAT_SCHEMA, flat_readings),
-        "quarantine": (QUARANTINE_SCHEMA, quarantined),
-    }, trigger)
-    return logs["readings"].read(spark)
+    return _flatten_logs(spark, spec, trigger)["readings"].read(spark)
+
+
+def sensor_quarantined_messages(spark: SparkSession, data_dir: str,
+                                spec: TopicSpec | None = None,
+                                trigger: dict | None = None) -> DataFrame:
+    """Messages the flattening stream set aside: position, broker time, payload text, reason.
+
+    Shares its stream (and checkpoint) with ``sensor_stream_flatten``: one pass over the
+    topic feeds both the readings and this quarantine.
+    """
+    spec = spec or sensor_topic(spark, data_dir)
+    rows = _flatten_logs(spark, spec, trigger)["quarantine"].read(spark)
+    return rows.select("topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
+                       F.col("value").cast("string").alias("value"), "reason")
 
 
 def sensor_stream_to_database(spark: SparkSession, data_dir: str,
@@ -400,6 +419,10 @@ SELECT deviceId, timezone('UTC', make_timestamp(start_ms * 1000)) AS window_star
        min(temperature) AS min_temperature, max(temperature) AS max_temperature
 FROM windowed GROUP BY deviceId, start_ms"""
 
+QUARANTINED_MESSAGES_SQL = f"""WITH {_PARSED_MESSAGES}
+SELECT topic, "partition", "offset", "timestamp" AS broker_time, v AS "value", reason
+FROM parsed WHERE reason IS NOT NULL"""
+
 BAD_MESSAGE_COUNTS_SQL = f"""WITH {_PARSED_MESSAGES}
 SELECT topic, reason, count(*) AS messages FROM parsed WHERE reason IS NOT NULL
 GROUP BY topic, reason"""

@@ -31,6 +31,7 @@ CASES = [
     (flight_jobs.flights_status_enriched, flight_jobs.FLIGHTS_STATUS_ENRICHED_SQL),
     (flight_jobs.flights_union_subset, flight_jobs.FLIGHTS_UNION_SUBSET_SQL),
     (flight_jobs.flight_delays_typed, flight_jobs.FLIGHT_DELAYS_TYPED_SQL),
+    (flight_jobs.flight_delays_quarantine, flight_jobs.FLIGHT_DELAYS_QUARANTINE_SQL),
     (flight_jobs.longest_flights_top_k, flight_jobs.LONGEST_FLIGHTS_TOP_K_SQL),
     (flight_jobs.flights_airports_broadcast_join, flight_jobs.FLIGHTS_WITH_ORIGIN_AIRPORT_SQL),
     (flight_jobs.delay_status_counts, flight_jobs.DELAY_STATUS_COUNTS_SQL),
@@ -56,6 +57,7 @@ CASES = [
     (layout_jobs.table_row_counts, layout_jobs.TABLE_ROW_COUNTS_SQL),
     (topic_jobs.sensor_topic_snapshot, topic_jobs.DECODED_MESSAGES_SQL),
     (sensor_jobs.sensor_stream_flatten, sensor_jobs.FLAT_READINGS_SQL),
+    (sensor_jobs.sensor_quarantined_messages, sensor_jobs.QUARANTINED_MESSAGES_SQL),
     (sensor_jobs.sensor_stream_to_database, sensor_jobs.FLAT_READINGS_SQL),
     (sensor_jobs.sensor_readings_dedup, sensor_jobs.FIRST_DELIVERIES_SQL),
     (sensor_jobs.sensor_device_latest, sensor_jobs.LATEST_DEVICE_READINGS_SQL),
