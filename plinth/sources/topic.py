@@ -122,3 +122,29 @@ def publish(df: DataFrame, spec: TopicSpec, acks: str = "all") -> None:
         return
     (df.select(F.col("key").cast("binary"), F.col("value").cast("binary"), "topic")
      .write.mode("append").parquet(spec.path))
+
+
+def publish_stream(stream: DataFrame, spec: TopicSpec, checkpoint: str,
+                   trigger: dict | None = None, acks: str = "all"):
+    """Continuously publish a stream of messages (``key``, ``value``) to the topic.
+
+    Kafka receives each micro-batch with acknowledgement from all in-sync replicas; the
+    Parquet stand-in uses the file sink, whose commit log makes the output exactly once.
+    Returns the started query (waited for when the trigger is bounded).
+    """
+    target = spec.topic_list()[0]
+    if "topic" not in stream.columns:
+        stream = stream.withColumn("topic", F.lit(target))
+    messages = stream.select(F.col("key").cast("binary"), F.col("value").cast("binary"), "topic")
+    if spec.transport == "kafka":
+        writer = (messages.writeStream.format("kafka")
+                  .option("kafka.bootstrap.servers", spec.servers).option("kafka.acks", acks))
+        for key, value in spec.options.items():
+            writer = writer.option(key, value)
+    else:
+        writer = messages.writeStream.format("parquet").option("path", spec.path)
+    trigger = trigger or {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+    return query

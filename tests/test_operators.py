@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.graph import hop_distances
+from plinth.operators.json_columns import parse_json_column
 from plinth.operators.joins import broadcast_if_small, has_at_most, hot_keys, salted_join
 from plinth.operators.merge import merge_into_table
 from plinth.operators.ranking import top_k_ranked
@@ -125,3 +126,27 @@ def test_merge_into_table_upserts_and_reruns_unchanged(spark, scratch):
     merge_into_table(spark, update, table, keys, "year", f"{scratch}/target")
     got = sorted(spark.table(table).select("year", "k", "v").collect())
     assert [tuple(r) for r in got] == [(2010, "a", 1), (2011, "b", 5), (2011, "c", 6)]
+
+
+def test_parse_json_column_infers_one_schema_for_all_rows(spark):
+    # Made-up JSON values: numbers of both kinds, nulls, nesting and an unparsable value.
+    df = spark.createDataFrame(
+        [('{"k": 69, "a b": "x"}',), ('{"k": 1.5, "n": {"z": [1, 2]}}',), ('{"k": null}',),
+         ("not json",)], "j string")
+    rows = parse_json_column(df, "j", "p").select("p").collect()
+    assert rows[0]["p"]["k"] == 69 and rows[0]["p"]["a b"] == "x"
+    assert float(rows[1]["p"]["k"]) == 1.5 and rows[1]["p"]["n"]["z"] == [1, 2]
+    assert rows[2]["p"]["k"] is None
+    assert rows[3]["p"] is None or all(v is None for v in rows[3]["p"])
+
+
+def test_parse_json_column_on_event_properties(spark, sf001):
+    import duckdb
+    from plinth.sources.tables import table_path
+    events = spark.read.parquet(table_path(sf001, "events")).select("event_id", "props")
+    got = Counter((r["event_id"], r["p"]["k"]) for r in
+                  parse_json_column(events, "props", "p").select("event_id", "p").collect())
+    expected = Counter(duckdb.sql(
+        f"SELECT event_id, CAST(json_extract(props, '$.k') AS BIGINT) "
+        f"FROM read_parquet('{table_path(sf001, 'events')}')").fetchall())
+    assert got == expected

@@ -186,3 +186,17 @@ def test_published_messages_parse_back_to_device_values(spark, scratch):
             by_key["1"]["longitude"], by_key["1"]["time"]) == ("1", 30, -44.72, 1.0e-5,
                                                                 1773028238846)
     assert by_key["2"]["reason"] == "bad_field"
+
+
+def test_stream_publish_writes_each_message_once(spark, scratch):
+    from plinth.sources.topic import publish_stream, read_topic
+    devices = spark.createDataFrame(
+        [(i, 20 + i, 1.0, 2.0, BASE + i) for i in range(5)],
+        "device_id long, temp long, latitude double, longitude double, timestamp long")
+    devices.write.parquet(f"{scratch}/devices")
+    stream = spark.readStream.schema(devices.schema).parquet(f"{scratch}/devices")
+    spec = TopicSpec(topics="iot-sensors", transport="files", path=f"{scratch}/out")
+    publish_stream(device_messages(stream), spec, f"{scratch}/ckpt")
+    publish_stream(device_messages(stream), spec, f"{scratch}/ckpt")
+    back = read_topic(spark, spec).select(F.col("key").cast("string")).collect()
+    assert sorted(r[0] for r in back) == [str(i) for i in range(5)]
