@@ -101,10 +101,15 @@ def dedup_partial(parsed: DataFrame) -> DataFrame:
         F.count("*").alias("copies"))
 
 
+def dedup_merge(partials: DataFrame) -> DataFrame:
+    """Partials merged into partials: earliest first delivery, summed copies."""
+    return partials.groupBy(*reading_columns()).agg(
+        F.min("first").alias("first"), F.sum("copies").cast("bigint").alias("copies"))
+
+
 def dedup_combine(partials: DataFrame) -> DataFrame:
     """One row per distinct reading with its first delivery and number of copies."""
-    merged = partials.groupBy(*reading_columns()).agg(
-        F.min("first").alias("first"), F.sum("copies").alias("copies"))
+    merged = dedup_merge(partials)
     return merged.select(
         "deviceId", epoch_millis_to_timestamp(F.col("time")).alias("event_time"),
         "temperature", "latitude", "longitude",
@@ -119,10 +124,15 @@ def latest_partial(parsed: DataFrame) -> DataFrame:
         F.max(order).alias("latest"), F.count("*").alias("readings"))
 
 
+def latest_merge(partials: DataFrame) -> DataFrame:
+    """Partials merged into partials: greatest reading, summed counts."""
+    return partials.groupBy("deviceId").agg(
+        F.max("latest").alias("latest"), F.sum("readings").cast("bigint").alias("readings"))
+
+
 def latest_combine(partials: DataFrame) -> DataFrame:
     """One row per device: its reading of greatest time (ties: later delivery) and count."""
-    merged = partials.groupBy("deviceId").agg(
-        F.max("latest").alias("latest"), F.sum("readings").alias("readings"))
+    merged = latest_merge(partials)
     return merged.select(
         "deviceId", epoch_millis_to_timestamp(F.col("latest.time")).alias("event_time"),
         F.col("latest.temperature").alias("temperature"),
@@ -138,9 +148,14 @@ def window_partial(parsed: DataFrame, window: str = WINDOW) -> DataFrame:
             .dropDuplicates(reading_columns()))
 
 
+def window_merge(partials: DataFrame) -> DataFrame:
+    """Partials merged into partials: each distinct reading once."""
+    return partials.dropDuplicates(reading_columns())
+
+
 def window_combine(partials: DataFrame) -> DataFrame:
     """Per device and window: distinct readings and temperature mean, minimum, maximum."""
-    distinct = partials.dropDuplicates(reading_columns())
+    distinct = window_merge(partials)
     return distinct.groupBy("deviceId", "window_start", "window_end").agg(
         F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature"),
         F.min("temperature").alias("min_temperature"),
@@ -153,6 +168,7 @@ def bad_partial(parsed: DataFrame) -> DataFrame:
 
 
 def bad_combine(partials: DataFrame) -> DataFrame:
+    """Messages per topic and reason; also merges partials into partials."""
     return partials.groupBy("topic", "reason").agg(
         F.sum("messages").cast("bigint").alias("messages"))
 
@@ -173,6 +189,11 @@ def sketch_partial(parsed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
             .agg(F.hll_sketch_agg("deviceId", lg_k).alias("sketch")))
 
 
+def sketch_merge(partials: DataFrame) -> DataFrame:
+    """Partials merged into partials: one union sketch per topic and hour."""
+    return partials.groupBy("topic", "hour").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def sketch_combine(partials: DataFrame) -> DataFrame:
     """Per topic and broker hour: estimated distinct devices from the merged sketches."""
     return partials.groupBy("topic", "hour").agg(
@@ -192,28 +213,37 @@ def sensor_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
     return TopicSpec.for_parquet(spark, table_path(data_dir, "sensor_messages"))
 
 
+Output = tuple  # (schema, build rows from the parsed batch[, merge partials])
+COMPACT_EVERY = 50
+
+
 def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
-               outputs: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]],
-               trigger: dict | None = None) -> dict[str, BatchLog]:
+               outputs: dict[str, Output], trigger: dict | None = None,
+               compact_every: int | None = COMPACT_EVERY) -> dict[str, BatchLog]:
     """Stream the topic, parse each batch once and log every output per batch.
 
-    ``outputs`` maps a log name to its schema and the function building its rows from the
-    parsed batch.  The parsed batch is persisted so that several outputs and the
-    empty-batch check read the source once, and so that filters on the parse result are
-    not pushed below the parse (which would repeat it inside every check); empty batches
-    write nothing.
+    ``outputs`` maps a log name to its schema, the function building its rows from the
+    parsed batch and, for logs of partial aggregates, the function merging partials.  The
+    parsed batch is persisted so that several outputs and the empty-batch check read the
+    source once, and so that filters on the parse result are not pushed below the parse
+    (which would repeat it inside every check); empty batches write nothing.  Every
+    ``compact_every`` batches the mergeable logs are compacted into a snapshot.
     """
-    logs = {name: BatchLog(f"{folder}/{name}", schema) for name, (schema, _) in outputs.items()}
+    logs = {name: BatchLog(f"{folder}/{name}", out[0]) for name, out in outputs.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_sensor_messages(batch).persist()
         try:
             if parsed.isEmpty():
                 return
-            for name, (_, build) in outputs.items():
-                logs[name].write(build(parsed), batch_id)
+            for name, out in outputs.items():
+                logs[name].write(out[1](parsed), batch_id)
         finally:
             parsed.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            for name, out in outputs.items():
+                if len(out) > 2:
+                    logs[name].compact(spark, out[2], batch_id)
 
     run_stream(read_topic_stream(spark, spec), handle, f"{folder}/checkpoint", trigger)
     return logs
@@ -285,7 +315,7 @@ def sensor_readings_dedup(spark: SparkSession, data_dir: str, spec: TopicSpec |
     """Each distinct reading once, described by its first delivery, with its copy count."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_readings_dedup", spec),
-                      {"partials": (DEDUP_PARTIAL, dedup_partial)}, trigger)
+                      {"partials": (DEDUP_PARTIAL, dedup_partial, dedup_merge)}, trigger)
     return dedup_combine(logs["partials"].read(spark))
 
 
@@ -294,7 +324,7 @@ def sensor_device_latest(spark: SparkSession, data_dir: str, spec: TopicSpec | N
     """Latest reading per device, upserted batch by batch (merged on read)."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_device_latest", spec),
-                      {"partials": (LATEST_PARTIAL, latest_partial)}, trigger)
+                      {"partials": (LATEST_PARTIAL, latest_partial, latest_merge)}, trigger)
     return latest_combine(logs["partials"].read(spark))
 
 
@@ -303,8 +333,8 @@ def sensor_window_averages(spark: SparkSession, data_dir: str, spec: TopicSpec |
     """Per device and tumbling event-time window: distinct readings and temperature summary."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_window_averages", spec, window),
-                      {"partials": (WINDOW_PARTIAL, lambda p: window_partial(p, window))},
-                      trigger)
+                      {"partials": (WINDOW_PARTIAL, lambda p: window_partial(p, window),
+                                    window_merge)}, trigger)
     return window_combine(logs["partials"].read(spark))
 
 
@@ -313,7 +343,7 @@ def sensor_bad_messages(spark: SparkSession, data_dir: str, spec: TopicSpec | No
     """Messages that cannot become readings, per topic and first failing reason."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_bad_messages", spec),
-                      {"partials": (BAD_PARTIAL, bad_partial)}, trigger)
+                      {"partials": (BAD_PARTIAL, bad_partial, bad_combine)}, trigger)
     return bad_combine(logs["partials"].read(spark))
 
 
@@ -334,8 +364,8 @@ def sensor_distinct_devices_approx(spark: SparkSession, data_dir: str,
     """Estimated distinct devices per topic and broker hour, from merged HLL sketches."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_distinct_devices_approx", spec, lg_k),
-                      {"sketches": (SKETCH_PARTIAL, lambda p: sketch_partial(p, lg_k))},
-                      trigger)
+                      {"sketches": (SKETCH_PARTIAL, lambda p: sketch_partial(p, lg_k),
+                                    sketch_merge)}, trigger)
     return sketch_combine(logs["sketches"].read(spark))
 
 

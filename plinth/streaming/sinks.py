@@ -8,7 +8,8 @@ at-least-once execution.
 
 * ``BatchLog``: a folder of ``batch_id=<n>`` Parquet sub-folders.  Aggregating jobs log
   mergeable partial results per batch and combine them when read (merge on read), which is
-  exact for late data and keeps no per-key state in executor memory.
+  exact for late data and keeps no per-key state in executor memory; periodic snapshots
+  bound the work of a read.
 * ``CatalogTableSink``: a catalog table partitioned by ``batch_id``; each batch replaces
   its own partition folder and registers the partition.
 """
@@ -28,22 +29,89 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 class BatchLog:
-    """Per-batch Parquet folders under ``path``; ``read`` returns all logged rows."""
+    """Per-batch Parquet folders, optionally summarised by snapshots.
+
+    Layout under ``path``: ``batches/batch_id=<n>/`` holds what batch ``n`` logged and
+    ``snapshots/upto=<n>/`` the merged content of every batch up to ``n``.  ``read``
+    returns the newest complete snapshot plus the batches after it, so the cost of a read
+    grows with the batches since the last compaction, not with the stream's whole history.
+    Compaction never deletes: retention of old batch folders is left to the operator.
+    """
 
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
+    @property
+    def batches(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.path}/batch_id={batch_id}")
+            .parquet(f"{self.batches}/batch_id={batch_id}")
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """Batch id covered by the newest snapshot whose write completed, if any."""
+        if not is_directory(spark, self.snapshots):
+            return None
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        done = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name[len("upto="):]))
+        return max(done) if done else None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not is_directory(spark, self.path):
+        upto = self.latest_snapshot(spark)
+        parts = []
+        if upto is not None:
+            parts.append(spark.read.schema(self.schema)
+                         .parquet(f"{self.snapshots}/upto={upto}"))
+        if is_directory(spark, self.batches):
+            with_batch = T.StructType(self.schema.fields
+                                      + [T.StructField("batch_id", T.LongType())])
+            logged = spark.read.schema(with_batch).parquet(self.batches)
+            if upto is not None:
+                logged = logged.filter(F.col("batch_id") > upto)
+            parts.append(logged.select(*self.schema.fieldNames()))
+        if not parts:
             return spark.createDataFrame([], self.schema)
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
+
+    def compact(self, spark: SparkSession, merge: Callable[[DataFrame], DataFrame],
+                upto: int) -> None:
+        """Write ``merge`` of everything logged up to batch ``upto`` as a new snapshot.
+
+        ``merge`` maps logged rows to rows of the same schema (partials merged with
+        partials), so a snapshot reads exactly like the batches it summarises.  The new
+        snapshot starts from the previous one, so each compaction reads only the batches
+        logged since.  Nothing happens when a snapshot already covers ``upto``.
+        """
+        base = self.latest_snapshot(spark)
+        if (base is not None and base >= upto) or not is_directory(spark, self.batches):
+            return
         with_batch = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        logged = spark.read.schema(with_batch).parquet(self.path)
-        return logged.select(*self.schema.fieldNames())
+        covered = spark.read.schema(with_batch).parquet(self.batches) \
+            .filter(F.col("batch_id") <= upto)
+        if base is not None:
+            covered = covered.filter(F.col("batch_id") > base)
+        covered = covered.select(*self.schema.fieldNames())
+        if base is not None:
+            covered = spark.read.schema(self.schema) \
+                .parquet(f"{self.snapshots}/upto={base}").unionByName(covered)
+        merge(covered).select(*self.schema.fieldNames()).write.mode("overwrite") \
+            .parquet(f"{self.snapshots}/upto={upto}")
 
 
 class CatalogTableSink:

@@ -200,3 +200,30 @@ def test_stream_publish_writes_each_message_once(spark, scratch):
     publish_stream(device_messages(stream), spec, f"{scratch}/ckpt")
     back = read_topic(spark, spec).select(F.col("key").cast("string")).collect()
     assert sorted(r[0] for r in back) == [str(i) for i in range(5)]
+
+
+def test_compaction_keeps_results_and_bounds_reads(spark, topic, scratch):
+    # Compacting after every batch must give the same results as never compacting.
+    everything = parse_sensor_messages(spark.read.schema(TOPIC_SCHEMA).parquet(topic))
+    folder = f"{scratch}/compacted"
+    logs = sensor_jobs.run_logged(spark, spec_for(topic), folder, {
+        "dedup": (sensor_jobs.DEDUP_PARTIAL, sensor_jobs.dedup_partial, sensor_jobs.dedup_merge),
+        "latest": (sensor_jobs.LATEST_PARTIAL, sensor_jobs.latest_partial,
+                   sensor_jobs.latest_merge),
+        "windows": (sensor_jobs.WINDOW_PARTIAL, sensor_jobs.window_partial,
+                    sensor_jobs.window_merge),
+        "bad": (sensor_jobs.BAD_PARTIAL, sensor_jobs.bad_partial, sensor_jobs.bad_combine),
+        "sketch": (sensor_jobs.SKETCH_PARTIAL, sensor_jobs.sketch_partial,
+                   sensor_jobs.sketch_merge),
+    }, compact_every=1)
+    assert logs["dedup"].latest_snapshot(spark) == 2
+    pairs = [
+        ("dedup", sensor_jobs.dedup_combine, sensor_jobs.dedup_partial),
+        ("latest", sensor_jobs.latest_combine, sensor_jobs.latest_partial),
+        ("windows", sensor_jobs.window_combine, sensor_jobs.window_partial),
+        ("bad", sensor_jobs.bad_combine, sensor_jobs.bad_partial),
+        ("sketch", sensor_jobs.sketch_combine, sensor_jobs.sketch_partial),
+    ]
+    for name, combine, partial in pairs:
+        assert rows_of(combine(logs[name].read(spark))) == \
+            rows_of(combine(partial(everything))), name
