@@ -126,8 +126,11 @@ def flights_status_enriched(spark: SparkSession, data_dir: str, origin: str | No
     subset = _route_subset(flights(spark, data_dir), origin, destination, date_prefix)
     codes = broadcast_if_small(airports(spark, data_dir).select("iata", "city", "state"))
     joined = subset.join(codes, subset["origin"] == codes["iata"])
-    return (joined.withColumn("flight_status", flight_status(F.col("delay"), ON_TIME_LIMIT))
+    # Add the status, drop the delay it came from, and give the status its report name;
+    # the optimizer folds the three steps into one projection.
+    return (joined.withColumn("status", flight_status(F.col("delay"), ON_TIME_LIMIT))
             .drop("delay")
+            .withColumnRenamed("status", "flight_status")
             .select("city", "state", "date", "distance", "destination", "flight_status"))
 
 
