@@ -143,15 +143,25 @@ class CatalogTableSink:
         return spark.table(self.table).select(*self.schema.fieldNames())
 
 
-def run_stream(stream: DataFrame, handler: BatchHandler, checkpoint: str,
-               trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` into ``handler`` with a checkpoint; wait when the trigger is bounded.
+# A bounded run: process everything available, in micro-batches sized by the source's
+# per-trigger limits (maxFilesPerTrigger, maxOffsetsPerTrigger), then stop.  Continuous
+# deployments pass a fixed interval such as {"processingTime": "5 seconds"}.
+DEFAULT_TRIGGER = {"availableNow": True}
+
 
-    The default trigger processes everything available and stops (``availableNow``); a
-    deployment passes e.g. ``{"processingTime": "5 seconds"}`` for fixed-interval batches.
-    Errors raised by the handler stop the query and are re-raised here.
+def run_stream(stream: DataFrame, handler: BatchHandler, checkpoint: str,
+               trigger: dict | None = None, name: str | None = None,
+               until_caught_up: bool = True) -> StreamingQuery:
+    """Start ``stream`` into ``handler`` with a checkpoint.
+
+    ``trigger`` is ``DEFAULT_TRIGGER`` (a bounded run) unless given, e.g.
+    ``{"processingTime": "5 seconds"}`` for fixed-interval micro-batches.  A bounded run
+    returns when it has finished.  A fixed-interval run returns once everything available
+    has been processed and the query has stopped when ``until_caught_up`` is true, and
+    returns the running query otherwise.  Errors raised by the handler stop the query and are
+    re-raised here.
     """
-    trigger = trigger or {"availableNow": True}
+    trigger = trigger or DEFAULT_TRIGGER
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if name:
@@ -159,4 +169,12 @@ def run_stream(stream: DataFrame, handler: BatchHandler, checkpoint: str,
     query = writer.start()
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
+    elif until_caught_up:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        failure = query.exception()
+        if failure is not None:
+            raise failure
     return query

@@ -144,7 +144,8 @@ def test_restart_reads_only_new_messages(spark, scratch):
     assert sensor_jobs.sensor_stream_flatten(spark, scratch, spec=spec).count() == 2
     write_topic_file(spark, folder, second)
     write_topic_file(spark, folder, third)
-    out = sensor_jobs.sensor_stream_flatten(spark, scratch, spec=spec)
+    out = sensor_jobs.sensor_stream_flatten(spark, scratch, spec=spec,
+                                            trigger={"processingTime": "1 second"})
     keys = [(r["topic"], r["partition"], r["offset"]) for r in out.collect()]
     assert len(keys) == len(set(keys)) == 5
     assert sensor_jobs.sensor_hot_readings(spark, scratch, spec=spec).count() == 1
