@@ -9,6 +9,8 @@ token and a non-empty line of only spaces yields none.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,20 @@ def split_tokens(line: Column) -> Column:
 def count_containing(tokens: Column, needle: str) -> Column:
     """Number of array elements containing ``needle`` (case-sensitive, no normalisation)."""
     return F.size(F.filter(tokens, lambda t: t.contains(F.lit(needle))))
+
+
+def count_tokens_containing(text: Column, needle: str) -> Column:
+    """Number of tokens of ``text`` (all its lines) that contain ``needle``.
+
+    A token is a maximal run of characters other than space, CR and LF, and the empty
+    tokens of the splitting rule can never contain a non-empty needle, so counting the
+    runs that contain the needle counts exactly the matching tokens: one pass over the
+    text, without splitting it into lines or tokens.  A needle holding a space or a line
+    break matches no token.
+    """
+    if not needle:
+        raise ValueError("needle must be a non-empty string")
+    if any(c in needle for c in " \r\n"):
+        return F.lit(0).cast("bigint")
+    pattern = "[^ \\r\\n]*" + re.escape(needle) + "[^ \\r\\n]*"
+    return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.text import count_containing, split_lines, split_tokens
+from plinth.functions.text import count_tokens_containing, split_lines, split_tokens
 
 
 def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -29,13 +29,9 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def matching_token_count(docs: DataFrame, needle: str, text_col: str = "text") -> DataFrame:
-    """One row: number of tokens containing ``needle``, counted per line without exploding tokens."""
-    if not needle:
-        raise ValueError("needle must be a non-empty string")
-    lines = docs.select(F.explode(split_lines(F.col(text_col))).alias("line"))
-    per_line = count_containing(split_tokens(F.col("line")), needle)
-    return lines.agg(F.coalesce(F.sum(per_line.cast("bigint")), F.lit(0)).cast("bigint")
-                     .alias("matches"))
+    """One row: number of tokens containing ``needle``, counted per document in one pass."""
+    per_doc = count_tokens_containing(F.col(text_col), needle)
+    return docs.agg(F.coalesce(F.sum(per_doc), F.lit(0)).cast("bigint").alias("matches"))
 
 
 def lines_containing(docs: DataFrame, needle: str, id_col: str = "doc_id",

@@ -16,6 +16,7 @@ from plinth.functions.flights import (delay_band, flight_status, hour_of, month_
 from plinth.functions.numbers import round_half_away_ratio, strict_int
 from plinth.operators.graph import hop_distances
 from plinth.operators.joins import broadcast_if_small
+from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import load_table
 from plinth.workspace import job_folder
 
@@ -27,7 +28,8 @@ PIVOT_MONTHS = ((1, "JAN"), (2, "FEB"))
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "flight_delays")
+    """The raw flight rows, spread over all cores when the file arrives in few pieces."""
+    return spread_input(load_table(spark, data_dir, "flight_delays"))
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:

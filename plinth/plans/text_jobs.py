@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.operators.parallelism import spread_input
 from plinth.operators.ranking import top_k_ranked
 from plinth.operators.text import lines_containing, matching_token_count, text_lines, word_counts
 from plinth.sources.tables import load_table
@@ -13,7 +14,7 @@ DEFAULT_NEEDLE = "tion"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return spread_input(load_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from plinth.functions.dates import epoch_millis_to_timestamp, format_epoch_millis_utc, \
     hour_bucket_utc
 from plinth.functions.sensor import parse_sensor_messages, reading_columns
+from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import table_path
 from plinth.sources.topic import TopicSpec, read_topic_stream
 from plinth.streaming.sinks import BatchLog, CatalogTableSink, run_stream
@@ -232,7 +233,7 @@ def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
     logs = {name: BatchLog(f"{folder}/{name}", out[0]) for name, out in outputs.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_sensor_messages(batch).persist()
+        parsed = parse_sensor_messages(spread_input(batch)).persist()
         try:
             if parsed.isEmpty():
                 return
@@ -299,7 +300,7 @@ def sensor_stream_to_database(spark: SparkSession, data_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Persisting the parsed batch keeps the validity filter from being pushed below
         # the parse, which would repeat the JSON parse inside every check.
-        parsed = parse_sensor_messages(batch).persist()
+        parsed = parse_sensor_messages(spread_input(batch)).persist()
         try:
             if not parsed.isEmpty():
                 sink.write(flat_readings(parsed), batch_id)

@@ -154,3 +154,17 @@ def test_route_summary_export_replaces_rather_than_doubles(spark, sf001, scratch
     assert once == twice > 0
     total = spark.read.parquet(table_path(sf001, "route_summaries")).count()
     assert spark.table(f"{db}.routes_export").count() == total
+
+
+def test_spread_flight_scan_still_receives_filters(spark, sf001):
+    text = plan(flight_jobs.route_late_flights(spark, sf001, origin="AAA", destination="BBB"))
+    assert "EqualTo(origin,AAA)" in text and "EqualTo(destination,BBB)" in text
+
+
+def test_spread_input_only_touches_few_partition_inputs(spark):
+    from plinth.operators.parallelism import spread_input
+    wide = spark.range(0, 1000, numPartitions=64)
+    assert spread_input(wide, min_partitions=8, min_bytes=0) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread_input(narrow, min_partitions=8, min_bytes=0)._jdf.rdd().getNumPartitions() == 8
+    assert spread_input(narrow, min_partitions=8, min_bytes=1 << 40) is narrow
