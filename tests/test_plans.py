@@ -156,7 +156,13 @@ def test_route_summary_export_replaces_rather_than_doubles(spark, sf001, scratch
     assert spark.table(f"{db}.routes_export").count() == total
 
 
-def test_spread_flight_scan_still_receives_filters(spark, sf001):
+def test_spread_text_scan_still_prunes_columns(spark, sf001):
+    from plinth.plans import text_jobs
+    text = plan(text_jobs.word_frequencies(spark, sf001))
+    assert "ReadSchema: struct<text:string>" in text
+
+
+def test_route_filters_reach_the_flight_scan(spark, sf001):
     text = plan(flight_jobs.route_late_flights(spark, sf001, origin="AAA", destination="BBB"))
     assert "EqualTo(origin,AAA)" in text and "EqualTo(destination,BBB)" in text
 
