@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The functions here are shipped to Python workers by value, so executors can run them
+# without this package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def cube_wrapping_arrow(x: pa.Array) -> pa.Array:
     """Cube of 64-bit integers with two's-complement wrap-around; null stays null.
