@@ -33,11 +33,6 @@ def split_tokens(line: Column) -> Column:
             .otherwise(F.split(body, " ", -1)))
 
 
-def count_containing(tokens: Column, needle: str) -> Column:
-    """Number of array elements containing ``needle`` (case-sensitive, no normalisation)."""
-    return F.size(F.filter(tokens, lambda t: t.contains(F.lit(needle))))
-
-
 def count_tokens_containing(text: Column, needle: str) -> Column:
     """Number of tokens of ``text`` (all its lines) that contain ``needle``.
 

@@ -62,11 +62,18 @@ class TopicSpec:
 
 
 
-def _kafka_reader(reader, spec: TopicSpec):
+def _kafka_reader(reader, spec: TopicSpec, parallelism: int):
+    """Kafka source for ``spec``.
+
+    Offset ranges are split so that a batch has at least as many partitions as the cluster
+    has cores (``minPartitions``), which keeps JSON parsing parallel without a shuffle even
+    when the topic has few partitions; ``spec.options`` may override it.
+    """
     reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", spec.servers)
               .option("subscribe", spec.topics)
-              .option("startingOffsets", spec.starting_offsets))
+              .option("startingOffsets", spec.starting_offsets)
+              .option("minPartitions", str(parallelism)))
     for key, value in spec.options.items():
         reader = reader.option(key, value)
     return reader
@@ -88,7 +95,8 @@ def _only_topics(df: DataFrame, spec: TopicSpec) -> DataFrame:
 def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     """The whole topic, earliest to latest, as a bounded table."""
     if spec.transport == "kafka":
-        reader = _kafka_reader(spark.read, spec).option("endingOffsets", "latest")
+        reader = _kafka_reader(spark.read, spec, spark.sparkContext.defaultParallelism) \
+            .option("endingOffsets", "latest")
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
     return _only_topics(_files_reader(spark.read, spec).parquet(spec.path), spec)
 
@@ -96,7 +104,8 @@ def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
 def read_topic_stream(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     """The topic as an unbounded stream starting at ``spec.starting_offsets``."""
     if spec.transport == "kafka":
-        return _kafka_reader(spark.readStream, spec).load().select(*TOPIC_SCHEMA.fieldNames())
+        reader = _kafka_reader(spark.readStream, spec, spark.sparkContext.defaultParallelism)
+        return reader.load().select(*TOPIC_SCHEMA.fieldNames())
     reader = _files_reader(spark.readStream, spec)
     if spec.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", spec.max_files_per_batch)

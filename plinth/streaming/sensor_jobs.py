@@ -15,8 +15,6 @@ in executor memory; the combine is an ordinary partial-then-final aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
