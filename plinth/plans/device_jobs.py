@@ -48,6 +48,14 @@ def device_low_battery_by_country(spark: SparkSession, data_dir: str,
     ).withColumn("low_share", F.col("low_battery") / F.col("devices"))
 
 
+def device_status_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and display colour: devices, mean battery level and mean CO2 level."""
+    return _devices(spark, data_dir).groupBy("cn", "lcd").agg(
+        F.count("*").alias("devices"),
+        F.avg("battery_level").alias("avg_battery_level"),
+        F.avg("c02_level").alias("avg_c02_level"))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 
@@ -66,3 +74,7 @@ DEVICE_LOW_BATTERY_BY_COUNTRY_SQL = """SELECT cn, count(*) AS devices,
        count(*) FILTER (WHERE battery_level < 2) AS low_battery,
        count(*) FILTER (WHERE battery_level < 2) / count(*) AS low_share
 FROM iot_devices GROUP BY cn"""
+
+DEVICE_STATUS_BY_COUNTRY_SQL = """SELECT cn, lcd, count(*) AS devices,
+       avg(battery_level) AS avg_battery_level, avg(c02_level) AS avg_c02_level
+FROM iot_devices GROUP BY cn, lcd"""

@@ -110,6 +110,28 @@ def route_summaries_merged(spark: SparkSession, data_dir: str, table: str | None
     return merged.select(*ROUTE_KEYS, "count", "sources")
 
 
+def route_pair_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and pair of different countries: flights each way and their difference.
+
+    A pair is unordered: ``country_a`` is the smaller name in code-point order.  Each way
+    sums the non-null counts of its rows (0 when none); ``net`` is a-to-b minus b-to-a.
+    Routes from a country to itself are left out.
+    """
+    rows = routes(spark, data_dir).filter(
+        F.col("origin_country_name") != F.col("dest_country_name"))
+    a_to_b = F.col("origin_country_name") < F.col("dest_country_name")
+    paired = rows.select(
+        "year",
+        F.least("origin_country_name", "dest_country_name").alias("country_a"),
+        F.greatest("origin_country_name", "dest_country_name").alias("country_b"),
+        F.when(a_to_b, F.col("count")).alias("_ab"),
+        F.when(~a_to_b, F.col("count")).alias("_ba"))
+    totals = paired.groupBy("year", "country_a", "country_b").agg(
+        F.coalesce(F.sum("_ab"), F.lit(0)).cast("bigint").alias("a_to_b"),
+        F.coalesce(F.sum("_ba"), F.lit(0)).cast("bigint").alias("b_to_a"))
+    return totals.withColumn("net", F.col("a_to_b") - F.col("b_to_a"))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 
@@ -130,3 +152,14 @@ FROM route_summaries GROUP BY year, dest_country_name"""
 ROUTE_SUMMARIES_MERGED_SQL = """SELECT year, dest_country_name, origin_country_name,
        CAST(sum("count") AS BIGINT) AS "count", count(*) AS sources
 FROM route_summaries GROUP BY year, dest_country_name, origin_country_name"""
+
+ROUTE_PAIR_BALANCE_SQL = """WITH paired AS (
+  SELECT year, least(origin_country_name, dest_country_name) AS country_a,
+         greatest(origin_country_name, dest_country_name) AS country_b,
+         CASE WHEN origin_country_name < dest_country_name THEN "count" END AS ab,
+         CASE WHEN origin_country_name > dest_country_name THEN "count" END AS ba
+  FROM route_summaries WHERE origin_country_name <> dest_country_name)
+SELECT year, country_a, country_b, CAST(coalesce(sum(ab), 0) AS BIGINT) AS a_to_b,
+       CAST(coalesce(sum(ba), 0) AS BIGINT) AS b_to_a,
+       CAST(coalesce(sum(ab), 0) - coalesce(sum(ba), 0) AS BIGINT) AS net
+FROM paired GROUP BY year, country_a, country_b"""

@@ -161,6 +161,16 @@ def window_combine(partials: DataFrame) -> DataFrame:
         F.max("temperature").alias("max_temperature"))
 
 
+def hourly_combine(partials: DataFrame) -> DataFrame:
+    """Per device and UTC hour of event time: distinct readings and temperature summary."""
+    distinct = window_merge(partials)
+    hour_ms = F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000))
+    return distinct.groupBy("deviceId", epoch_millis_to_timestamp(hour_ms).alias("hour")).agg(
+        F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"))
+
+
 def bad_partial(parsed: DataFrame) -> DataFrame:
     return (parsed.filter(F.col("reason").isNotNull()).groupBy("topic", "reason")
             .agg(F.count("*").alias("messages")))
@@ -327,14 +337,31 @@ def sensor_device_latest(spark: SparkSession, data_dir: str, spec: TopicSpec | N
     return latest_combine(logs["partials"].read(spark))
 
 
+def _window_log(spark: SparkSession, spec: TopicSpec, window: str,
+                trigger: dict | None) -> BatchLog:
+    logs = run_logged(spark, spec, _folder(spark, "sensor_window_averages", spec, window),
+                      {"partials": (WINDOW_PARTIAL, lambda p: window_partial(p, window),
+                                    window_merge)}, trigger)
+    return logs["partials"]
+
+
 def sensor_window_averages(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
                            window: str = WINDOW, trigger: dict | None = None) -> DataFrame:
     """Per device and tumbling event-time window: distinct readings and temperature summary."""
     spec = spec or sensor_topic(spark, data_dir)
-    logs = run_logged(spark, spec, _folder(spark, "sensor_window_averages", spec, window),
-                      {"partials": (WINDOW_PARTIAL, lambda p: window_partial(p, window),
-                                    window_merge)}, trigger)
-    return window_combine(logs["partials"].read(spark))
+    return window_combine(_window_log(spark, spec, window, trigger).read(spark))
+
+
+def sensor_device_hourly_rollup(spark: SparkSession, data_dir: str,
+                                spec: TopicSpec | None = None,
+                                trigger: dict | None = None) -> DataFrame:
+    """Per device and UTC hour: distinct readings and temperature mean, minimum, maximum.
+
+    Rolled up from the distinct readings the five-minute window stream logs (one stream and
+    checkpoint feed both), so copies count once and late readings land in their hour.
+    """
+    spec = spec or sensor_topic(spark, data_dir)
+    return hourly_combine(_window_log(spark, spec, WINDOW, trigger).read(spark))
 
 
 def sensor_bad_messages(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
@@ -452,6 +479,14 @@ QUARANTINED_MESSAGES_SQL = f"""WITH {_PARSED_MESSAGES}
 SELECT topic, "partition", "offset", "timestamp" AS broker_time, v AS "value", reason
 FROM parsed WHERE reason IS NOT NULL"""
 
+HOURLY_ROLLUP_SQL = f"""WITH {_PARSED_MESSAGES},
+distinct_readings AS (
+  SELECT DISTINCT deviceId, time, temperature, latitude, longitude FROM readings)
+SELECT deviceId, timezone('UTC', make_timestamp((time // 3600000) * 3600000 * 1000)) AS hour,
+       count(*) AS readings, avg(temperature) AS avg_temperature,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM distinct_readings GROUP BY deviceId, time // 3600000"""
+
 BAD_MESSAGE_COUNTS_SQL = f"""WITH {_PARSED_MESSAGES}
 SELECT topic, reason, count(*) AS messages FROM parsed WHERE reason IS NOT NULL
 GROUP BY topic, reason"""

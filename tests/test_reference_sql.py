@@ -24,6 +24,7 @@ CASES = [
     (device_jobs.iot_devices_conformed, device_jobs.IOT_DEVICES_CONFORMED_SQL),
     (device_jobs.hot_device_country_averages, device_jobs.HOT_DEVICE_COUNTRY_AVERAGES_SQL),
     (device_jobs.device_low_battery_by_country, device_jobs.DEVICE_LOW_BATTERY_BY_COUNTRY_SQL),
+    (device_jobs.device_status_by_country, device_jobs.DEVICE_STATUS_BY_COUNTRY_SQL),
     (flight_jobs.long_distance_flights, flight_jobs.LONG_DISTANCE_FLIGHTS_SQL),
     (flight_jobs.route_late_flights, flight_jobs.ROUTE_LATE_FLIGHTS_SQL),
     (flight_jobs.flight_delay_bands, flight_jobs.FLIGHT_DELAY_BANDS_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (route_jobs.route_summary_orc_copy, route_jobs.ROUTE_SUMMARY_ROWS_SQL),
     (route_jobs.country_route_totals, route_jobs.COUNTRY_ROUTE_TOTALS_SQL),
     (route_jobs.route_summaries_merged, route_jobs.ROUTE_SUMMARIES_MERGED_SQL),
+    (route_jobs.route_pair_balance, route_jobs.ROUTE_PAIR_BALANCE_SQL),
     (shop_jobs.cube_udf_sql, shop_jobs.CUBED_ORDER_IDS_SQL),
     (shop_jobs.users_orders_sort_merge_join, shop_jobs.ORDERS_WITH_USERS_SQL),
     (shop_jobs.users_orders_bucketed_join, shop_jobs.ORDERS_WITH_USERS_SQL),
@@ -62,6 +64,7 @@ CASES = [
     (sensor_jobs.sensor_readings_dedup, sensor_jobs.FIRST_DELIVERIES_SQL),
     (sensor_jobs.sensor_device_latest, sensor_jobs.LATEST_DEVICE_READINGS_SQL),
     (sensor_jobs.sensor_window_averages, sensor_jobs.WINDOW_AVERAGES_SQL),
+    (sensor_jobs.sensor_device_hourly_rollup, sensor_jobs.HOURLY_ROLLUP_SQL),
     (sensor_jobs.sensor_bad_messages, sensor_jobs.BAD_MESSAGE_COUNTS_SQL),
     (sensor_jobs.sensor_late_arrivals, sensor_jobs.LATE_ARRIVALS_SQL),
     (sensor_jobs.sensor_hot_readings, sensor_jobs.HOT_READINGS_SQL),
