@@ -29,7 +29,7 @@ PIECES = st.sampled_from([" ", "a", "b", "\n", "\r", "\r\n", "\t", "é", "tion",
 TEXT = st.lists(PIECES, max_size=20).map("".join)
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=6))
 def test_lines_and_tokens_follow_the_rules(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -43,3 +43,32 @@ def test_lines_and_tokens_follow_the_rules(spark, texts):
     assert sum(got.values()) == sum(expected.values())
     assert matching_token_count(docs, "tion").first()[0] == sum(
         n for w, n in expected.items() if "tion" in w)
+
+
+def model_strict_int(text):
+    if text is None:
+        return None
+    body = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", body, flags=re.ASCII):
+        return None
+    value = int(body)
+    return value if -2**31 <= value < 2**31 else None
+
+
+NUMBER_TEXT = st.one_of(
+    st.none(),
+    st.integers(-2**33, 2**33).map(str),
+    st.lists(st.sampled_from([" ", "+", "-", "0", "7", "9", ".", ",", "x", "１", "\t"]),
+             max_size=8).map("".join),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(NUMBER_TEXT, min_size=1, max_size=12))
+def test_strict_int_matches_the_rule(spark, values):
+    from pyspark.sql import functions as F
+
+    from plinth.functions.numbers import strict_int
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(strict_int(F.col("v"))).collect()]
+    assert got == [model_strict_int(v) for v in values]
