@@ -3,9 +3,10 @@
 * ``broadcast_if_small`` ships a side to every executor only after proving it small:
   it counts at most ``max_rows + 1`` rows, so the check itself is cheap on a huge table.
 * ``salted_join`` finds the heaviest keys of the large side (a bounded top-k over a
-  partial-aggregated count of the key column), salts their rows and repeats the matching
-  rows of the other side once per salt, then runs one shuffle join on (key, salt).  A key
-  holding a third of all rows is spread over many tasks instead of landing in one.
+  partial-aggregated count of the key column), salts their rows in proportion to their
+  size and repeats the matching rows of the other side once per salt, then runs one
+  shuffle join on (key, salt).  A key holding a third of all rows is spread over many
+  tasks instead of landing in one.
 * ``bucketed_join`` saves both sides as tables bucketed alike on the key, so the join reads
   co-partitioned files and needs no exchange.
 """
@@ -28,49 +29,54 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 64,
-             min_share: float = 0.01) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, max_keys: int = 64, min_share: float = 0.01,
+             rows_col: str | None = None) -> DataFrame:
     """Up to ``max_keys`` keys of ``df`` that each hold at least ``min_share`` of its rows.
 
-    The count per key is a partial aggregate, and the selection is a bounded top-k, so the
-    result has at most ``max_keys`` rows whatever the input size.
+    The count per key is a partial aggregate over the key column alone, and the selection
+    is a bounded top-k, so the result has at most ``max_keys`` rows whatever the input
+    size.  With ``rows_col`` the key's row count is kept in that column.
     """
     counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()  # evaluated once, as a scalar subquery
     top = counts.filter(F.col(key).isNotNull()).orderBy(F.desc("_rows")).limit(max_keys)
-    return top.filter(F.col("_rows") >= total * F.lit(min_share)).select(key)
+    hot = top.filter(F.col("_rows") >= total * F.lit(min_share))
+    return hot.select(key, F.col("_rows").alias(rows_col)) if rows_col else hot.select(key)
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                how: str = "inner", salts: int = 32, max_hot_keys: int = 64,
-                min_share: float = 0.01, hint: str | None = "merge") -> DataFrame:
-    """Equi-join ``big`` to ``small`` with heavy keys of ``big`` spread over ``salts`` tasks.
+                how: str = "inner", rows_per_salt: int = 1_000_000, max_salts: int = 65_536,
+                max_hot_keys: int = 64, min_share: float = 0.01,
+                hint: str | None = "merge") -> DataFrame:
+    """Equi-join ``big`` to ``small`` with heavy keys of ``big`` cut into even pieces.
 
     ``how`` is ``inner``, ``left`` or ``left_anti``; rows of ``big`` are never dropped or
     duplicated beyond what the join itself asks for.  The heavy keys (at most
-    ``max_hot_keys``, each holding at least ``min_share`` of the rows) come from one
-    aggregation over the key column.  A row of ``big`` with a heavy key gets a salt from a
-    hash of the whole row; the rows of ``small`` with that key are repeated once per salt,
-    every other row gets salt 0.  The join then runs on (key, salt) as one shuffle join in
-    which a key that holds a third of ``big`` is cut into ``salts`` even pieces.  Only the
-    heavy-key rows of ``small`` are repeated, so the extra rows are bounded by
-    ``max_hot_keys * salts`` when ``small`` has one row per key.  ``hint`` picks the join
-    strategy for the salted join (``merge``: shuffle both sides and merge sorted runs).
+    ``max_hot_keys``, each holding at least ``min_share`` of the rows) and their row counts
+    come from one aggregation over the key column.  A heavy key with ``n`` rows gets
+    ``min(max_salts, ceil(n / rows_per_salt))`` salts: each of its rows in ``big`` takes a
+    salt from a hash of the whole row, and its rows in ``small`` are repeated once per
+    salt; every other row gets salt 0.  The join then runs on (key, salt) as one shuffle
+    join in which no piece of a heavy key holds much more than ``rows_per_salt`` rows.
+    Only heavy-key rows of ``small`` are repeated, at most ``max_hot_keys * max_salts``
+    extra rows when ``small`` has one row per key.  ``hint`` picks the strategy for the
+    salted join (``merge``: shuffle both sides and merge sorted runs).
     """
-    hot = F.broadcast(hot_keys(big, big_key, max_hot_keys, min_share)
-                      .select(F.col(big_key).alias("_hot_key"),
-                              F.lit(True).alias("_is_hot")))
+    hot = hot_keys(big, big_key, max_hot_keys, min_share, rows_col="_rows")
+    hot = F.broadcast(hot.select(
+        F.col(big_key).alias("_hot_key"),
+        F.least(F.lit(max_salts), F.ceil(F.col("_rows") / F.lit(rows_per_salt)))
+        .cast("int").alias("_salts")))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     big_salted = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
-                  .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop("_hot_key", "_is_hot"))
+                  .withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0))
+                              .cast("int"))
+                  .drop("_hot_key", "_salts"))
     small_salted = (small.join(hot, small[small_key] == hot["_hot_key"], "left")
-                    .withColumn("_salt", F.explode(
-                        F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                    .withColumn("_small_salt", F.explode(
+                        F.when(F.col("_salts") > 1, F.sequence(F.lit(0), F.col("_salts") - 1))
                         .otherwise(F.array(F.lit(0)))))
-                    .drop("_hot_key", "_is_hot")
-                    .withColumnRenamed("_salt", "_small_salt"))
+                    .drop("_hot_key", "_salts"))
     if hint:
         small_salted = small_salted.hint(hint)
     condition = ((big_salted[big_key] == small_salted[small_key])

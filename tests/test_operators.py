@@ -90,7 +90,8 @@ def test_salted_join_equals_plain_join(spark, how):
         [(i, 7 if i % 3 == 0 else i % 50 if i % 17 else 99) for i in range(600)],
         "id long, k long")
     small = spark.createDataFrame([(k, f"u{k}") for k in range(50)], "uid long, name string")
-    split = salted_join(big, small, "k", "uid", how, salts=5, max_hot_keys=4, min_share=0.05)
+    split = salted_join(big, small, "k", "uid", how, rows_per_salt=40, max_hot_keys=4,
+                        min_share=0.05)
     plain = big.join(small, big["k"] == small["uid"], how)
     assert Counter(split.collect()) == Counter(plain.collect())
     assert [r[0] for r in hot_keys(big, "k", 4, 0.05).collect()] == [7]

@@ -31,6 +31,7 @@ def test_bucketed_join_has_no_exchange_before_the_join(spark, sf001):
 
 
 def test_sort_merge_join_salts_instead_of_broadcasting_a_table(spark, sf001):
+    # At this size no key needs more than one salt; the plan still carries the salt column.
     df = shop_jobs.users_orders_sort_merge_join(spark, sf001)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in text
@@ -44,7 +45,7 @@ def test_salted_join_spreads_the_heaviest_user(spark, sf001):
     o = load_table(spark, sf001, "shop_orders")
     u = load_table(spark, sf001, "shop_users")
     heavy = o.groupBy("users_id").count().orderBy(F.desc("count")).first()
-    joined = salted_join(o, u, "users_id", "uid", salts=8)
+    joined = salted_join(o, u, "users_id", "uid", rows_per_salt=100)
     rows = joined.select("users_id", F.spark_partition_id().alias("p"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
