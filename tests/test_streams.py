@@ -228,3 +228,20 @@ def test_compaction_keeps_results_and_bounds_reads(spark, topic, scratch):
     for name, combine, partial in pairs:
         assert rows_of(combine(logs[name].read(spark))) == \
             rows_of(combine(partial(everything))), name
+
+
+def test_published_device_messages_decode_to_the_device_rows(spark, sf001):
+    from collections import Counter as C
+
+    from plinth.plans.topic_jobs import sensor_publish_readings
+    from plinth.sources.tables import load_table
+    out = sensor_publish_readings(spark, sf001)
+    schema = ("data struct<deviceId string, temperature bigint, "
+              "location struct<latitude double, longitude double>, time bigint>")
+    decoded = out.select("key", F.from_json("value", schema).alias("m")).select(
+        "key", "m.data.deviceId", "m.data.temperature", "m.data.location.latitude",
+        "m.data.location.longitude", "m.data.time")
+    devices = load_table(spark, sf001, "iot_devices").select(
+        F.col("device_id").cast("string"), F.col("device_id").cast("string"), "temp",
+        "latitude", "longitude", "timestamp")
+    assert C(map(tuple, decoded.collect())) == C(map(tuple, devices.collect()))
