@@ -264,34 +264,31 @@ def _folder(spark: SparkSession, job: str, spec: TopicSpec, *params: object) ->
 
 # --------------------------------------------------------------------------- the jobs
 
-def _flatten_logs(spark: SparkSession, spec: TopicSpec,
-                  trigger: dict | None) -> dict[str, BatchLog]:
-    """Run the flattening stream; it logs valid readings and quarantined messages."""
-    return run_logged(spark, spec, _folder(spark, "sensor_stream_flatten", spec), {
-        "readings": (FLAT_SCHEMA, flat_readings),
-        "quarantine": (QUARANTINE_SCHEMA, quarantined),
-    }, trigger)
-
-
 def sensor_stream_flatten(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """Flat readings of every valid message; invalid ones quarantined raw with position."""
     spec = spec or sensor_topic(spark, data_dir)
-    return _flatten_logs(spark, spec, trigger)["readings"].read(spark)
+    logs = run_logged(spark, spec, _folder(spark, "sensor_stream_flatten", spec), {
+        "readings": (FLAT_SCHEMA, flat_readings),
+        "quarantine": (QUARANTINE_SCHEMA, quarantined),
+    }, trigger)
+    return logs["readings"].read(spark)
 
 
 def sensor_quarantined_messages(spark: SparkSession, data_dir: str,
                                 spec: TopicSpec | None = None,
                                 trigger: dict | None = None) -> DataFrame:
-    """Messages the flattening stream set aside: position, broker time, payload text, reason.
+    """Messages that cannot become readings: position, broker time, payload text, reason.
 
-    Shares its stream (and checkpoint) with ``sensor_stream_flatten``: one pass over the
-    topic feeds both the readings and this quarantine.
+    Runs with its own checkpoint, so it can run alongside the flattening stream (which
+    keeps the same quarantine next to its readings).
     """
     spec = spec or sensor_topic(spark, data_dir)
-    rows = _flatten_logs(spark, spec, trigger)["quarantine"].read(spark)
-    return rows.select("topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
-                       F.col("value").cast("string").alias("value"), "reason")
+    logs = run_logged(spark, spec, _folder(spark, "sensor_quarantined_messages", spec),
+                      {"quarantine": (QUARANTINE_SCHEMA, quarantined)}, trigger)
+    return logs["quarantine"].read(spark).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
+        F.col("value").cast("string").alias("value"), "reason")
 
 
 def sensor_stream_to_database(spark: SparkSession, data_dir: str,
@@ -337,9 +334,9 @@ def sensor_device_latest(spark: SparkSession, data_dir: str, spec: TopicSpec | N
     return latest_combine(logs["partials"].read(spark))
 
 
-def _window_log(spark: SparkSession, spec: TopicSpec, window: str,
+def _window_log(spark: SparkSession, spec: TopicSpec, job: str, window: str,
                 trigger: dict | None) -> BatchLog:
-    logs = run_logged(spark, spec, _folder(spark, "sensor_window_averages", spec, window),
+    logs = run_logged(spark, spec, _folder(spark, job, spec, window),
                       {"partials": (WINDOW_PARTIAL, lambda p: window_partial(p, window),
                                     window_merge)}, trigger)
     return logs["partials"]
@@ -349,7 +346,8 @@ def sensor_window_averages(spark: SparkSession, data_dir: str, spec: TopicSpec |
                            window: str = WINDOW, trigger: dict | None = None) -> DataFrame:
     """Per device and tumbling event-time window: distinct readings and temperature summary."""
     spec = spec or sensor_topic(spark, data_dir)
-    return window_combine(_window_log(spark, spec, window, trigger).read(spark))
+    log = _window_log(spark, spec, "sensor_window_averages", window, trigger)
+    return window_combine(log.read(spark))
 
 
 def sensor_device_hourly_rollup(spark: SparkSession, data_dir: str,
@@ -357,11 +355,12 @@ def sensor_device_hourly_rollup(spark: SparkSession, data_dir: str,
                                 trigger: dict | None = None) -> DataFrame:
     """Per device and UTC hour: distinct readings and temperature mean, minimum, maximum.
 
-    Rolled up from the distinct readings the five-minute window stream logs (one stream and
-    checkpoint feed both), so copies count once and late readings land in their hour.
+    Rolled up from the same distinct-reading partials the window job logs, so copies count
+    once and late readings land in their hour; it keeps its own checkpoint.
     """
     spec = spec or sensor_topic(spark, data_dir)
-    return hourly_combine(_window_log(spark, spec, WINDOW, trigger).read(spark))
+    log = _window_log(spark, spec, "sensor_device_hourly_rollup", WINDOW, trigger)
+    return hourly_combine(log.read(spark))
 
 
 def sensor_bad_messages(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
