@@ -17,7 +17,7 @@ from plinth.functions.numbers import round_half_away_ratio, strict_int
 from plinth.operators.graph import hop_distances
 from plinth.operators.joins import broadcast_if_small
 from plinth.sources.tables import load_table
-from plinth.workspace import job_folder
+from plinth.workspace import fingerprint, job_folder
 
 FLIGHT_COLUMNS = ["date", "delay", "distance", "origin", "destination"]
 LONG_DISTANCE_MILES = 1000
@@ -63,8 +63,12 @@ def _route(spark, data_dir, origin, destination):
 
 def long_distance_flights(spark: SparkSession, data_dir: str,
                           min_distance: int = LONG_DISTANCE_MILES,
-                          view_name: str = "departure_delays") -> DataFrame:
-    """Flights longer than ``min_distance`` miles, longest first, through a SQL view."""
+                          view_name: str | None = None) -> DataFrame:
+    """Flights longer than ``min_distance`` miles, longest first, through a SQL view.
+
+    The view is named ``view_name``, by default ``departure_delays_<digest of data_dir>``.
+    """
+    view_name = view_name or f"departure_delays_{fingerprint(data_dir)}"
     flights(spark, data_dir).createOrReplaceTempView(view_name)
     return spark.sql(
         f"SELECT distance, origin, destination FROM `{view_name}` "

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.sources.tables import DOMAIN_TABLES, load_table
+from plinth.workspace import fingerprint
 
 
 def squares(spark: SparkSession, n: int) -> DataFrame:
@@ -17,12 +18,13 @@ def squares(spark: SparkSession, n: int) -> DataFrame:
 
 
 def cached_squares_counts(spark: SparkSession, data_dir: str,
-                          view: str = "cached_squares") -> DataFrame:
+                          view: str | None = None) -> DataFrame:
     """Count a squares table sized like ``lineitem`` from cache, disk-only storage and SQL.
 
     The table is cached and counted twice (filling, then reading the cache), released and
     persisted disk-only, then cached by name for a SQL count, and released at the end.
     """
+    view = view or f"cached_squares_{fingerprint(data_dir)}"
     n = load_table(spark, data_dir, "lineitem").count()
     table = squares(spark, n)
     table.cache()

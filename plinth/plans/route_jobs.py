@@ -11,7 +11,7 @@ from plinth.operators.merge import merge_into_table
 from plinth.sources.files import read_avro, read_orc, view_over_files, write_avro, write_orc, \
     write_parquet
 from plinth.sources.tables import load_table
-from plinth.workspace import job_database, job_folder
+from plinth.workspace import fingerprint, job_database, job_folder
 
 ROUTE_COLUMNS = ["year", "dest_country_name", "origin_country_name", "count"]
 ROUTE_KEYS = ["year", "dest_country_name", "origin_country_name"]
@@ -45,8 +45,9 @@ def export_destination(route_df: DataFrame, country: str, table: str, folder: st
 
 def route_summary_export(spark: SparkSession, data_dir: str, country: str | None = None,
                          table: str | None = None, folder: str | None = None,
-                         view: str = "route_summary_export_view") -> DataFrame:
+                         view: str | None = None) -> DataFrame:
     """Store all route rows as a table and one destination's rows as Parquet; read back."""
+    view = view or f"route_summary_export_{fingerprint(data_dir)}"
     route_df = routes(spark, data_dir)
     if country is None:
         country = busiest_destination(route_df)
@@ -58,7 +59,7 @@ def route_summary_export(spark: SparkSession, data_dir: str, country: str | None
 
 
 def copy_avro(spark: SparkSession, input_glob: str, output_folder: str,
-              view: str = "route_summary_avro_view") -> DataFrame:
+              view: str | None = None) -> DataFrame:
     """Copy the Avro files matched by ``input_glob`` into ``output_folder`` (overwritten).
 
     The output must lie outside the input glob, so a rerun reads the same input; the copy
@@ -68,6 +69,7 @@ def copy_avro(spark: SparkSession, input_glob: str, output_folder: str,
     if fnmatch.fnmatch(probe, input_glob) or fnmatch.fnmatch(output_folder, input_glob):
         raise ValueError("the Avro output folder lies inside the input glob")
     write_avro(read_avro(spark, input_glob), output_folder)
+    view = view or f"route_summary_avro_{fingerprint(output_folder)}"
     return view_over_files(spark, view, "avro", output_folder)
 
 

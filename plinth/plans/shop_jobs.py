@@ -9,7 +9,7 @@ from plinth.functions.udfs import register_cube
 from plinth.operators.joins import bucketed_join, salted_join, save_bucketed
 from plinth.operators.ranking import top_k_ranked
 from plinth.sources.tables import load_table
-from plinth.workspace import job_database
+from plinth.workspace import fingerprint, job_database
 
 ORDER_COLUMNS = ["transaction_id", "quantity", "users_id", "amount", "state", "items"]
 USER_COLUMNS = ["uid", "login", "email", "user_state"]
@@ -32,8 +32,9 @@ def exact_money_sum(col: str) -> F.Column:
 
 
 def cube_udf_sql(spark: SparkSession, data_dir: str, function_name: str = "cubed",
-                 view: str = "shop_orders_ids") -> DataFrame:
+                 view: str | None = None) -> DataFrame:
     """Every order id with its wrapping 64-bit cube, computed by a SQL-registered function."""
+    view = view or f"shop_order_ids_{fingerprint(data_dir)}"
     orders(spark, data_dir).select("transaction_id").createOrReplaceTempView(view)
     name = register_cube(spark, function_name)
     return spark.sql(f"SELECT transaction_id, {name}(transaction_id) AS cubed FROM `{view}`")
