@@ -241,10 +241,10 @@ def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
     logs = {name: BatchLog(f"{folder}/{name}", out[0]) for name, out in outputs.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():  # one row from the source decides; nothing is parsed
+            return
         parsed = parse_sensor_messages(spread_input(batch)).persist()
         try:
-            if parsed.isEmpty():
-                return
             for name, out in outputs.items():
                 logs[name].write(out[1](parsed), batch_id)
         finally:
@@ -305,10 +305,11 @@ def sensor_stream_to_database(spark: SparkSession, data_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Persisting the parsed batch keeps the validity filter from being pushed below
         # the parse, which would repeat the JSON parse inside every check.
+        if batch.isEmpty():
+            return
         parsed = parse_sensor_messages(spread_input(batch)).persist()
         try:
-            if not parsed.isEmpty():
-                sink.write(flat_readings(parsed), batch_id)
+            sink.write(flat_readings(parsed), batch_id)
         finally:
             parsed.unpersist()
 
