@@ -7,6 +7,7 @@
   size and repeats the matching rows of the other side once per salt, then runs one
   shuffle join on (key, salt).  A key holding a third of all rows is spread over many
   tasks instead of landing in one.
+* ``lookup_join`` broadcasts a proven-small lookup table and otherwise salts.
 * ``bucketed_join`` saves both sides as tables bucketed alike on the key, so the join reads
   co-partitioned files and needs no exchange.
 """
@@ -84,6 +85,19 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     return big_salted.join(small_salted, condition, how).drop("_salt", "_small_salt")
 
 
+def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a large table to a lookup table: broadcast when proven small, else salted.
+
+    The lookup side is broadcast when it has at most ``max_rows`` rows, so the large side
+    is never shuffled.  Beyond that bound the join falls back to ``salted_join``, which
+    keeps a key holding much of the large side from piling into one task.
+    """
+    if has_at_most(small, max_rows):
+        return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
+    return salted_join(big, small, big_key, small_key, how)
+
+
 def sort_merge_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                     how: str = "inner") -> DataFrame:
     """Shuffle both sides on the key and merge sorted runs; neither side is broadcast."""

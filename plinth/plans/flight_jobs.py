@@ -15,7 +15,7 @@ from plinth.functions.flights import (delay_band, flight_status, hour_of, month_
                                       typed_flights)
 from plinth.functions.numbers import round_half_away_ratio, strict_int
 from plinth.operators.graph import hop_distances
-from plinth.operators.joins import broadcast_if_small
+from plinth.operators.joins import lookup_join
 from plinth.sources.tables import load_table
 from plinth.workspace import fingerprint, job_folder
 
@@ -128,8 +128,8 @@ def flights_status_enriched(spark: SparkSession, data_dir: str, origin: str | No
     """Delayed flights of one route and date prefix with origin city, state and status."""
     origin, destination = _route(spark, data_dir, origin, destination)
     subset = _route_subset(flights(spark, data_dir), origin, destination, date_prefix)
-    codes = broadcast_if_small(airports(spark, data_dir).select("iata", "city", "state"))
-    joined = subset.join(codes, subset["origin"] == codes["iata"])
+    codes = airports(spark, data_dir).select("iata", "city", "state")
+    joined = lookup_join(subset, codes, "origin", "iata")
     # Add the status, drop the delay it came from, and give the status its report name;
     # the optimizer folds the three steps into one projection.
     return (joined.withColumn("status", flight_status(F.col("delay"), ON_TIME_LIMIT))
@@ -211,12 +211,13 @@ def flights_airports_broadcast_join(spark: SparkSession, data_dir: str,
 
     The airport list is broadcast once proven to hold at most ``max_airport_rows`` rows, so
     the flights are never shuffled and a hub airport holding many flights costs nothing
-    extra; a larger list falls back to a shuffle join.
+    extra; a larger list falls back to a salted shuffle join, which splits the hub's
+    flights over many tasks.
     """
-    codes = broadcast_if_small(airports(spark, data_dir), max_airport_rows)
+    codes = airports(spark, data_dir).select("iata", "city", "state", "country")
     fl = raw_flights(spark, data_dir)
-    return fl.join(codes, fl["origin"] == codes["iata"]).select(
-        *[fl[c] for c in FLIGHT_COLUMNS], codes["city"], codes["state"], codes["country"])
+    joined = lookup_join(fl, codes, "origin", "iata", max_rows=max_airport_rows)
+    return joined.select(*FLIGHT_COLUMNS, "city", "state", "country")
 
 
 def delay_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,3 +151,15 @@ def test_parse_json_column_on_event_properties(spark, sf001):
         f"SELECT event_id, CAST(json_extract(props, '$.k') AS BIGINT) "
         f"FROM read_parquet('{table_path(sf001, 'events')}')").fetchall())
     assert got == expected
+
+
+def test_lookup_join_same_rows_broadcast_or_salted(spark):
+    # Made-up flights: one hub code holds half of them; one code has two lookup rows.
+    flights = spark.createDataFrame(
+        [(i, "HUB" if i % 2 else f"C{i % 7}") for i in range(400)], "id long, origin string")
+    codes = spark.createDataFrame([("HUB", "h"), ("C1", "a"), ("C1", "b"), ("C3", "c")],
+                                  "iata string, city string")
+    from plinth.operators.joins import lookup_join
+    plain = Counter(flights.join(codes, flights["origin"] == codes["iata"]).collect())
+    assert Counter(lookup_join(flights, codes, "origin", "iata").collect()) == plain
+    assert Counter(lookup_join(flights, codes, "origin", "iata", max_rows=2).collect()) == plain
