@@ -18,10 +18,12 @@ def spread_input(df: DataFrame, min_partitions: int | None = None,
     Large inputs already arrive in many more partitions than cores, so for them this adds
     nothing.  Filters and column selections still reach the scan below the repartition.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df._jdf.rdd().getNumPartitions()
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:  # no JVM handle (e.g. a remote session): leave the plan alone
         return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < min_bytes:
+    if partitions >= target or size < min_bytes:
         return df
     return df.repartition(target)
