@@ -222,7 +222,9 @@ def sensor_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
     return TopicSpec.for_parquet(spark, table_path(data_dir, "sensor_messages"))
 
 
-Output = tuple  # (schema, build rows from the parsed batch[, merge partials])
+# A logged output: (schema, rows from the parsed batch) or, for partial aggregates,
+# (schema, rows from the parsed batch, merge of partials into partials).
+Output = tuple
 COMPACT_EVERY = 50
 
 
@@ -232,11 +234,12 @@ def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
     """Stream the topic, parse each batch once and log every output per batch.
 
     ``outputs`` maps a log name to its schema, the function building its rows from the
-    parsed batch and, for logs of partial aggregates, the function merging partials.  The
-    parsed batch is persisted so that several outputs and the empty-batch check read the
-    source once, and so that filters on the parse result are not pushed below the parse
-    (which would repeat it inside every check); empty batches write nothing.  Every
-    ``compact_every`` batches the mergeable logs are compacted into a snapshot.
+    parsed batch and, for logs of partial aggregates, the function merging partials.
+    Empty batches are recognised from one source row and write nothing.  The parsed batch
+    is persisted so that several outputs read the source once, and so that filters on the
+    parse result are not pushed below the parse (which would repeat it inside every
+    check).  Every ``compact_every`` batches the mergeable logs are compacted into a
+    snapshot.
     """
     logs = {name: BatchLog(f"{folder}/{name}", out[0]) for name, out in outputs.items()}
 
