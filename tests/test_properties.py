@@ -72,3 +72,43 @@ def test_strict_int_matches_the_rule(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(strict_int(F.col("v"))).collect()]
     assert got == [model_strict_int(v) for v in values]
+
+
+def model_published_year(text):
+    import datetime as dt
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text, flags=re.ASCII)
+    if m:
+        month, day, year = (int(g) for g in m.groups())
+    else:
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", text, flags=re.ASCII)
+        if not m:
+            return None
+        year, month, day = (int(g) for g in m.groups())
+    try:
+        dt.date(year, month, day)
+    except ValueError:
+        return None
+    return year
+
+
+DATE_TEXT = st.one_of(
+    st.none(),
+    st.builds(lambda m, d, y, pad: (f"{m:02d}/{d:02d}/{y:04d}" if pad else f"{m}/{d}/{y:04d}"),
+              st.integers(0, 13), st.integers(0, 32), st.integers(0, 2100), st.booleans()),
+    st.builds(lambda m, d, y: f"{y:04d}-{m:02d}-{d:02d}",
+              st.integers(0, 13), st.integers(0, 32), st.integers(0, 2100)),
+    st.text(alphabet="0123456789/- ", max_size=11),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(DATE_TEXT, min_size=1, max_size=12))
+def test_published_year_matches_the_calendar(spark, values):
+    from pyspark.sql import functions as F
+
+    from plinth.functions.dates import published_year
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r[0] for r in df.orderBy("i").select(published_year(F.col("v"))).collect()]
+    assert got == [model_published_year(v) for v in values]
