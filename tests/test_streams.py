@@ -5,6 +5,7 @@ Messages below are made up for the tests; they mimic the sensor topic, dirty one
 
 import datetime as dt
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -245,3 +246,20 @@ def test_published_device_messages_decode_to_the_device_rows(spark, sf001):
         F.col("device_id").cast("string"), F.col("device_id").cast("string"), "temp",
         "latitude", "longitude", "timestamp")
     assert C(map(tuple, decoded.collect())) == C(map(tuple, devices.collect()))
+
+
+def test_catalog_sink_reattaches_written_batches(spark, scratch):
+    from plinth.streaming.sinks import CatalogTableSink
+    db = "plinth_test_sink_" + os.path.basename(scratch).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/db'")
+    sink = CatalogTableSink(f"{db}.readings", sensor_jobs.FLAT_SCHEMA, f"{scratch}/table")
+    sink.ensure(spark)
+    row = ("t", 0, 1, "d", 1.0, 2.0, 30, "2026-03-01 00:00:00Z")
+    sink.write(spark.createDataFrame([row], sensor_jobs.FLAT_SCHEMA), 0)
+    sink.write(spark.createDataFrame([row[:2] + (2,) + row[3:]], sensor_jobs.FLAT_SCHEMA), 1)
+    sink.write(spark.createDataFrame([row[:2] + (2,) + row[3:]], sensor_jobs.FLAT_SCHEMA), 1)
+    # A new application starts with an empty catalog; dropping an external table keeps
+    # its files, and attaching again must find both batches.
+    spark.sql(f"DROP TABLE {db}.readings")
+    sink.ensure(spark)
+    assert sorted(r["offset"] for r in sink.read(spark).collect()) == [1, 2]
