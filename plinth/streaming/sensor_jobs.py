@@ -26,7 +26,7 @@ from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import table_path
 from plinth.sources.topic import TopicSpec, read_topic_stream
 from plinth.streaming.sinks import BatchLog, CatalogTableSink, run_stream
-from plinth.workspace import job_database, job_folder
+from plinth.workspace import external_table, job_database, job_folder
 
 WINDOW = "5 minutes"
 LATE_AFTER_MS = 600_000
@@ -268,14 +268,25 @@ def _folder(spark: SparkSession, job: str, spec: TopicSpec, *params: object) ->
 # --------------------------------------------------------------------------- the jobs
 
 def sensor_stream_flatten(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
-                          trigger: dict | None = None) -> DataFrame:
-    """Flat readings of every valid message; invalid ones quarantined raw with position."""
+                          table: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Flat readings of every valid message; invalid ones quarantined raw with position.
+
+    The readings land in ``table`` (by default ``readings`` in this job's database), an
+    external table over the per-batch folders the stream writes, partitioned by batch id;
+    it is re-attached, with any new batches, after every run.
+    """
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_stream_flatten", spec), {
         "readings": (FLAT_SCHEMA, flat_readings),
         "quarantine": (QUARANTINE_SCHEMA, quarantined),
     }, trigger)
-    return logs["readings"].read(spark)
+    if table is None:
+        table = f"{job_database(spark, 'sensor_stream_flatten', spec.identity())}.readings"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FLAT_SCHEMA.fields)
+    external_table(spark, table, f"{columns}, batch_id BIGINT", logs["readings"].batches,
+                   "batch_id")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*FLAT_SCHEMA.fieldNames())
 
 
 def sensor_quarantined_messages(spark: SparkSession, data_dir: str,
