@@ -263,3 +263,17 @@ def test_catalog_sink_reattaches_written_batches(spark, scratch):
     spark.sql(f"DROP TABLE {db}.readings")
     sink.ensure(spark)
     assert sorted(r["offset"] for r in sink.read(spark).collect()) == [1, 2]
+
+
+def test_distinct_device_estimates_on_the_topic_are_within_five_percent(spark, sf001):
+    from plinth.functions.dates import hour_bucket_utc
+    from plinth.sources.tables import table_path
+    got = {(r["topic"], r["hour"]): r["devices"] for r in
+           sensor_jobs.sensor_distinct_devices_approx(spark, sf001).collect()}
+    messages = spark.read.schema(TOPIC_SCHEMA).parquet(table_path(sf001, "sensor_messages"))
+    exact = {(r["topic"], r["hour"]): r["n"] for r in
+             parse_sensor_messages(messages).filter(F.col("reason").isNull())
+             .groupBy("topic", hour_bucket_utc(F.col("timestamp")).alias("hour"))
+             .agg(F.countDistinct("deviceId").alias("n")).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
