@@ -14,8 +14,8 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 _BLOCK_BYTES = 1 << 18
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -29,14 +29,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-_EXACT_BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+_EXACT_BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(BASE))
 _FOLDED_BYTES = _EXACT_BYTES.copy()
 _FOLDED_BYTES[ord("A"):ord("Z") + 1] = _EXACT_BYTES[ord("a"):ord("z") + 1]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def _powers(factor: int, count: int) -> np.ndarray:
+def powers(factor: int, count: int) -> np.ndarray:
     """The first ``count`` powers of ``factor`` modulo 2**64."""
     steps = np.full(count, factor, dtype=np.uint64)
     steps[:1] = 1
@@ -84,7 +84,7 @@ def span_hashes(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray,
         return hashes
     values = _FOLDED_BYTES if fold else _EXACT_BYTES
     reach = min(_BLOCK_BYTES + int((ends - begins).max()), int(ends[-1] - begins[0])) + 1
-    up, down = _powers(_BASE, reach), _powers(_BASE_INVERSE, reach)
+    up, down = powers(BASE, reach), powers(BASE_INVERSE, reach)
     first = 0
     while first < len(begins):
         origin = begins[first]
@@ -121,7 +121,7 @@ def shingle_hashes(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     count = len(words) - width + 1
     total = np.full(count, width, dtype=np.uint64)
     for place in range(width):
-        total = total * np.uint64(_BASE) + words[place:place + count]
+        total = total * np.uint64(BASE) + words[place:place + count]
     return mix(total)
 
 
