@@ -30,7 +30,7 @@ from plinth.sources.tables import load_table
 
 HELD_OUT_REMAINDER, DELETED_REMAINDER, FOLDS = 2, 3, 7
 FITTED, DELETED, HELD_OUT = 0, 1, 2     # parts of the corpus
-BLOCK_BYTES = 24 << 20                  # text of one block
+BLOCK_BYTES = 8 << 20                   # text of one block
 RANGE_TOKENS = 2_000_000                # tokens per key range
 CONTEXT_CLASSES = 24                    # by the power of two of the context's count
 EM_ROUNDS = 50
@@ -207,7 +207,8 @@ def _scores(types: int, tokens: int, weights: np.ndarray) -> callable:
         block = Block.read(row)
         words, pairs = _counts(answers, "words"), _counts(answers, "pairs")
         e = Estimates.of(block, words, pairs, types, tokens)
-        mixed = (weights[e.context] * np.column_stack([e.bigram, e.word, np.full(len(e.word), e.equal)])).sum(axis=1)
+        by_bigram, by_word, by_none = (w[e.context] for w in weights.T)
+        mixed = by_bigram * e.bigram + by_word * e.word + by_none * e.equal
         own = words[block.tokens].astype(float)
         owner = np.repeat(np.arange(len(block.lengths)), block.lengths)
         total = lambda values: np.bincount(owner, values, len(block.lengths))
