@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.llm.storage import stored
-from plinth.llm.words import (BASE, BASE_INVERSE, mix, powers, span_hashes, utf8_buffer,
-                              word_spans)
+from plinth.llm.words import (BASE, BASE_INVERSE, mix, powers, span_hashes, text_slices,
+                              utf8_buffer, word_spans)
 from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import load_table
 
@@ -24,6 +24,7 @@ RUN_SENTENCES = 2
 RUN_WORDS = 12      # shorter runs are common phrases
 LONG_SENTENCE = 12  # words; longer sentences are taken clause by clause
 _STOPS = np.frombuffer(b".!?", dtype=np.uint8)
+_CUT = pa.struct([("text", pa.string()), ("removed", pa.int32())])
 _PAUSES = np.frombuffer(b",;:", dtype=np.uint8)
 
 
@@ -35,10 +36,10 @@ def sentence_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """
     raw, bounds = utf8_buffer(texts)
     begins, ends = word_spans(raw, bounds)
-    lines = np.concatenate([[0], np.cumsum(raw == 0x0A)])
+    lines = np.flatnonzero(raw == 0x0A)
     first = np.ones(len(begins), dtype=bool)
     if len(begins):
-        first[1:] = (np.isin(raw[ends[:-1] - 1], _STOPS) | (lines[begins[1:]] > lines[ends[:-1]])
+        first[1:] = (np.isin(raw[ends[:-1] - 1], _STOPS) | (np.searchsorted(lines, begins[1:]) > np.searchsorted(lines, ends[:-1]))
                      | (np.searchsorted(bounds, begins[1:], "right") > np.searchsorted(bounds, begins[:-1], "right")))
         whole = np.flatnonzero(first)
         lengths = np.diff(np.append(whole, len(begins)))
@@ -73,7 +74,7 @@ def run_hashes(texts: pa.Array, sentences: int = RUN_SENTENCES,
 
 def _listed(sentences: int, least_words: int) -> Callable:
     def hashes(texts: pa.Array) -> pa.Array:
-        runs = run_hashes(texts, sentences, least_words)
+        runs = [r for part in text_slices(texts) for r in run_hashes(texts[part], sentences, least_words)]
         bounds = np.cumsum([0] + [len(r) for r in runs]).astype(np.int32)
         flat = np.concatenate([np.zeros(0, np.uint64), *runs]).view(np.int64)
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
@@ -83,6 +84,10 @@ def _listed(sentences: int, least_words: int) -> Callable:
 def _without(sentences: int) -> Callable:
     """Cut the sentences that the given runs cover out of each text."""
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], _CUT)] + [
+            cut_part(texts[part], repeated[part]) for part in text_slices(texts)])
+
+    def cut_part(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         raw, bounds, begins, _, starts = sentence_starts(texts)
         at = begins[starts]
         own = np.searchsorted(at, bounds, side="left")
@@ -96,7 +101,7 @@ def _without(sentences: int) -> Callable:
             head = raw[bounds[text]:edges[0]].tobytes()
             kept = b"".join(raw[edges[i]:edges[i + 1]].tobytes() for i in np.flatnonzero(~covered))
             result.append({"text": (head + kept).decode(), "removed": int(covered.sum())})
-        return pa.array(result, pa.struct([("text", pa.string()), ("removed", pa.int32())]))
+        return pa.array(result, _CUT)
     return cut
 
 

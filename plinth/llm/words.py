@@ -8,6 +8,8 @@ amount of extra memory, and no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -59,6 +61,16 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, starts - starts[0]
 
 
+def text_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[slice]:
+    """Runs of neighbouring texts of about ``most_bytes`` together; a longer text stands alone."""
+    _, bounds = utf8_buffer(texts)
+    start = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + most_bytes, "right")) - 1)
+        yield slice(start, min(stop, len(texts)))
+        start = stop
+
+
 def word_spans(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions where words begin and end; a word never crosses from one text to the next."""
     if not len(raw):
