@@ -193,7 +193,7 @@ def learn_weights(context: np.ndarray, counts: np.ndarray, bigram: np.ndarray, w
         share = weights[context] * chances
         share *= (counts / np.maximum(share.sum(axis=1), 1e-300))[:, None]
         sums = np.column_stack([np.bincount(context, s, CONTEXT_CLASSES) for s in share.T])
-        sums += (sums.sum(axis=0) + 1e-3) / (sums.sum() + 3e-3)   # one count's worth of the average
+        sums = sums + (sums.sum(axis=0) + 1e-3) / (sums.sum() + 3e-3)   # one count's worth of the average
         weights = sums / sums.sum(axis=1, keepdims=True)
     return weights
 

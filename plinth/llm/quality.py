@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm.words import span_hashes, utf8_buffer, word_spans
+from plinth.llm.words import span_hashes, text_slices, utf8_buffer, word_spans
 from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import load_table
 
@@ -135,7 +135,8 @@ def held_out(row_id: Column) -> Column:
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
-    return pa.array(list(document_statistics(texts)), pa.list_(pa.float64()))
+    return pa.array([row for part in text_slices(texts) for row in document_statistics(texts[part])],
+                    pa.list_(pa.float64()))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame,
@@ -162,7 +163,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
 
 def _scorer(model: BoostedTrees) -> Callable[[pa.Array], pa.Array]:
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(document_statistics(texts)))
+        return pa.array(np.concatenate([np.zeros(0), *(
+            model.scores(document_statistics(texts[part])) for part in text_slices(texts))]))
     return score
 
 

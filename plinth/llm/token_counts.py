@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm.words import span_hashes, utf8_buffer
+from plinth.llm.words import span_hashes, text_slices, utf8_buffer
 from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import load_table
 
@@ -95,16 +95,16 @@ class CountCache:
 def _frequent_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The most frequent pre-tokens of the task's rows, kept batch by batch."""
     keys, counts, pieces = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, object)
-    for batch in batches:
-        raw, begins, ends, _ = pretokens(batch.column("text"))
+    for texts in (b.column("text")[part] for b in batches for part in text_slices(b.column("text"))):
+        raw, begins, ends, _ = pretokens(texts)
         own, first, number = np.unique(span_hashes(raw, begins, ends), return_index=True,
                                        return_counts=True)
         top = np.argsort(-number, kind="stable")[:2 * RANKED_PER_TASK]
-        texts = np.array([raw[begins[i]:ends[i]].tobytes() for i in first[top]], dtype=object)
+        found = np.array([raw[begins[i]:ends[i]].tobytes() for i in first[top]], dtype=object)
         joined = np.concatenate([keys, own[top]])
         keys, at, back = np.unique(joined, return_index=True, return_inverse=True)
         counts = np.bincount(back, np.concatenate([counts, number[top]]), len(keys)).astype(np.int64)
-        pieces = np.concatenate([pieces, texts])[at]
+        pieces = np.concatenate([pieces, found])[at]
         top = np.argsort(-counts, kind="stable")[:2 * RANKED_PER_TASK]
         keys, counts, pieces = keys[top], counts[top], pieces[top]
     yield pa.RecordBatch.from_pydict({
@@ -123,7 +123,9 @@ def _counter(model_bytes: bytes, keys: np.ndarray, counts: np.ndarray, exact: bo
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
         frequent, seen = CountCache(keys, counts), CountCache(keys[:0], counts[:0])
-        for texts in batches:
+
+        def totals_of(texts: pa.Array) -> np.ndarray:
+            nonlocal seen
             # The vocabulary's own space mark reads as a space; such texts are encoded whole.
             whole = pc.fill_null(pc.match_substring(texts, _MARK), False) if exact \
                 else pa.array([True] * len(texts))
@@ -143,7 +145,11 @@ def _counter(model_bytes: bytes, keys: np.ndarray, counts: np.ndarray, exact: bo
             totals = np.bincount(owners, found, len(texts)).astype(np.int64)
             for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
                 totals[i] = len(model.encode(texts[int(i)].as_py() or ""))
-            yield pa.array(totals)
+            return totals
+
+        for texts in batches:
+            yield pa.array(np.concatenate([np.zeros(0, np.int64), *(
+                totals_of(texts[part]) for part in text_slices(texts))]))
     return count
 
 
