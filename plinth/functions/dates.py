@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MOST_MILLIS = (2**63 - 1) // 1000
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds to a timestamp instant (millisecond precision kept)."""
-    return F.timestamp_millis(millis)
+    """Epoch milliseconds to a timestamp instant; null if no timestamp can hold them."""
+    return F.timestamp_millis(_representable(millis))
+
+
+def _representable(millis: Column) -> Column:
+    """The milliseconds, or null where their microseconds overflow 64 bits."""
+    return F.when(millis.between(-_MOST_MILLIS, _MOST_MILLIS), millis)
 
 
 def format_epoch_millis_utc(millis: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Render epoch milliseconds as UTC wall-clock text followed by ``Z``.
 
     The wall clock is computed on a time-zone-free timestamp, so the output does not
-    depend on ``spark.sql.session.timeZone``; milliseconds are dropped by the pattern.
+    depend on ``spark.sql.session.timeZone``; milliseconds are dropped by the pattern.  Null
+    if no timestamp can hold the value.
     """
-    wall = F.timestamp_add("MILLISECOND", millis, F.expr(_EPOCH_NTZ))
+    wall = F.timestamp_add("MILLISECOND", _representable(millis), F.expr(_EPOCH_NTZ))
     return F.concat(F.date_format(wall, pattern), F.lit("Z"))
 
 
@@ -36,8 +43,8 @@ def published_year(text: Column) -> Column:
     The shape is checked with a regular expression first; the calendar check comes from
     ``make_date`` on the parsed parts, guarded so that impossible dates give null.
     """
-    slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    slash = text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
+    iso = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     month = F.when(slash, F.split_part(text, F.lit("/"), F.lit(1))) \
         .when(iso, F.substring(text, 6, 2)).cast("int")
     day = F.when(slash, F.split_part(text, F.lit("/"), F.lit(2))) \

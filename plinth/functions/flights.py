@@ -41,13 +41,13 @@ def flight_status(delay: Column, on_time_limit: int = 10) -> Column:
 def month_of(date_text: Column) -> Column:
     """Month from the first two characters of the date text; null unless two ASCII digits."""
     head = F.substring(date_text, 1, 2)
-    return F.when(head.rlike(r"^[0-9]{2}$"), head.cast("int"))
+    return F.when(head.rlike(r"\A[0-9]{2}\z"), head.cast("int"))
 
 
 def hour_of(date_text: Column) -> Column:
     """Scheduled hour (characters 5-6 of ``MMddHHmm``); null unless eight digits and hour <= 23."""
     hour = F.substring(date_text, 5, 2).try_cast("int")
-    return F.when(date_text.rlike(r"^[0-9]{8}$") & (hour <= 23), hour)
+    return F.when(date_text.rlike(r"\A[0-9]{8}\z") & (hour <= 23), hour)
 
 
 def typed_flights(flights: DataFrame) -> DataFrame:

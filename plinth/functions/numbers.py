@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by ASCII digits only (Java regex classes are ASCII by default).
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def strict_int(text: Column | str, bits: int = 32) -> Column:
@@ -27,8 +27,8 @@ def round_half_away_ratio(total: Column, count: Column, digits: int = 2,
                           precision: int = 4) -> Column:
     """``total / count`` rounded half away from zero to ``digits`` decimals, as a decimal.
 
-    Computed in exact integer arithmetic on the sum and count, so there is no binary
-    floating-point or double-rounding error.  Null when ``count`` is 0 or null, or when the
+    Rounds once, from the doubled sum over the doubled count, which is exact while those stay
+    below 2**53.  Null when ``count`` is 0 or null, or when the
     rounded magnitude does not fit ``decimal(precision, digits)``.
     """
     scale = 10 ** digits

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plinth.functions.json_text import json_document, whole_value
+
 # Reasons a message cannot become a reading, in the order they are tested.
 NULL_VALUE = "null_value"
 MALFORMED_JSON = "malformed_json"
@@ -60,15 +62,12 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     """
     passthrough = [F.col(f"`{c}`") for c in messages.columns]
     text = F.col("value").cast("string")
-    parsed = messages.select(*passthrough, text.alias("_text"),
-                             F.try_parse_json(text).alias("_doc"))
+    read = messages.select(*passthrough, text.alias("_text"), json_document(text).alias("_read"))
+    parsed = read.select(*passthrough, whole_value(F.col("_read"), F.col("_text")).alias("_doc"))
     doc = F.col("_doc")
-    with_data = parsed.select(*passthrough, "_text", "_doc",
+    with_data = parsed.select(*passthrough, "_doc",
                               F.variant_get(doc, "$.data", "variant").alias("_data"))
     data = F.col("_data")
-    framed = F.btrim(F.col("_text"), F.lit(" \t\r\n"))
-    # A text that parses and is framed by braces is a JSON object.
-    whole_object = framed.startswith("{") & framed.endswith("}")
     fields_ok = (
         F.coalesce(_type_at(data, "$.deviceId") == "STRING", F.lit(False))
         & _is_integer(_type_at(data, "$.temperature"))
@@ -78,7 +77,7 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
         & _is_integer(_type_at(data, "$.time"))
     )
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-              .when(doc.isNull() | ~whole_object, F.lit(MALFORMED_JSON))
+              .when(~_is_object(F.schema_of_variant(doc)), F.lit(MALFORMED_JSON))
               .when(~_is_object(F.schema_of_variant(data)), F.lit(NO_DATA))
               .when(~fields_ok, F.lit(BAD_FIELD)))
     checked = with_data.select(*passthrough, "_data", reason.alias("reason"))

@@ -46,5 +46,6 @@ def count_tokens_containing(text: Column, needle: str) -> Column:
         raise ValueError("needle must be a non-empty string")
     if any(c in needle for c in " \r\n"):
         return F.lit(0).cast("bigint")
-    pattern = "[^ \\r\\n]*" + re.escape(needle) + "[^ \\r\\n]*"
+    # From the first needle of a token to its end: one match per token, without backtracking.
+    pattern = re.escape(needle) + "[^ \\r\\n]*+"
     return F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0)).cast("bigint")

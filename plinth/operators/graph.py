@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.operators.joins import broadcast_if_small
-
 
 def hop_distances(edges: DataFrame, start: DataFrame, src: str = "src", dst: str = "dst",
                   node: str = "node", max_levels: int | None = None,
-                  broadcast_edges_rows: int = 5_000_000,
                   checkpoint_every: int = 8) -> DataFrame:
     """Fewest edges from the ``start`` nodes to every reachable node.
 
     ``edges`` holds directed ``(src, dst)`` pairs (duplicates are removed first); ``start``
     holds the start node(s) in column ``node``.  Each level joins the current frontier to
     the edges and keeps only nodes not seen before, so every edge is followed at most once.
-    The edge table is broadcast when proven small (distinct routes grow with the number of
-    airports, not with the number of flights) and shuffled otherwise.  Each level and the
+    Whether the edges are broadcast is left to Spark, which knows their size once cached.  Each level and the
     visited set are cached; the visited set is checkpointed to the shared checkpoint folder
     every ``checkpoint_every`` levels and at the end, so plan and lineage stay bounded
     however deep the search goes and a lost executor never forces a replay from level 0.
@@ -26,7 +22,7 @@ def hop_distances(edges: DataFrame, start: DataFrame, src: str = "src", dst: str
     """
     links = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")) \
         .where(F.col("_src").isNotNull() & F.col("_dst").isNotNull()).distinct()
-    links = broadcast_if_small(links.persist(), broadcast_edges_rows)
+    links = links.persist()
     visited = start.select(F.col(node).alias("node")).distinct() \
         .withColumn("hops", F.lit(0)).persist()
     frontier = visited

@@ -1,13 +1,9 @@
-"""Join strategies with explicit size and skew handling.
-
-* ``broadcast_if_small`` ships a side to every executor only after proving it small:
-  it counts at most ``max_rows + 1`` rows, so the check itself is cheap on a huge table.
-* ``salted_join`` finds the heaviest keys of the large side (a bounded top-k over a
-  partial-aggregated count of the key column), salts their rows in proportion to their
-  size and repeats the matching rows of the other side once per salt, then runs one
-  shuffle join on (key, salt).  A key holding a third of all rows is spread over many
-  tasks instead of landing in one.
-* ``lookup_join`` broadcasts a proven-small lookup table and otherwise salts.
+"""Join strategies with explicit skew handling.
+
+* ``salted_join`` finds the heavy keys of the large side, salts their rows in proportion to
+  their number and repeats the matching rows of the other side once per salt, then runs one
+  shuffle join on (key, salt).  A key holding a third of all rows is spread over many tasks
+  instead of landing in one.
 * ``bucketed_join`` saves both sides as tables bucketed alike on the key, so the join reads
   co-partitioned files and needs no exchange.
 """
@@ -17,57 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when proven to have at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+ROWS_PER_SALT = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 64, min_share: float = 0.01,
-             rows_col: str | None = None) -> DataFrame:
-    """Up to ``max_keys`` keys of ``df`` that each hold at least ``min_share`` of its rows.
+def hot_keys(df: DataFrame, key: str, min_rows: int = ROWS_PER_SALT) -> DataFrame:
+    """(key, rows) of every key with more than ``min_rows`` rows.
 
-    The count per key is a partial aggregate over the key column alone, and the selection
-    is a bounded top-k, so the result has at most ``max_keys`` rows whatever the input
-    size.  With ``rows_col`` the key's row count is kept in that column.
+    There can be no more such keys than ``min_rows`` goes into the row count, a millionth of the
+    table by default.
     """
-    counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()  # evaluated once, as a scalar subquery
-    top = counts.filter(F.col(key).isNotNull()).orderBy(F.desc("_rows")).limit(max_keys)
-    hot = top.filter(F.col("_rows") >= total * F.lit(min_share))
-    return hot.select(key, F.col("_rows").alias(rows_col)) if rows_col else hot.select(key)
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("rows"))
+            .filter(F.col("rows") > min_rows))
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                how: str = "inner", rows_per_salt: int = 1_000_000, max_salts: int = 65_536,
-                max_hot_keys: int = 64, min_share: float = 0.01,
+                how: str = "inner", rows_per_salt: int = ROWS_PER_SALT,
                 hint: str | None = "merge") -> DataFrame:
     """Equi-join ``big`` to ``small`` with heavy keys of ``big`` cut into even pieces.
 
     ``how`` is ``inner``, ``left`` or ``left_anti``; rows of ``big`` are never dropped or
-    duplicated beyond what the join itself asks for.  The heavy keys (at most
-    ``max_hot_keys``, each holding at least ``min_share`` of the rows) and their row counts
-    come from one aggregation over the key column.  A heavy key with ``n`` rows gets
-    ``min(max_salts, ceil(n / rows_per_salt))`` salts: each of its rows in ``big`` takes a
-    salt from a hash of the whole row, and its rows in ``small`` are repeated once per
-    salt; every other row gets salt 0.  The join then runs on (key, salt) as one shuffle
-    join in which no piece of a heavy key holds much more than ``rows_per_salt`` rows.
-    Only heavy-key rows of ``small`` are repeated, at most ``max_hot_keys * max_salts``
-    extra rows when ``small`` has one row per key.  ``hint`` picks the strategy for the
-    salted join (``merge``: shuffle both sides and merge sorted runs).
+    duplicated beyond what the join itself asks for.  Every key with ``n`` rows, more than
+    ``rows_per_salt``, gets ``ceil(n / rows_per_salt)`` salts: each of its rows in ``big`` takes a
+    salt from a hash of the whole row, and its rows in ``small`` are repeated once per salt; every
+    other row gets salt 0.  The join then runs on (key, salt) as one shuffle join in which no
+    piece of a heavy key holds much more than ``rows_per_salt`` rows.  ``hint`` picks the strategy
+    for the salted join (``merge``: shuffle both sides and merge sorted runs).
     """
-    hot = hot_keys(big, big_key, max_hot_keys, min_share, rows_col="_rows")
-    hot = F.broadcast(hot.select(
+    # Broadcast: at most one heavy key per ``rows_per_salt`` rows of ``big``.
+    hot = F.broadcast(hot_keys(big, big_key, rows_per_salt).select(
         F.col(big_key).alias("_hot_key"),
-        F.least(F.lit(max_salts), F.ceil(F.col("_rows") / F.lit(rows_per_salt)))
-        .cast("int").alias("_salts")))
+        F.ceil(F.col("rows") / F.lit(rows_per_salt)).cast("int").alias("_salts")))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     big_salted = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
                   .withColumn("_salt", F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0))
@@ -85,19 +60,6 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     return big_salted.join(small_salted, condition, how).drop("_salt", "_small_salt")
 
 
-def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a large table to a lookup table: broadcast when proven small, else salted.
-
-    The lookup side is broadcast when it has at most ``max_rows`` rows, so the large side
-    is never shuffled.  Beyond that bound the join falls back to ``salted_join``, which
-    keeps a key holding much of the large side from piling into one task.
-    """
-    if has_at_most(small, max_rows):
-        return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
-    return salted_join(big, small, big_key, small_key, how)
-
-
 def sort_merge_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                     how: str = "inner") -> DataFrame:
     """Shuffle both sides on the key and merge sorted runs; neither side is broadcast."""

@@ -15,7 +15,6 @@ from plinth.functions.flights import (delay_band, flight_status, hour_of, month_
                                       typed_flights)
 from plinth.functions.numbers import round_half_away_ratio, strict_int
 from plinth.operators.graph import hop_distances
-from plinth.operators.joins import lookup_join
 from plinth.sources.tables import load_table
 from plinth.workspace import fingerprint, job_folder
 
@@ -129,7 +128,7 @@ def flights_status_enriched(spark: SparkSession, data_dir: str, origin: str | No
     origin, destination = _route(spark, data_dir, origin, destination)
     subset = _route_subset(flights(spark, data_dir), origin, destination, date_prefix)
     codes = airports(spark, data_dir).select("iata", "city", "state")
-    joined = lookup_join(subset, codes, "origin", "iata")
+    joined = subset.join(F.broadcast(codes), F.col("origin") == F.col("iata"))
     # Add the status, drop the delay it came from, and give the status its report name;
     # the optimizer folds the three steps into one projection.
     return (joined.withColumn("status", flight_status(F.col("delay"), ON_TIME_LIMIT))
@@ -146,6 +145,11 @@ def flights_union_subset(spark: SparkSession, data_dir: str, origin: str | None
     return typed.union(_route_subset(typed, origin, destination, date_prefix))
 
 
+# Typed flights as they are written, with the raw texts of those set aside.
+STAGED_FLIGHTS = ("date string, delay int, distance int, origin string, destination string, "
+                  "raw_delay string, raw_distance string, quarantined string")
+
+
 def flight_delays_typed(spark: SparkSession, data_dir: str,
                         output: str | None = None) -> DataFrame:
     """Integer delay and distance for every flight; rows with unparsable text quarantined.
@@ -166,7 +170,7 @@ def flight_delays_typed(spark: SparkSession, data_dir: str,
         F.when(bad, F.col("distance")).alias("raw_distance"),
         bad.alias("quarantined"))
     staged.write.mode("overwrite").partitionBy("quarantined").parquet(output)
-    return spark.read.parquet(output).select(*FLIGHT_COLUMNS)
+    return spark.read.schema(STAGED_FLIGHTS).parquet(output).select(*FLIGHT_COLUMNS)
 
 
 def flight_delays_quarantine(spark: SparkSession, data_dir: str,
@@ -174,17 +178,18 @@ def flight_delays_quarantine(spark: SparkSession, data_dir: str,
     """Flight rows, raw, whose non-null delay or distance text is not a 32-bit integer.
 
     Runs the typing job (one pass writing typed rows and quarantine together) and returns
-    its quarantine, so bad source rows can be traced back and corrected.
+    its quarantine, so bad source rows can be traced back and corrected.  The default output is
+    apart from that of ``flight_delays_typed``, so neither job replaces what the other returned.
     """
-    output = output or job_folder(spark, "flight_delays_typed", data_dir) + "/flights"
+    output = output or job_folder(spark, "flight_delays_quarantine", data_dir) + "/flights"
     flight_delays_typed(spark, data_dir, output)
     return quarantined_flights(spark, output)
 
 
 def quarantined_flights(spark: SparkSession, output: str) -> DataFrame:
     """The raw rows set aside by ``flight_delays_typed``."""
-    # Partition values are read back as text; the filter still prunes to one folder.
-    return (spark.read.parquet(output).filter(F.col("quarantined") == "true")
+    # Partition values are text; the filter still prunes to one folder.
+    return (spark.read.schema(STAGED_FLIGHTS).parquet(output).filter(F.col("quarantined") == "true")
             .select("date", F.col("raw_delay").alias("delay"),
                     F.col("raw_distance").alias("distance"), "origin", "destination"))
 
@@ -205,18 +210,15 @@ def longest_flights_top_k(spark: SparkSession, data_dir: str, k: int = 5,
             .orderBy(F.desc("distance"), F.asc("origin"), F.asc("destination")).limit(k))
 
 
-def flights_airports_broadcast_join(spark: SparkSession, data_dir: str,
-                                    max_airport_rows: int = 1_000_000) -> DataFrame:
+def flights_airports_broadcast_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with their origin airport's city, state and country.
 
-    The airport list is broadcast once proven to hold at most ``max_airport_rows`` rows, so
-    the flights are never shuffled and a hub airport holding many flights costs nothing
-    extra; a larger list falls back to a salted shuffle join, which splits the hub's
-    flights over many tasks.
+    The airport list is a fixed lookup table of a few hundred rows and is broadcast, so the
+    flights are never shuffled and a hub airport holding many flights costs nothing extra.
     """
     codes = airports(spark, data_dir).select("iata", "city", "state", "country")
     fl = raw_flights(spark, data_dir)
-    joined = lookup_join(fl, codes, "origin", "iata", max_rows=max_airport_rows)
+    joined = fl.join(F.broadcast(codes), F.col("origin") == F.col("iata"))
     return joined.select(*FLIGHT_COLUMNS, "city", "state", "country")
 
 

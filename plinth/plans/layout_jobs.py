@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.sources.tables import DOMAIN_TABLES, load_table
-from plinth.workspace import fingerprint
+from plinth.workspace import fingerprint, job_folder
 
 
 def squares(spark: SparkSession, n: int) -> DataFrame:
@@ -51,14 +51,17 @@ def cached_squares_counts(spark: SparkSession, data_dir: str,
         F.lit(sql_count).cast("bigint").alias("sql_count"))
 
 
-def partition_sizes(df: DataFrame, partitions: int) -> DataFrame:
+def partition_sizes(df: DataFrame, partitions: int, output: str) -> DataFrame:
     """Rows per partition after a round-robin repartition into ``partitions`` partitions.
 
+    The whole rows are written to ``output`` with the partition each went to, and counted there.
+
     Round-robin placement spreads rows evenly whatever their values, so no key can make a
     partition hot.  Partitions left empty (fewer rows than partitions) are reported with 0.
     """
-    spread = df.repartition(partitions).select(F.spark_partition_id().alias("partition_id"))
-    counts = spread.groupBy("partition_id").agg(F.count("*").alias("rows"))
+    (df.repartition(partitions).withColumn("partition_id", F.spark_partition_id())
+     .write.mode("overwrite").parquet(output))
+    counts = df.sparkSession.read.schema("partition_id int").parquet(output).groupBy("partition_id").agg(F.count("*").alias("rows"))
     ids = df.sparkSession.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
     return (ids.join(counts, "partition_id", "left")
             .select("partition_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
@@ -66,7 +69,8 @@ def partition_sizes(df: DataFrame, partitions: int) -> DataFrame:
 
 def range_repartition(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
     """Spread every ``lineitem`` row evenly over ``partitions`` partitions; rows per partition."""
-    return partition_sizes(load_table(spark, data_dir, "lineitem"), partitions)
+    output = job_folder(spark, "range_repartition", data_dir, partitions) + "/rows"
+    return partition_sizes(load_table(spark, data_dir, "lineitem"), partitions, output)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str,

@@ -27,8 +27,14 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_money_sum(col: str) -> F.Column:
-    """Sum of a two-decimal amount, added exactly as decimals and returned as a double."""
-    return F.sum(F.col(col).cast("decimal(18,2)")).cast("double")
+    """Sum of amounts as a double, added as decimals so that the order of rows does not matter.
+
+    Fifteen decimals are kept.  Values that no such decimal holds (NaN, infinity, above 1e20) make
+    it a plain floating-point sum.
+    """
+    odd = F.isnan(col) | (F.abs(F.col(col)) > 1e20)
+    exact = F.sum(F.when(~odd, F.col(col)).try_cast("decimal(38,15)")).cast("double")
+    return F.when(F.bool_or(odd), F.sum(col)).otherwise(exact)
 
 
 def cube_udf_sql(spark: SparkSession, data_dir: str, function_name: str = "cubed",
@@ -43,8 +49,7 @@ def cube_udf_sql(spark: SparkSession, data_dir: str, function_name: str = "cubed
 def users_orders_sort_merge_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its user, by shuffle and sort-merge; heavy users salted.
 
-    Neither table is broadcast whole.  Users owning a large share of orders are found with
-    a bounded top-k; their orders are spread over many tasks by a salt and their user row
+    Neither table is broadcast whole.  Users with very many orders are found first; their orders are spread over many tasks by a salt and their user row
     is repeated once per salt, so one busy user cannot pile its orders into a single task.
     """
     o = orders(spark, data_dir)
@@ -127,7 +132,7 @@ def _orders_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders reduced to one row per user id before any join (partial aggregation)."""
     return orders(spark, data_dir).groupBy("users_id").agg(
         F.count("*").alias("orders"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).alias("amount"))
+        exact_money_sum("amount").alias("amount"))
 
 
 def state_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ def state_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = per_user.join(u, per_user["users_id"] == u["uid"])
     return joined.groupBy("user_state").agg(
         F.sum("orders").alias("orders"),
-        F.sum("amount").cast("double").alias("amount"),
+        exact_money_sum("amount").alias("amount"),
         F.count("uid").alias("buyers"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plinth.sources.tables import load_table
 
@@ -11,6 +12,10 @@ from plinth.sources.tables import load_table
 STANDARD_COLORS = ("Red", "Blue", "Yellow", "Green", "Orange", "Brown")
 
 
+TALLY_SCHEMA = T.StructType([T.StructField("state", T.StringType()), T.StructField("color", T.StringType()),
+                             T.StructField("count", T.IntegerType())])
+
+
 def color_counts(tallies: DataFrame) -> DataFrame:
     """Rows with a non-null ``count`` per (state, color), largest first.
 
@@ -23,7 +28,7 @@ def color_counts(tallies: DataFrame) -> DataFrame:
 
 def color_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tally rows with a count, per state and colour."""
-    return color_counts(load_table(spark, data_dir, "color_tallies"))
+    return color_counts(load_table(spark, data_dir, "color_tallies", TALLY_SCHEMA))
 
 
 def color_counts_for_state(spark: SparkSession, data_dir: str, state: str = "CA") -> DataFrame:

@@ -21,7 +21,7 @@ _avro_format_cache: dict[int, str] = {}
 # CSV readers see a quoted empty field ("") as the empty value and an unquoted empty field
 # as null, but then turn any value equal to the null text -- which is also empty -- into
 # null.  Reading the empty value as this marker and mapping it back keeps the two apart.
-_EMPTY_MARKER = "\u0000"
+_EMPTY_MARKER = "\u0000empty field\u0000"
 
 
 def _restore_empty_strings(df: DataFrame) -> DataFrame:

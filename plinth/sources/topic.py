@@ -20,34 +20,37 @@ from pyspark.sql import functions as F
 from plinth.sources.tables import TOPIC_SCHEMA
 from plinth.workspace import is_directory
 
-# The sensor topics: live messages and their replayed copies.
-SENSOR_TOPICS = "iot-sensors,iot-sensors-replay"
-
 
 @dataclass(frozen=True)
 class TopicSpec:
-    """Where a topic lives and how to read it."""
+    """Where messages live and how to read them.
+
+    ``topics`` names the wanted topics, separated by commas; by default all are read.  A stream
+    takes at most ``max_files_per_batch`` files or ``max_messages_per_batch`` Kafka messages at a
+    time, so a backlog of any size is worked off in batches of bounded size.
+    """
 
-    topics: str = SENSOR_TOPICS
+    topics: str | None = None
     transport: str = "files"
     path: str | None = None
     glob: str | None = None
     servers: str | None = None
     starting_offsets: str = "earliest"
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = 256
+    max_messages_per_batch: int = 10_000_000
     options: dict[str, str] = field(default_factory=dict)
     # Keeps the outputs (and checkpoints) of separate consumers of one topic apart.
     label: str = ""
 
     def topic_list(self) -> list[str]:
-        return [t.strip() for t in self.topics.split(",") if t.strip()]
+        return [t.strip() for t in (self.topics or "").split(",") if t.strip()]
 
     def identity(self) -> str:
         return (f"{self.transport}|{self.servers}|{self.path}|{self.glob}|{self.topics}"
                 f"|{self.label}")
 
     @staticmethod
-    def for_parquet(spark: SparkSession, path: str, topics: str = SENSOR_TOPICS,
+    def for_parquet(spark: SparkSession, path: str, topics: str | None = None,
                     **kwargs) -> "TopicSpec":
         """A topic stored as Parquet: a folder of message files, or a single file.
 
@@ -71,7 +74,7 @@ def _kafka_reader(reader, spec: TopicSpec, parallelism: int):
     """
     reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", spec.servers)
-              .option("subscribe", spec.topics)
+              .option(*(("subscribe", spec.topics) if spec.topics else ("subscribePattern", ".*")))
               .option("startingOffsets", spec.starting_offsets)
               .option("minPartitions", str(parallelism)))
     for key, value in spec.options.items():
@@ -89,7 +92,7 @@ def _files_reader(reader, spec: TopicSpec):
 
 
 def _only_topics(df: DataFrame, spec: TopicSpec) -> DataFrame:
-    return df.filter(F.col("topic").isin(spec.topic_list()))
+    return df.filter(F.col("topic").isin(spec.topic_list())) if spec.topics else df
 
 
 def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
@@ -104,11 +107,10 @@ def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
 def read_topic_stream(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     """The topic as an unbounded stream starting at ``spec.starting_offsets``."""
     if spec.transport == "kafka":
-        reader = _kafka_reader(spark.readStream, spec, spark.sparkContext.defaultParallelism)
+        reader = _kafka_reader(spark.readStream.option("maxOffsetsPerTrigger", spec.max_messages_per_batch),
+                               spec, spark.sparkContext.defaultParallelism)
         return reader.load().select(*TOPIC_SCHEMA.fieldNames())
-    reader = _files_reader(spark.readStream, spec)
-    if spec.max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", spec.max_files_per_batch)
+    reader = _files_reader(spark.readStream.option("maxFilesPerTrigger", spec.max_files_per_batch), spec)
     return _only_topics(reader.parquet(spec.path), spec)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from plinth.operators.graph import hop_distances
 from plinth.operators.json_columns import parse_json_column
-from plinth.operators.joins import broadcast_if_small, has_at_most, hot_keys, salted_join
+from plinth.operators.joins import hot_keys, salted_join
 from plinth.operators.merge import merge_into_table
 from plinth.operators.ranking import top_k_ranked
 from plinth.operators.schema import SchemaMismatch, conform
@@ -90,29 +90,23 @@ def test_salted_join_equals_plain_join(spark, how):
         [(i, 7 if i % 3 == 0 else i % 50 if i % 17 else 99) for i in range(600)],
         "id long, k long")
     small = spark.createDataFrame([(k, f"u{k}") for k in range(50)], "uid long, name string")
-    split = salted_join(big, small, "k", "uid", how, rows_per_salt=40, max_hot_keys=4,
-                        min_share=0.05)
+    split = salted_join(big, small, "k", "uid", how, rows_per_salt=40)
     plain = big.join(small, big["k"] == small["uid"], how)
     assert Counter(split.collect()) == Counter(plain.collect())
-    assert [r[0] for r in hot_keys(big, "k", 4, 0.05).collect()] == [7]
+    assert [r[0] for r in hot_keys(big, "k", 40).collect()] == [7]
 
 
-def test_broadcast_check_reads_a_bounded_prefix(spark):
-    df = spark.range(100)
-    assert has_at_most(df, 100) and not has_at_most(df, 99)
-    assert "ResolvedHint" in broadcast_if_small(df, 100)._jdf.queryExecution().analyzed().toString()
-
-
-def test_partition_sizes_are_even_and_complete(spark):
+def test_partition_sizes_are_even_and_complete(spark, scratch):
     df = spark.range(0, 40000, numPartitions=3)
-    rows = partition_sizes(df, 16).collect()
+    rows = partition_sizes(df, 16, f"{scratch}/rows").collect()
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/rows").collect()) == list(range(40000))
     assert sorted(r["partition_id"] for r in rows) == list(range(16))
     assert sum(r["rows"] for r in rows) == 40000
     assert all(abs(r["rows"] - 2500) <= 25 for r in rows)
 
 
-def test_partition_sizes_report_empty_partitions(spark):
-    rows = partition_sizes(spark.range(3), 8).collect()
+def test_partition_sizes_report_empty_partitions(spark, scratch):
+    rows = partition_sizes(spark.range(3), 8, f"{scratch}/rows").collect()
     assert len(rows) == 8 and sum(r["rows"] for r in rows) == 3
 
 
@@ -153,13 +147,6 @@ def test_parse_json_column_on_event_properties(spark, sf001):
     assert got == expected
 
 
-def test_lookup_join_same_rows_broadcast_or_salted(spark):
-    # Made-up flights: one hub code holds half of them; one code has two lookup rows.
-    flights = spark.createDataFrame(
-        [(i, "HUB" if i % 2 else f"C{i % 7}") for i in range(400)], "id long, origin string")
-    codes = spark.createDataFrame([("HUB", "h"), ("C1", "a"), ("C1", "b"), ("C3", "c")],
-                                  "iata string, city string")
-    from plinth.operators.joins import lookup_join
-    plain = Counter(flights.join(codes, flights["origin"] == codes["iata"]).collect())
-    assert Counter(lookup_join(flights, codes, "origin", "iata").collect()) == plain
-    assert Counter(lookup_join(flights, codes, "origin", "iata", max_rows=2).collect()) == plain
+def test_keys_far_below_one_percent_are_salted(spark):
+    big = spark.range(20000).select("id", F.when(F.col("id") < 100, 7).otherwise(F.col("id")).alias("k"))
+    assert [tuple(r) for r in hot_keys(big, "k", 50).collect()] == [(7, 100)]

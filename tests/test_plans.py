@@ -175,14 +175,3 @@ def test_spread_input_only_touches_few_partition_inputs(spark):
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread_input(narrow, min_partitions=8, min_bytes=0)._jdf.rdd().getNumPartitions() == 8
     assert spread_input(narrow, min_partitions=8, min_bytes=1 << 40) is narrow
-
-
-def test_lookup_join_salts_beyond_the_size_bound(spark, sf001):
-    from plinth.operators.joins import lookup_join
-    flights = flight_jobs.raw_flights(spark, sf001)
-    codes = flight_jobs.airports(spark, sf001)
-    small = lookup_join(flights, codes, "origin", "iata")
-    large = lookup_join(flights, codes, "origin", "iata", max_rows=10)
-    assert "_salt" not in small._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in large._jdf.queryExecution().optimizedPlan().toString()
-    assert small.count() == large.count()

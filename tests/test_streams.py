@@ -27,11 +27,17 @@ def message(device, temp, lat, lon, time_ms):
 
 BASE = 1772323200000  # 2026-03-01 00:00:00 UTC in epoch milliseconds
 
+GOOD = message("d1", 5, 1.0, 2.0, BASE)
+
 DIRTY = [
     (None, "null_value"),
     ('{"data":{"deviceId":"d1","temperature":5', "malformed_json"),
     ("[1, 2]", "malformed_json"),
     ('{"data":{"deviceId":"d1"}} trailing', "malformed_json"),
+    (GOOD + " {}", "malformed_json"),
+    (GOOD + "}", "malformed_json"),
+    (GOOD + " junk }", "malformed_json"),
+    (GOOD + ',{"a":1}', "malformed_json"),
     ('{"device":"d1","status":"boot"}', "no_data"),
     ('{"data":5}', "no_data"),
     ('{"data":{"deviceId":"d1","temperature":"55","location":{"latitude":1,"longitude":2},'
