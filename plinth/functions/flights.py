@@ -44,6 +44,18 @@ def month_of(date_text: Column) -> Column:
     return F.when(head.rlike(r"\A[0-9]{2}\z"), head.cast("int"))
 
 
+def calendar_day(date_text: Column) -> tuple[Column, Column]:
+    """Month and day of ``MMddHHmm``; both null unless eight digits that name a calendar day.
+
+    There is no year, so 29 February counts as a day.
+    """
+    digits = F.when(date_text.rlike(r"\A[0-9]{8}\z"), date_text)
+    month, day = F.substring(digits, 1, 2).cast("int"), F.substring(digits, 3, 2).cast("int")
+    days = F.when(month == 2, 29).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    exists = month.between(1, 12) & (day >= 1) & (day <= days)
+    return F.when(exists, month), F.when(exists, day)
+
+
 def hour_of(date_text: Column) -> Column:
     """Scheduled hour (characters 5-6 of ``MMddHHmm``); null unless eight digits and hour <= 23."""
     hour = F.substring(date_text, 5, 2).try_cast("int")

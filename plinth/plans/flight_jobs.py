@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.functions.flights import (delay_band, flight_status, hour_of, month_of,
+from plinth.functions.flights import (calendar_day, delay_band, flight_status, hour_of, month_of,
                                       typed_flights)
 from plinth.functions.numbers import round_half_away_ratio, strict_int
 from plinth.operators.graph import hop_distances
@@ -210,6 +210,17 @@ def longest_flights_top_k(spark: SparkSession, data_dir: str, k: int = 5,
             .orderBy(F.desc("distance"), F.asc("origin"), F.asc("destination")).limit(k))
 
 
+def flight_route_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and their mean delay per route and day of the year, for spotting seasonal patterns.
+
+    Flights whose date names no calendar day are counted under a null day.
+    """
+    month, day = calendar_day(F.col("date"))
+    return (flights(spark, data_dir).select("origin", "destination", month.alias("month"), day.alias("day"), "delay")
+            .groupBy("origin", "destination", "month", "day")
+            .agg(F.count("*").alias("flights"), F.avg("delay").alias("avg_delay")))
+
+
 def flights_airports_broadcast_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with their origin airport's city, state and country.
 
@@ -443,3 +454,13 @@ SELECT node AS iata, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY node"
 
 FLIGHT_DUPLICATE_ROWS_SQL = """SELECT date, delay, distance, origin, destination, count(*) AS copies
 FROM flight_delays GROUP BY ALL HAVING count(*) > 1"""
+
+FLIGHT_ROUTE_DAILY_PROFILE_SQL = """WITH parts AS (
+  SELECT origin, destination, trim(delay, ' ') AS delay,
+         CASE WHEN regexp_full_match(date, '[0-9]{8}')
+              THEN try_cast('2024-' || date[1:2] || '-' || date[3:4] AS DATE) END AS d
+  FROM flight_delays)
+SELECT origin, destination, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       count(*) AS flights,
+       avg(CASE WHEN regexp_full_match(delay, '[+-]?[0-9]+') THEN try_cast(delay AS INTEGER) END) AS avg_delay
+FROM parts GROUP BY ALL"""

@@ -156,6 +156,26 @@ def top_spending_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return ranked.withColumn("total_amount", F.col("total_amount").cast("double"))
 
 
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two items, how many users bought both, and how much more often than by chance.
+
+    Orders are first reduced to one row per user and item, so a user with very many orders weighs
+    no more than the number of different items, and pairs are counted before they are shuffled.
+    """
+    bought = orders(spark, data_dir).select("users_id", "items").filter("users_id is not null")
+    baskets = bought.filter("items is not null").distinct()
+    users_in_all = bought.agg(F.countDistinct("users_id").alias("users_in_all"))
+    buyers = baskets.groupBy("items").agg(F.count("*").alias("n"))
+    other = baskets.select(F.col("users_id").alias("user_b"), F.col("items").alias("item_b"))
+    pairs = (baskets.withColumnRenamed("items", "item_a")
+             .join(other, (F.col("users_id") == F.col("user_b")) & (F.col("item_a") < F.col("item_b")))
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("buyers")))
+    return (pairs.join(buyers.toDF("item_a", "buyers_a"), "item_a").join(buyers.toDF("item_b", "buyers_b"), "item_b")
+            .select("item_a", "item_b", "buyers", "buyers_a", "buyers_b",
+                    (F.col("buyers") * users_in_all.scalar()
+                     / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift")))
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose user id matches no user."""
     o = orders(spark, data_dir).select("transaction_id", "users_id", "amount")
@@ -213,3 +233,13 @@ ITEM_COUNTS_BY_STATE_SQL = """SELECT state, items, count(*) AS orders,
        CAST(sum(quantity) AS BIGINT) AS units,
        CAST(sum(CAST(amount AS DECIMAL(18, 2))) AS DOUBLE) AS amount
 FROM shop_orders GROUP BY state, items"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = """WITH b AS (SELECT DISTINCT users_id, items FROM shop_orders
+           WHERE users_id IS NOT NULL AND items IS NOT NULL),
+n AS (SELECT items, count(*) AS n FROM b GROUP BY items),
+p AS (SELECT x.items AS item_a, y.items AS item_b, count(*) AS buyers
+      FROM b x JOIN b y ON x.users_id = y.users_id AND x.items < y.items GROUP BY ALL)
+SELECT item_a, item_b, buyers, na.n AS buyers_a, nb.n AS buyers_b,
+       CAST(buyers * (SELECT count(DISTINCT users_id) FROM shop_orders) AS DOUBLE)
+       / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM p JOIN n na ON na.items = item_a JOIN n nb ON nb.items = item_b"""

@@ -42,6 +42,8 @@ CASES = [
     (flight_jobs.route_delay_stats, flight_jobs.ROUTE_DELAY_STATS_SQL),
     (flight_jobs.route_hops_from_hub, flight_jobs.ROUTE_HOPS_FROM_HUB_SQL),
     (flight_jobs.flight_duplicate_rows, flight_jobs.FLIGHT_DUPLICATE_ROWS_SQL),
+    (flight_jobs.flight_route_daily_profile, flight_jobs.FLIGHT_ROUTE_DAILY_PROFILE_SQL),
+    (shop_jobs.items_bought_together, shop_jobs.ITEMS_BOUGHT_TOGETHER_SQL),
     (route_jobs.route_summary_export, route_jobs.BUSIEST_DESTINATION_ROWS_SQL),
     (route_jobs.route_summary_orc_copy, route_jobs.ROUTE_SUMMARY_ROWS_SQL),
     (route_jobs.country_route_totals, route_jobs.COUNTRY_ROUTE_TOTALS_SQL),
