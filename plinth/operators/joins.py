@@ -66,21 +66,35 @@ def sort_merge_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return left.join(right.hint("merge"), left[left_key] == right[right_key], how)
 
 
-def save_bucketed(df: DataFrame, table: str, key: str, buckets: int) -> None:
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, writers: int = 4) -> None:
     """Replace ``table`` with ``df`` hashed into ``buckets`` buckets on ``key``.
 
-    Repartitioning on the key first gives one file per bucket instead of one per task
-    and bucket.
+    About ``writers`` tasks share each bucket, whatever its keys, and each writes one file of it.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
-     .sortBy(key).saveAsTable(table))
+    share = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(writers))
+    (df.repartition(buckets * writers, F.pmod(F.hash(key), F.lit(buckets)), share)
+     .write.format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table))
 
 
 def bucketed_join(spark: SparkSession, left_table: str, right_table: str, left_key: str,
-                  right_key: str, how: str = "inner") -> DataFrame:
-    """Join two tables bucketed alike on their keys; the plan has no exchange."""
-    left = spark.table(left_table)
-    right = spark.table(right_table)
-    return left.join(right.hint("merge"), left[left_key] == right[right_key], how)
+                  right_key: str, rows_per_key: int = ROWS_PER_SALT) -> DataFrame:
+    """Inner join of two tables bucketed alike on their keys; neither side is shuffled.
+
+    A bucket is read by one task, so keys of ``left`` with more than ``rows_per_key`` rows are
+    joined apart: their rows are read in ordinary file splits, and their few partners in
+    ``right``, which should hold about one row per key, are broadcast.
+    """
+    left, right = spark.table(left_table), spark.table(right_table)
+    # Counting per key follows the buckets too; at most one key per ``rows_per_key`` rows is hot.
+    hot = F.broadcast(hot_keys(left, left_key, rows_per_key).select(F.col(left_key).alias("_hot")))
+    usual = left.join(hot, left[left_key] == hot["_hot"], "left_anti")
+    # Read as plain files, since the buckets would put a key back into one task.
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {left_table}")
+    location = described.filter("col_name = 'Location'").first()["data_type"]
+    files = spark.read.schema(left.schema).parquet(location)
+    heavy = files.join(hot, files[left_key] == hot["_hot"], "left_semi")
+    partners = F.broadcast(right.join(hot, right[right_key] == hot["_hot"], "left_semi"))
+    return (usual.join(right.hint("merge"), F.col(left_key) == F.col(right_key))
+            .unionAll(heavy.join(partners, F.col(left_key) == F.col(right_key))))

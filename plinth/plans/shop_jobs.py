@@ -64,7 +64,7 @@ def users_orders_bucketed_join(spark: SparkSession, data_dir: str,
 
     Both tables are dropped if present and saved with ``buckets`` buckets, users on ``uid``
     and orders on ``users_id`` (both 64-bit), so the join reads co-partitioned files and
-    the plan has no exchange.
+    shuffles nothing.  Orders of users with very many of them are joined apart, by many tasks.
     """
     db = database or job_database(spark, "users_orders_bucketed_join", data_dir, buckets)
     users_table, orders_table = f"{db}.users_bucketed", f"{db}.orders_bucketed"

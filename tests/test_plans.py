@@ -27,7 +27,29 @@ def test_bucketed_join_has_no_exchange_before_the_join(spark, sf001):
         text = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "SortMergeJoin" in text and "Exchange" not in text
+    assert "SortMergeJoin" in text
+    # Only the short list of heavy users and their rows are broadcast; nothing is shuffled.
+    assert text.count("Exchange") == text.count("BroadcastExchange") + text.count("ReusedExchange")
+    assert text.count("ReusedExchange") == text.count("ReusedExchange [_hot")
+
+
+def test_heavy_user_of_a_bucketed_table_is_joined_by_several_tasks(spark, sf001, scratch):
+    from plinth.operators.joins import bucketed_join, save_bucketed
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS plinth_test_heavy LOCATION '{scratch}/db'")
+    orders, users = shop_jobs.orders(spark, sf001), shop_jobs.users(spark, sf001)
+    save_bucketed(orders, "plinth_test_heavy.orders", "users_id", 4)
+    save_bucketed(users, "plinth_test_heavy.users", "uid", 4)
+    heavy = orders.groupBy("users_id").count().orderBy(F.desc("count")).first()
+    joined = bucketed_join(spark, "plinth_test_heavy.orders", "plinth_test_heavy.users", "users_id", "uid", 200)
+    own = joined.filter(F.col("users_id") == heavy["users_id"])
+    assert own.count() == heavy["count"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")   # the test table is tiny
+    try:
+        assert own.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    plain = orders.join(users, F.col("users_id") == F.col("uid"))
+    assert joined.exceptAll(plain).isEmpty() and joined.count() == plain.count()
 
 
 def test_sort_merge_join_salts_instead_of_broadcasting_a_table(spark, sf001):
