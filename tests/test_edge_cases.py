@@ -48,14 +48,12 @@ def test_csv_inference_drops_leading_zeros_but_text_keeps_them(spark, scratch):
     assert read_csv_strings(spark, f"{scratch}/csv").first()["date"] == "01020304"
 
 
-def test_bucketed_tables_record_their_buckets(spark, sf0001):
-    shop_jobs.users_orders_bucketed_join(spark, sf0001, buckets=4)
-    tables = [t for t in spark.catalog.listTables(
-        next(d.name for d in spark.catalog.listDatabases()
-             if d.name.startswith("plinth_users_orders_bucketed_join")))]
-    assert {t.name for t in tables} >= {"users_bucketed", "orders_bucketed"}
+def test_bucketed_tables_record_their_buckets(spark, sf0001, scratch):
+    db = "plinth_test_buckets"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/db'")
+    shop_jobs.users_orders_bucketed_join(spark, sf0001, buckets=4, database=db)
+    assert {t.name for t in spark.catalog.listTables(db)} >= {"users_bucketed", "orders_bucketed"}
     for t in ("users_bucketed", "orders_bucketed"):
-        db = tables[0].database
         info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {db}.{t}").collect()}
         assert info.get("Num Buckets") == "4"
         assert info.get("Bucket Columns") in ("[`uid`]", "[`users_id`]")
