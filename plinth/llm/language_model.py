@@ -89,18 +89,21 @@ def _requests(bits: int) -> callable:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block.read(row)
-                edges = np.arange(1, 1 << bits, dtype=np.uint64)
+                word_range = block.types >> np.uint64(64 - bits)
+                pair_range = block.pairs >> np.uint64(48 - bits)
+                # Only ranges in which the block has keys, so requests never outnumber the keys.
+                ranges = np.union1d(word_range, pair_range)
                 columns = {}
-                for name, keys, places, width in (("words", block.types, block.tokens, 64),
-                                                  ("pairs", block.pairs, block.pair_of, 48)):
-                    cuts = [0, *np.searchsorted(keys, edges << np.uint64(width - bits)), len(keys)]
+                for name, keys, places, own in (("words", block.types, block.tokens, word_range),
+                                                ("pairs", block.pairs, block.pair_of, pair_range)):
+                    cuts = list(zip(np.searchsorted(own, ranges), np.searchsorted(own, ranges, "right")))
                     counts = np.bincount(places, minlength=len(keys)).astype(np.uint32)
-                    columns[name] = [pack(keys[a:b]) for a, b in zip(cuts, cuts[1:])]
-                    columns[name[:-1] + "_counts"] = [pack(counts[a:b]) for a, b in zip(cuts, cuts[1:])]
+                    columns[name] = [pack(keys[a:b]) for a, b in cuts]
+                    columns[name[:-1] + "_counts"] = [pack(counts[a:b]) for a, b in cuts]
                 yield pa.RecordBatch.from_pydict({
-                    "range": pa.array(range(1 << bits), pa.int32()),
-                    "block": pa.array([row["block"]] * (1 << bits), pa.int64()),
-                    "part": pa.array([row["part"]] * (1 << bits), pa.int32()),
+                    "range": pa.array(ranges.astype(np.int32)),
+                    "block": pa.array([row["block"]] * len(ranges), pa.int64()),
+                    "part": pa.array([row["part"]] * len(ranges), pa.int32()),
                     **{name: pa.array(blobs, pa.binary()) for name, blobs in columns.items()}})
     return ask
 

@@ -68,6 +68,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds[1:] = np.cumsum(np.where(np.diff(ends), BANDS, 0))
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"),
+            "text_hash": batch.column("text_hash"),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
             "bands": pa.ListArray.from_arrays(pa.array(bounds), pa.array(
@@ -142,18 +143,20 @@ def link_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text")
     take part; their component has a null id only if no other row is in it.
     """
     named = spread_input(docs.select(F.col(f"`{row_id}`").alias("doc_id"),
-                                     F.col(f"`{text}`").cast("string").alias("text")))
+                                     F.col(f"`{text}`").cast("string").alias("text"))
+                         .withColumn("text_hash", F.xxhash64("text")))
     kind = named.schema["doc_id"].dataType.simpleString()
     described = stored(named.mapInArrow(
-        _describe, f"doc_id {kind}, n_shingles bigint, node binary, bands array<bigint>"), "shingle-sets")
+        _describe, f"doc_id {kind}, text_hash bigint, n_shingles bigint, node binary, bands array<bigint>"), "shingle-sets")
+    row = F.struct("doc_id", "text_hash")   # equal structs match, null ids in them too
     nodes = described.filter("node is not null").groupBy("node").agg(
-        F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
+        F.first("bands").alias("bands"), F.min(row).alias("row"))
     cells = stored(nodes.select("node", F.explode("bands").alias("band")), "bands")
     hubs = (cells.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
             .filter("hub != last").select("band", "hub"))
     pairs = stored(cells.join(hubs, "band").select("hub", "node").distinct(), "hub-members")
-    wanted = (pairs.select("node").distinct().join(nodes.select("node", "doc_id"), "node"))
-    texts = named.join(wanted, "doc_id").select("node", "text")
+    wanted = pairs.select("node").distinct().join(nodes.select("node", "row"), "node")
+    texts = named.withColumn("row", row).join(wanted, "row").select("node", "text")
     sets = stored(texts.mapInArrow(_sets_of, "node binary, members binary")
                   .dropDuplicates(["node"]), "compared-sets")
     components = connected_components(_links(pairs, sets))

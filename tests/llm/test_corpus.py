@@ -86,6 +86,17 @@ def test_links_match_comparing_all_pairs(docs, none):
     assert ngram_join.link_documents(none).count() == 0
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    own = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(own)), (None, " ".join(own[:98])), (None, "something else"), (3, " ".join(own[2:])), (3, "x y")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r["n_shingles"], r["component_id"]) for r in ngram_join.link_documents(table).collect()
+                   if r["n_shingles"] > 1)
+    assert found == [(94, 3), (94, 3), (96, 3)]
+    assert ngram_join.link_documents(table.filter("doc_id is null")).count() == 3
+    assert ngram_join.first_of_similar(table.filter("doc_id is null")).count() == 2
+
+
 def test_large_hubs_are_split_without_losing_links(spark, monkeypatch):
     """A chain whose ends are not similar to the hub stays together over several lanes."""
     monkeypatch.setattr(ngram_join, "LANE_SETS", 5)
@@ -161,6 +172,15 @@ def test_targets_share_the_budget_by_weight(spark):
     assert {r["source"]: pytest.approx(r["target"]) for r in found.collect()} == target
 
 
+def test_mix_is_the_same_for_any_number_of_pieces(docs, monkeypatch):
+    """Pieces only divide the work: more of them change neither order nor amounts."""
+    taken = lambda: Counter(map(tuple, mixing.queue_documents(docs).select("doc_id", "copies", "finish").collect()))
+    few = taken()
+    monkeypatch.setattr(mixing, "PIECE_ROWS", 1)
+    monkeypatch.setattr(mixing, "LEAST_BIN_BITS", 1)
+    assert taken() == few
+
+
 def test_mix_reaches_targets_in_proportion(docs, none):
     queued = mixing.queue_documents(docs).toPandas()
     assert (queued["size"] == queued.text.map(lambda t: len(words(t)))).all() and queued.copies.between(0, 2).all()
