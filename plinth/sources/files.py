@@ -50,39 +50,43 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
-                      header: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
+                      multi_line: bool = False) -> DataFrame:
     """CSV with a header, column types inferred from the values (one extra pass).
 
-    An unquoted empty field is null and a quoted one (``""``) the empty string.
+    An unquoted empty field is null and a quoted one (``""``) the empty string.  Set
+    ``multi_line`` if fields hold line breaks; each file is then read by one task.
     """
     return _restore_empty_strings(
         spark.read.option("header", header).option("inferSchema", True)
-        .option("sep", sep).option("emptyValue", _EMPTY_MARKER).option("multiLine", True)
+        .option("sep", sep).option("emptyValue", _EMPTY_MARKER).option("multiLine", multi_line)
         .csv(path))
 
 
-def read_csv_strings(spark: SparkSession, path: str, sep: str = ",",
-                     header: bool = True) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
+                     multi_line: bool = False) -> DataFrame:
     """CSV with a header and every column kept as text: no inference, no trimming.
 
-    An unquoted empty field is null and a quoted one (``""``) the empty string.
+    An unquoted empty field is null and a quoted one (``""``) the empty string.  Set
+    ``multi_line`` if fields hold line breaks; each file is then read by one task.
     """
     return _restore_empty_strings(
         spark.read.option("header", header).option("inferSchema", False)
-        .option("sep", sep).option("emptyValue", _EMPTY_MARKER).option("multiLine", True)
+        .option("sep", sep).option("emptyValue", _EMPTY_MARKER).option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool = True,
-                   schema: T.StructType | str | None = None) -> DataFrame:
+                   schema: T.StructType | str | None = None,
+                   multi_line: bool = False) -> DataFrame:
     """Delimited text with a header; rows may end in LF, CRLF or a bare CR.
 
     A declared ``schema`` keeps every value as written; without one the types are inferred.
+    Set ``multi_line`` if fields hold line breaks; each file is then read by one task.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
-              .option("emptyValue", _EMPTY_MARKER).option("multiLine", True)
+              .option("emptyValue", _EMPTY_MARKER).option("multiLine", multi_line)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)

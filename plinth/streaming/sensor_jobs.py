@@ -6,8 +6,9 @@ output through an idempotent sink, under a checkpoint so that a restart resumes
 saved position.  The registered form of each job runs the stream over everything
 available, waits for it, and returns a batch read of the sink.
 
-Stateful results (first delivery per reading, latest reading per device, windowed
-summaries, counts, distinct estimates) are kept as *mergeable partial aggregates* per
+The latest reading per device is a table with one row per device, updated by every batch.
+Other stateful results (first delivery per reading, windowed summaries, counts, distinct
+estimates) are kept as *mergeable partial aggregates* per
 micro-batch and combined when read.  Late messages therefore land in the right group
 however late they are, nothing is dropped by a watermark, and no per-key state has to fit
 in executor memory; the combine is an ordinary partial-then-final aggregation.
@@ -25,7 +26,7 @@ from plinth.functions.sensor import parse_sensor_messages, reading_columns
 from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import table_path
 from plinth.sources.topic import TopicSpec, read_topic_stream
-from plinth.streaming.sinks import BatchLog, CatalogTableSink, run_stream
+from plinth.streaming.sinks import BatchLog, CatalogTableSink, UpsertedTable, run_stream
 from plinth.workspace import external_table, job_database, job_folder
 
 WINDOW = "5 minutes"
@@ -131,7 +132,11 @@ def latest_merge(partials: DataFrame) -> DataFrame:
 
 def latest_combine(partials: DataFrame) -> DataFrame:
     """One row per device: its reading of greatest time (ties: later delivery) and count."""
-    merged = latest_merge(partials)
+    return latest_columns(latest_merge(partials))
+
+
+def latest_columns(merged: DataFrame) -> DataFrame:
+    """Rows with one device each, with the fields of its latest reading as columns."""
     return merged.select(
         "deviceId", epoch_millis_to_timestamp(F.col("latest.time")).alias("event_time"),
         F.col("latest.temperature").alias("temperature"),
@@ -341,12 +346,26 @@ def sensor_readings_dedup(spark: SparkSession, data_dir: str, spec: TopicSpec |
 
 
 def sensor_device_latest(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
-                         trigger: dict | None = None) -> DataFrame:
-    """Latest reading per device, upserted batch by batch (merged on read)."""
+                         table: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Latest reading per device, from a table with one row per device that each batch updates.
+
+    The table is ``table``, by default ``latest`` in this job's database.
+    """
     spec = spec or sensor_topic(spark, data_dir)
-    logs = run_logged(spark, spec, _folder(spark, "sensor_device_latest", spec),
-                      {"partials": (LATEST_PARTIAL, latest_partial, latest_merge)}, trigger)
-    return latest_combine(logs["partials"].read(spark))
+    folder = _folder(spark, "sensor_device_latest", spec)
+    if table is None:
+        table = f"{job_database(spark, 'sensor_device_latest', spec.identity())}.latest"
+    devices = UpsertedTable(table, LATEST_PARTIAL, f"{folder}/table", latest_merge)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_sensor_messages(spread_input(batch)).persist()
+        try:
+            devices.upsert(latest_partial(parsed), batch_id)
+        finally:
+            parsed.unpersist()
+
+    run_stream(read_topic_stream(spark, spec), handle, f"{folder}/checkpoint", trigger)
+    return latest_columns(devices.read(spark))
 
 
 def _window_log(spark: SparkSession, spec: TopicSpec, job: str, window: str,

@@ -12,6 +12,7 @@ at-least-once execution.
   bound the work of a read.
 * ``CatalogTableSink``: a catalog table partitioned by ``batch_id``; each batch replaces
   its own partition folder and registers the partition.
+* ``UpsertedTable``: a catalog table with one row per key, brought up to date by every batch.
 """
 
 from __future__ import annotations
@@ -143,6 +144,54 @@ class CatalogTableSink:
         return spark.table(self.table).select(*self.schema.fieldNames())
 
 
+class UpsertedTable:
+    """A catalog table with one row per key; each batch is merged into it.
+
+    The rows live in two folders below ``location`` that take turns: batch ``n`` merges the
+    folder of batch ``n - 1`` with its own rows and writes the other one.  A replayed batch
+    starts from the same state again and so changes nothing, and a batch that fails while
+    writing leaves the last good state alone.  A batch costs as much as the table has keys,
+    however many rows the stream has had.  Every batch has to be written, empty ones too.
+
+    ``merge`` maps rows of ``schema`` to one row per key.
+    """
+
+    def __init__(self, table: str, schema: T.StructType, location: str,
+                 merge: Callable[[DataFrame], DataFrame]):
+        self.table = table
+        self.schema = schema
+        self.location = location.rstrip("/")
+        self.merge = merge
+        self._stored = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.location}/{'even' if batch_id % 2 == 0 else 'odd'}"
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        names = self.schema.fieldNames()
+        rows = rows.select(*names)
+        if batch_id > 0:
+            before = rows.sparkSession.read.schema(self._stored).parquet(self._folder(batch_id - 1))
+            rows = before.select(*names).unionByName(rows)
+        (self.merge(rows).select(*names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(self._folder(batch_id)))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Point the catalog table at the newest state and return its rows."""
+        newest, folder = -1, self._folder(0)
+        for path in (self._folder(0), self._folder(1)):
+            if is_directory(spark, path):
+                row = spark.read.schema(self._stored).parquet(path).select("batch_id").first()
+                if row is not None and row["batch_id"] > newest:
+                    newest, folder = row["batch_id"], path
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored.fields)
+        external_table(spark, self.table, columns, folder)
+        escaped = folder.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{escaped}'")
+        spark.catalog.refreshTable(self.table)
+        return spark.table(self.table).select(*self.schema.fieldNames())
+
+
 # A bounded run: process everything available, in micro-batches sized by the source's
 # per-trigger limits (maxFilesPerTrigger, maxOffsetsPerTrigger), then stop.  Continuous
 # deployments pass a fixed interval such as {"processingTime": "5 seconds"}.

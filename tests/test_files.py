@@ -34,6 +34,24 @@ def test_csv_strings_round_trip_keeps_spaces_empties_and_nulls(spark, scratch):
     assert as_set(back) == expected
 
 
+def test_csv_fields_may_span_lines(spark, scratch):
+    rows = [("one\ntwo", "x"), ("y", None)]
+    write_csv(spark.createDataFrame(rows, "a string, b string"), f"{scratch}/csv")
+    assert as_set(read_csv_strings(spark, f"{scratch}/csv", multi_line=True)) == sorted(rows, key=repr)
+
+
+def test_large_csv_files_are_read_by_several_tasks(spark, scratch):
+    write_csv(spark.range(200_000).selectExpr("cast(id as string) a", "'text' b").coalesce(1), f"{scratch}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300000")
+    try:
+        back = read_csv_strings(spark, f"{scratch}/csv")
+        parts = back.selectExpr("spark_partition_id() p").distinct().count()
+        assert parts > 1 and back.distinct().count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_inferred_types_integers(spark, scratch):
     df = spark.createDataFrame(TEXT_ROWS, TEXT_SCHEMA)
     write_csv(df, f"{scratch}/csv")

@@ -15,7 +15,7 @@ from plinth.functions.sensor import parse_sensor_messages
 from plinth.sources.tables import TOPIC_SCHEMA
 from plinth.sources.topic import TopicSpec
 from plinth.streaming import sensor_jobs
-from plinth.streaming.sinks import BatchLog
+from plinth.streaming.sinks import BatchLog, UpsertedTable
 from plinth.plans.topic_jobs import device_messages
 
 
@@ -136,6 +136,30 @@ def test_latest_reading_ignores_late_older_message(spark, topic, scratch):
     assert (a["temperature"], a["readings"]) == (30, 4)
 
 
+def test_device_table_has_one_row_per_device_after_restart_and_replay(spark, scratch):
+    folder, db = f"{scratch}/topic", "plinth_test_latest_" + os.path.basename(scratch).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/db'")
+    first, second, third = batches()
+    write_topic_file(spark, folder, first)
+    write_topic_file(spark, folder, second)
+    run = lambda: sensor_jobs.sensor_device_latest(spark, scratch, spec=spec_for(folder), table=f"{db}.latest")
+    assert {r["deviceId"]: r["readings"] for r in run().collect()} == {"a": 3, "b": 1}
+    write_topic_file(spark, folder, third)
+    for _ in range(2):   # the second run finds nothing new
+        assert {r["deviceId"]: r["readings"] for r in run().collect()} == {"a": 4, "b": 1}
+    assert spark.table(f"{db}.latest").count() == 2
+
+
+def test_replayed_upsert_changes_nothing(spark, scratch):
+    db = "plinth_test_upsert_" + os.path.basename(scratch).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/db'")
+    table = UpsertedTable(f"{db}.bad", sensor_jobs.BAD_PARTIAL, f"{scratch}/table", sensor_jobs.bad_combine)
+    rows = spark.createDataFrame([("t", "no_data", 3)], sensor_jobs.BAD_PARTIAL)
+    for batch_id, total in ((0, 3), (0, 3), (1, 6), (1, 6), (2, 9)):
+        table.upsert(rows, batch_id)
+        assert [r["messages"] for r in table.read(spark).collect()] == [total]
+
+
 def test_windows_count_copies_once(spark, topic, scratch):
     rows = sensor_jobs.sensor_window_averages(spark, scratch, spec=spec_for(topic)).collect()
     first_window = [r for r in rows if r["deviceId"] == "a"
