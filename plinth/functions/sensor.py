@@ -47,14 +47,15 @@ def _is_object(type_name: Column) -> Column:
     return F.coalesce(type_name.startswith("OBJECT"), F.lit(False))
 
 
-def parse_sensor_messages(messages: DataFrame) -> DataFrame:
+def parse_sensor_messages(messages: DataFrame, need_location: bool = True) -> DataFrame:
     """Add the reading fields and a ``reason`` column to topic messages.
 
     ``reason`` is null for a valid message, else the first failing check:
     ``null_value``, ``malformed_json`` (not one complete JSON object), ``no_data`` (no
     object-valued ``data``) or ``bad_field`` (a reading field missing, null or mistyped).
     Reading fields are null unless the message is valid.  Position columns (``topic``,
-    ``partition``, ``offset``, ``timestamp``) pass through.
+    ``partition``, ``offset``, ``timestamp``) pass through.  Without ``need_location`` a message
+    is valid whatever its location holds, and has null coordinates.
 
     The payload is parsed once into a column and its ``data`` object extracted once; every
     check and field then reads those columns (an expression used in several places would
@@ -71,11 +72,12 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     fields_ok = (
         F.coalesce(_type_at(data, "$.deviceId") == "STRING", F.lit(False))
         & _is_integer(_type_at(data, "$.temperature"))
-        & _is_object(_type_at(data, "$.location"))
-        & _is_number(_type_at(data, "$.location.latitude"))
-        & _is_number(_type_at(data, "$.location.longitude"))
         & _is_integer(_type_at(data, "$.time"))
     )
+    if need_location:
+        fields_ok &= (_is_object(_type_at(data, "$.location"))
+                      & _is_number(_type_at(data, "$.location.latitude"))
+                      & _is_number(_type_at(data, "$.location.longitude")))
     reason = (F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
               .when(~_is_object(F.schema_of_variant(doc)), F.lit(MALFORMED_JSON))
               .when(~_is_object(F.schema_of_variant(data)), F.lit(NO_DATA))
@@ -86,13 +88,14 @@ def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     def field(path: str, type_name: str) -> Column:
         return F.when(valid, F.variant_get(data, path, type_name))
 
+    no_number = F.lit(None).cast("double")
     return checked.select(
         *passthrough,
         F.col("reason"),
         field("$.deviceId", "string").alias("deviceId"),
         field("$.temperature", "bigint").alias("temperature"),
-        field("$.location.latitude", "double").alias("latitude"),
-        field("$.location.longitude", "double").alias("longitude"),
+        (field("$.location.latitude", "double") if need_location else no_number).alias("latitude"),
+        (field("$.location.longitude", "double") if need_location else no_number).alias("longitude"),
         field("$.time", "bigint").alias("time"),
     )
 

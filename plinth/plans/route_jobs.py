@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import fnmatch
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.operators.merge import merge_into_table
-from plinth.sources.files import read_avro, read_orc, view_over_files, write_avro, write_orc, \
+from plinth.sources.files import read_avro, read_delimited, read_orc, view_over_files, write_avro, write_orc, \
     write_parquet
 from plinth.sources.tables import load_table
 from plinth.workspace import fingerprint, job_database, job_folder
 
+_LOG = logging.getLogger(__name__)
+
 ROUTE_COLUMNS = ["year", "dest_country_name", "origin_country_name", "count"]
 ROUTE_KEYS = ["year", "dest_country_name", "origin_country_name"]
 
@@ -134,6 +137,41 @@ def route_pair_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("net", F.col("a_to_b") - F.col("b_to_a"))
 
 
+SUMMARY_FILE_SCHEMA = "DEST_COUNTRY_NAME string, ORIGIN_COUNTRY_NAME string, count bigint"
+
+
+def summary_files(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+    """Distinct rows of the files ``<year>-summary.csv`` and ``.json`` with their copies in each format.
+
+    The files hold no year; it is taken from their names.
+    """
+    year = F.regexp_extract(F.input_file_name(), r"([0-9]{4})-summary\.(csv|json)", 1).cast("int")
+    names = [F.col("DEST_COUNTRY_NAME").alias("dest_country_name"),
+             F.col("ORIGIN_COUNTRY_NAME").alias("origin_country_name"), "count"]
+    in_csv = read_delimited(spark, f"{folder}/*-summary.csv", ",", schema=SUMMARY_FILE_SCHEMA, multi_line=multi_line)
+    in_json = spark.read.schema(SUMMARY_FILE_SCHEMA).json(f"{folder}/*-summary.json")
+    both = (in_csv.select(year.alias("year"), *names, F.lit(1).alias("csv"), F.lit(0).alias("json"))
+            .unionAll(in_json.select(year, *names, F.lit(0), F.lit(1))))
+    return both.groupBy(*ROUTE_COLUMNS).agg(F.sum("csv").alias("csv_rows"), F.sum("json").alias("json_rows"))
+
+
+def traffic_trend(spark: SparkSession, folder: str, report: str, multi_line: bool = False) -> DataFrame:
+    """Traffic per route and year, and its change since the year before, from yearly summary files.
+
+    Each year comes as a CSV and a JSON file with the same rows, which count once.  Rows that the
+    two do not share are written to the folder ``report``, with their copies in each, and their
+    number is logged; the greater number of copies then counts.
+    """
+    rows = summary_files(spark, folder, multi_line)
+    write_parquet(rows.filter("csv_rows != json_rows"), report)
+    _LOG.info("rows that the two formats do not share: %d", spark.read.schema(rows.schema).parquet(report).count())
+    totals = rows.groupBy(*ROUTE_KEYS).agg(
+        F.sum(F.col("count") * F.greatest("csv_rows", "json_rows")).alias("total"))
+    past = Window.partitionBy("dest_country_name", "origin_country_name").orderBy("year")
+    previous = F.when(F.lag("year").over(past) == F.col("year") - 1, F.lag("total").over(past))
+    return totals.withColumn("previous", previous).withColumn("change", F.col("total") - F.col("previous"))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 

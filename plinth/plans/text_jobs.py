@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plinth.operators.joins import salted_join
 from plinth.operators.parallelism import spread_input
 from plinth.operators.ranking import top_k_ranked
 from plinth.operators.text import lines_containing, matching_token_count, text_lines, word_counts
@@ -45,6 +46,25 @@ def word_frequencies_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> D
     return top_k_ranked(counts, k, [F.desc("count"), F.asc("word")])
 
 
+def document_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each document apart from the others, for tagging and search.
+
+    A word weighs its occurrences in the document times ln(documents / documents that hold it).
+    Documents without words have no rows.
+    """
+    docs = _documents(spark, data_dir)
+    words = docs.select("doc_id", F.explode(F.split("text", "[ \\r\\n]")).alias("word")).filter("word != ''")
+    counts = words.groupBy("doc_id", "word").agg(F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("documents")).withColumnRenamed("word", "held")
+    total = docs.filter(F.col("text").rlike("[^ \\r\\n]")).count()
+    weight = F.col("occurrences") * F.log(F.lit(float(total)) / F.col("documents"))
+    # Common words stand in most documents, so the join splits them over several tasks.
+    weighed = salted_join(counts, spread, "word", "held", hint=None).withColumn("weight", weight)
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("weight"), F.asc("word")))
+    return (weighed.withColumn("position", place).filter(F.col("position") <= k)
+            .select("doc_id", "position", "word", "occurrences", "documents", "weight"))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their names).  Tests
 # compare the jobs above with these statements; parameters are the jobs' defaults.
@@ -79,3 +99,14 @@ counts AS (SELECT word, count(*) AS count FROM tokens WHERE word <> '' GROUP BY
 ranked AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank,
                   word, count FROM counts)
 SELECT rank, word, count FROM ranked WHERE rank <= 20"""
+
+DOCUMENT_KEY_TERMS_SQL = r"""WITH words AS (
+  SELECT doc_id, unnest(string_split_regex(text, '[ \r\n]')) AS word FROM documents),
+counts AS (SELECT doc_id, word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY doc_id, word),
+weighed AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS documents,
+         occurrences * ln((SELECT count(DISTINCT doc_id) FROM counts) / count(*) OVER (PARTITION BY word)) AS weight
+  FROM counts),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, word) AS INTEGER) AS position
+           FROM weighed)
+SELECT doc_id, position, word, occurrences, documents, weight FROM ranked WHERE position <= 10"""

@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.functions.json_fields import FIELD_COUNTS, count_fields
 from plinth.functions.sensor import sensor_message_json
+from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import load_table, table_path
 from plinth.sources.topic import TopicSpec, publish, read_topic
 from plinth.workspace import job_folder
@@ -49,6 +51,21 @@ def sensor_publish_readings(spark: SparkSession, data_dir: str,
     return decoded_messages(read_topic(spark, spec)).select("key", "value")
 
 
+def sensor_payload_fields(spark: SparkSession, data_dir: str,
+                          spec: TopicSpec | None = None) -> DataFrame:
+    """Every field that occurs in the topic's messages, by type: how often, first and last seen.
+
+    Finds misspelt and mistyped fields.  Fields lie at any depth, which no column expression
+    reaches, so messages are read in Arrow batches; each batch sends on one row per field and type.
+    """
+    spec = spec or TopicSpec.for_parquet(spark, table_path(data_dir, "sensor_messages"))
+    messages = read_topic(spark, spec).select(F.col("value").cast("binary"), F.unix_micros("timestamp").alias("seen"))
+    counts = spread_input(messages).mapInArrow(count_fields, FIELD_COUNTS)
+    return counts.groupBy("path", "json_type").agg(
+        F.sum("messages").alias("messages"), F.timestamp_micros(F.min("first")).alias("first_seen"),
+        F.timestamp_micros(F.max("last")).alias("last_seen"))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 

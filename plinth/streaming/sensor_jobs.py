@@ -16,7 +16,9 @@ in executor memory; the combine is an ordinary partial-then-final aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +26,9 @@ from plinth.functions.dates import epoch_millis_to_timestamp, format_epoch_milli
     hour_bucket_utc
 from plinth.functions.sensor import parse_sensor_messages, reading_columns
 from plinth.operators.parallelism import spread_input
-from plinth.sources.tables import table_path
-from plinth.sources.topic import TopicSpec, read_topic_stream
+from plinth.plans.topic_jobs import device_messages
+from plinth.sources.tables import load_table, table_path
+from plinth.sources.topic import TopicSpec, publish, read_topic_stream
 from plinth.streaming.sinks import BatchLog, CatalogTableSink, UpsertedTable, run_stream
 from plinth.workspace import external_table, job_database, job_folder
 
@@ -33,6 +36,9 @@ WINDOW = "5 minutes"
 LATE_AFTER_MS = 600_000
 HOT_TEMPERATURE = 100
 SKETCH_LG_K = 14
+GAP_MS = 3_600_000
+# Epoch milliseconds of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 POSITION = [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
             T.StructField("offset", T.LongType())]
@@ -71,6 +77,12 @@ LATE_SCHEMA = T.StructType(POSITION + [
 SKETCH_PARTIAL = T.StructType([T.StructField("topic", T.StringType()),
                                T.StructField("hour", T.TimestampType()),
                                T.StructField("sketch", T.BinaryType())])
+SPAN_PARTIAL = T.StructType([T.StructField("deviceId", T.StringType()), T.StructField("slot", T.LongType()),
+                             T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
+COUNTRY_PARTIAL = T.StructType([
+    T.StructField("cn", T.StringType()), T.StructField("hour", T.TimestampType()),
+    T.StructField("readings", T.LongType()), T.StructField("total", T.LongType()),
+    T.StructField("highest", T.LongType())])
 HOT_SCHEMA = T.StructType(POSITION + [
     T.StructField("deviceId", T.StringType()), T.StructField("temperature", T.LongType()),
     T.StructField("time", T.StringType())])
@@ -220,6 +232,54 @@ def hot_readings(parsed: DataFrame, threshold: int = HOT_TEMPERATURE) -> DataFra
         format_epoch_millis_utc(F.col("time")).alias("time"))
 
 
+def span_partial(parsed: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """First and last reading of each device in every slot of ``gap_ms`` milliseconds.
+
+    Two readings in one slot are less than ``gap_ms`` apart, so no gap lies inside a slot and its
+    first and last reading are all that gaps need, however many readings it holds.
+    """
+    timed = valid_readings(parsed).filter(F.col("time").between(*CALENDAR_MS))
+    slot = F.floor(F.col("time") / F.lit(gap_ms)).cast("bigint")
+    return timed.groupBy("deviceId", slot.alias("slot")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"))
+
+
+def span_merge(partials: DataFrame) -> DataFrame:
+    """Partials merged into partials: earliest first and latest last reading of each slot."""
+    return partials.groupBy("deviceId", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def span_gaps(partials: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Neighbouring readings of a device that are more than ``gap_ms`` apart."""
+    before = F.lag("last").over(Window.partitionBy("deviceId").orderBy("slot"))
+    return (span_merge(partials).withColumn("before", before)
+            .withColumn("gap_ms", F.col("first") - F.col("before")).filter(F.col("gap_ms") > gap_ms)
+            .select("deviceId", epoch_millis_to_timestamp(F.col("before")).alias("gap_start"),
+                    epoch_millis_to_timestamp(F.col("first")).alias("gap_end"), "gap_ms"))
+
+
+def country_partial(parsed: DataFrame, devices: DataFrame) -> DataFrame:
+    """Readings and temperature figures per country and UTC hour of one batch.
+
+    Readings are reduced to one row per device and hour before the device list is joined, so a busy
+    device costs the join no more than any other.
+    """
+    timed = valid_readings(parsed).filter(F.col("time").between(*CALENDAR_MS))
+    hour_ms = F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000))
+    figures = timed.groupBy("deviceId", epoch_millis_to_timestamp(hour_ms).alias("hour")).agg(
+        F.count("*").alias("readings"), F.sum("temperature").alias("total"),
+        F.max("temperature").alias("highest"))
+    places = devices.select(F.col("device_id").cast("string").alias("deviceId"), "cn")
+    return country_merge(figures.join(places, "deviceId"))
+
+
+def country_merge(partials: DataFrame) -> DataFrame:
+    """Partials merged into partials: summed counts and temperatures, highest temperature."""
+    return partials.groupBy("cn", "hour").agg(
+        F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("highest").alias("highest"))
+
+
 # --------------------------------------------------------------------------- running
 
 def sensor_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
@@ -235,7 +295,8 @@ COMPACT_EVERY = 50
 
 def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
                outputs: dict[str, Output], trigger: dict | None = None,
-               compact_every: int | None = COMPACT_EVERY) -> dict[str, BatchLog]:
+               compact_every: int | None = COMPACT_EVERY,
+               need_location: bool = True) -> dict[str, BatchLog]:
     """Stream the topic, parse each batch once and log every output per batch.
 
     ``outputs`` maps a log name to its schema, the function building its rows from the
@@ -244,14 +305,14 @@ def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
     is persisted so that several outputs read the source once, and so that filters on the
     parse result are not pushed below the parse (which would repeat it inside every
     check).  Every ``compact_every`` batches the mergeable logs are compacted into a
-    snapshot.
+    snapshot.  Without ``need_location`` a reading counts whatever its location holds.
     """
     logs = {name: BatchLog(f"{folder}/{name}", out[0]) for name, out in outputs.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():  # one row from the source decides; nothing is parsed
             return
-        parsed = parse_sensor_messages(spread_input(batch)).persist()
+        parsed = parse_sensor_messages(spread_input(batch), need_location).persist()
         try:
             for name, out in outputs.items():
                 logs[name].write(out[1](parsed), batch_id)
@@ -438,6 +499,42 @@ def sensor_hot_readings(spark: SparkSession, data_dir: str, spec: TopicSpec | No
     return logs["alerts"].read(spark)
 
 
+def sensor_device_gaps(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
+                       gap_ms: int = GAP_MS, trigger: dict | None = None) -> DataFrame:
+    """Stretches of more than ``gap_ms`` milliseconds in which a device sent no reading.
+
+    Shows which devices fell silent, and when.  A late reading closes or splits its gap.
+    """
+    spec = spec or sensor_topic(spark, data_dir)
+    logs = run_logged(spark, spec, _folder(spark, "sensor_device_gaps", spec, gap_ms),
+                      {"spans": (SPAN_PARTIAL, lambda p: span_partial(p, gap_ms), span_merge)}, trigger)
+    return span_gaps(logs["spans"].read(spark), gap_ms)
+
+
+def country_temperatures(spark: SparkSession, devices: DataFrame, spec: TopicSpec,
+                         trigger: dict | None = None) -> DataFrame:
+    """Hourly temperature figures per country from a topic of device readings.
+
+    The country comes from the device list.  Running it again over the same topic takes up where
+    it stopped and counts each message once.
+    """
+    logs = run_logged(spark, spec, _folder(spark, "device_stream_by_country", spec),
+                      {"figures": (COUNTRY_PARTIAL, lambda p: country_partial(p, devices), country_merge)},
+                      trigger, need_location=False)
+    merged = country_merge(logs["figures"].read(spark))
+    return merged.select("cn", "hour", "readings", (F.col("total") / F.col("readings")).alias("avg_temperature"),
+                         F.col("highest").alias("max_temperature"))
+
+
+def device_stream_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every device's reading to a new topic and follow temperatures per country and hour."""
+    devices = load_table(spark, data_dir, "iot_devices")
+    folder = job_folder(spark, "device_readings", data_dir) + f"/{uuid.uuid4().hex}"
+    spec = TopicSpec(topics="iot-sensors", transport="files", path=folder)
+    publish(device_messages(devices), spec)
+    return country_temperatures(spark, devices, spec)
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their names).  Tests
 # compare the jobs above with these statements; parameters are the jobs' defaults.
@@ -532,3 +629,15 @@ FROM readings WHERE epoch_ms("timestamp") - time > 600000"""
 HOT_READINGS_SQL = f"""WITH {_PARSED_MESSAGES}
 SELECT topic, "partition", "offset", deviceId, temperature, {_UTC_TEXT} AS time
 FROM readings WHERE temperature > 100"""
+
+DEVICE_GAPS_SQL = f"""WITH {_PARSED_MESSAGES},
+times AS (SELECT DISTINCT deviceId, time FROM readings),
+steps AS (SELECT deviceId, time, lag(time) OVER (PARTITION BY deviceId ORDER BY time) AS before FROM times)
+SELECT deviceId, timezone('UTC', make_timestamp(before * 1000)) AS gap_start, {_EVENT_TIME} AS gap_end,
+       time - before AS gap_ms
+FROM steps WHERE time - before > 3600000"""
+
+COUNTRY_TEMPERATURES_SQL = """SELECT cn,
+       timezone('UTC', make_timestamp(("timestamp" // 3600000) * 3600000 * 1000)) AS hour,
+       count(*) AS readings, avg(temp) AS avg_temperature, max(temp) AS max_temperature
+FROM iot_devices WHERE temp IS NOT NULL GROUP BY cn, "timestamp" // 3600000"""

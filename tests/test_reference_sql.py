@@ -2,7 +2,7 @@
 
 import pytest
 
-from plinth.plans import (blog_jobs, device_jobs, flight_jobs, layout_jobs, route_jobs,
+from plinth.plans import (airport_jobs, blog_jobs, device_jobs, flight_jobs, layout_jobs, route_jobs,
                           shop_jobs, tally_jobs, text_jobs, topic_jobs)
 from plinth.streaming import sensor_jobs
 from tests.oracle import compare, duckdb_connection
@@ -70,6 +70,10 @@ CASES = [
     (sensor_jobs.sensor_bad_messages, sensor_jobs.BAD_MESSAGE_COUNTS_SQL),
     (sensor_jobs.sensor_late_arrivals, sensor_jobs.LATE_ARRIVALS_SQL),
     (sensor_jobs.sensor_hot_readings, sensor_jobs.HOT_READINGS_SQL),
+    (sensor_jobs.sensor_device_gaps, sensor_jobs.DEVICE_GAPS_SQL),
+    (sensor_jobs.device_stream_by_country, sensor_jobs.COUNTRY_TEMPERATURES_SQL),
+    (text_jobs.document_key_terms, text_jobs.DOCUMENT_KEY_TERMS_SQL),
+    (airport_jobs.airport_punctuality_report, airport_jobs.AIRPORT_PUNCTUALITY_SQL),
 ]
 
 
