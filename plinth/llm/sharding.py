@@ -45,7 +45,7 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
 
     Each round is one aggregation with at most ``parts * 2**PROBE_BITS`` result rows.  A
     boundary is final when the size below it is within ``tolerance`` of a part's share, or
-    when its interval has shrunk to a single key, whose rows cannot be told apart.
+    when its interval holds a single key, whose rows cannot be told apart.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     if not total or parts < 2:
@@ -55,6 +55,7 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
     found: dict[int, int] = {}
     open_at = {i: (0, 0) for i in range(parts - 1)}      # boundary -> (prefix, size below it)
     high, low, done = F.col("k_high"), F.col("k_low"), 0
+    one_key = (F.min(high) == F.max(high)) & (F.min(low) == F.max(low))
     while open_at:
         bits = min(PROBE_BITS, (64 if done < 64 else _KEY_BITS) - done)
         prefixes = sorted({prefix for prefix, _ in open_at.values()})
@@ -67,10 +68,11 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
             rank = F.when(inside, i).otherwise(rank)
         counted = (keys.withColumn("rank", rank).filter("rank is not null")
                    .groupBy("rank", _digit(high, low, done, bits).alias("digit"))
-                   .agg(F.sum("size").alias("size")).collect())
+                   .agg(F.sum("size").alias("size"), one_key.alias("single")).collect())
         sizes: dict[int, dict[int, int]] = {}
         for row in counted:
             sizes.setdefault(prefixes[row["rank"]], {})[row["digit"]] = row["size"]
+        single = {(prefixes[row["rank"]], row["digit"]) for row in counted if row["single"]}
         done += bits
         width >>= bits
         still = {}
@@ -81,7 +83,7 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
                 below += size
             key = (prefix << bits) + digit
             before, after = wanted[i] - below, below + size - wanted[i]
-            if min(before, after) <= slack or done == _KEY_BITS:
+            if min(before, after) <= slack or (prefix, digit) in single:
                 found[i] = (key if before <= after else key + 1) * width
             else:
                 still[i] = (key, below)
