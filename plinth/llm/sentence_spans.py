@@ -1,8 +1,9 @@
 """Removing passages that documents share, found by runs of consecutive sentences.
 
-Every run of a few sentences is hashed, in all documents.  Where the same run occurs more than
-once, the first occurrence (least document, then least place) stays, and the sentences of all
-others are removed.  Single common sentences stay, since only whole runs count.
+Every run of a few sentences is hashed, in all documents; the shorter they are, the more of them
+make a run.  Where the same run occurs more than once, the first occurrence (least document, then
+least place) stays, and the sentences of all others are removed.  Single common sentences stay,
+since only whole runs count.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from plinth.operators.parallelism import spread_input
 from plinth.sources.tables import load_table
 
 RUN_SENTENCES = 2
-RUN_WORDS = 12      # shorter runs are common phrases
+RUN_WORDS = 12      # fewer words are a common phrase, so the run goes on
 LONG_SENTENCE = 12  # words; longer sentences are taken clause by clause
 _STOPS = np.frombuffer(b".!?", dtype=np.uint8)
 _CUT = pa.struct([("text", pa.string()), ("removed", pa.int32())])
@@ -47,12 +48,26 @@ def sentence_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return raw, bounds, begins, ends, np.flatnonzero(first)
 
 
+def run_ends(places: np.ndarray, own: np.ndarray, sentences: int = RUN_SENTENCES,
+             least_words: int = RUN_WORDS) -> np.ndarray:
+    """For each sentence the one after the run that starts there; 0 where the text ends before.
+
+    ``places`` holds the word that begins each sentence, plus the number of words; ``own`` the
+    first sentence of each text, plus their number.  A run goes on until it has both
+    ``sentences`` and ``least_words``.  A text of fewer sentences is one run if it has the words.
+    """
+    numbers = np.arange(len(places) - 1)
+    text_start, text_end = np.repeat(own[:-1], np.diff(own)), np.repeat(own[1:], np.diff(own))
+    wanted = np.where(text_end - text_start < sentences, text_end - text_start, sentences)
+    ends = np.maximum(numbers + wanted, np.searchsorted(places, places[:-1] + least_words))
+    return np.where(ends <= text_end, ends, 0)
+
+
 def run_hashes(texts: pa.Array, sentences: int = RUN_SENTENCES,
-               least_words: int = RUN_WORDS) -> list[np.ndarray]:
-    """For each text the hash of the run that starts at each sentence; 0 where none counts.
+               least_words: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the run that starts at each sentence, 0 where none does, and the bounds of texts.
 
-    Runs compare words, with A-Z folded and any white space between.  A text of fewer sentences
-    is one run.
+    Runs compare words, with A-Z folded and any white space between.
     """
     raw, bounds, begins, ends, starts = sentence_starts(texts)
     words = span_hashes(raw, begins, ends, fold=True)
@@ -60,29 +75,27 @@ def run_hashes(texts: pa.Array, sentences: int = RUN_SENTENCES,
     up, down = powers(BASE, len(words) + 1), powers(BASE_INVERSE, len(words) + 1)
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * up[:-1], out=sums[1:])
-    own = np.searchsorted(begins[starts], bounds, side="left") if len(starts) else np.zeros(len(bounds), int)
-    found = []
-    for a, b in zip(own[:-1], own[1:]):
-        stop = np.minimum(np.arange(a, b) + sentences, b)
-        left, right = places[a:b], places[stop]
-        # Dividing by the power of the first word makes equal runs equal wherever they stand.
-        hashes = mix((sums[right] - sums[left]) * down[left]) | np.uint64(1)
-        full = (np.arange(a, b) + sentences <= b) | (np.arange(a, b) == a)
-        found.append(np.where(full & (right - left >= least_words), hashes, np.uint64(0)))
-    return found
+    own = np.searchsorted(begins[starts], bounds)
+    stops = run_ends(places, own, sentences, least_words)
+    # Dividing by the power of the first word makes equal runs equal wherever they stand.
+    hashes = mix((sums[places[stops]] - sums[starts]) * down[starts]) | np.uint64(1)
+    return np.where(stops > 0, hashes, np.uint64(0)), own
 
 
 def _listed(sentences: int, least_words: int) -> Callable:
     def hashes(texts: pa.Array) -> pa.Array:
-        runs = [r for part in text_slices(texts) for r in run_hashes(texts[part], sentences, least_words)]
-        bounds = np.cumsum([0] + [len(r) for r in runs]).astype(np.int32)
-        flat = np.concatenate([np.zeros(0, np.uint64), *runs]).view(np.int64)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int64()))] + [
+            pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(runs.view(np.int64)))
+            for runs, bounds in (run_hashes(texts[part], sentences, least_words) for part in text_slices(texts))])
     return hashes
 
 
-def _without(sentences: int) -> Callable:
-    """Cut the sentences that the given runs cover out of each text."""
+def _without(sentences: int, least_words: int) -> Callable:
+    """Cut the sentences that the given runs cover out of each text.
+
+    A run comes with the earlier equal run of the same text, if that is the one to stay: where
+    they overlap, the sentences stay.
+    """
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([], _CUT)] + [
             cut_part(texts[part], repeated[part]) for part in text_slices(texts)])
@@ -90,13 +103,15 @@ def _without(sentences: int) -> Callable:
     def cut_part(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         raw, bounds, begins, _, starts = sentence_starts(texts)
         at = begins[starts]
-        own = np.searchsorted(at, bounds, side="left")
+        own = np.searchsorted(at, bounds)
+        stops = run_ends(np.append(starts, len(begins)), own, sentences, least_words)
         result = []
         for text, runs in enumerate(repeated.to_pylist()):
             a, b = own[text], own[text + 1]
             covered = np.zeros(b - a, dtype=bool)
             for run in runs or ():
-                covered[run:run + sentences] = True
+                free = 0 if run["kept"] is None else stops[a + run["kept"]] - a
+                covered[max(run["place"], free):stops[a + run["place"]] - a] = True
             edges = np.append(at[a:b], bounds[text + 1])
             head = raw[bounds[text]:edges[0]].tobytes()
             kept = b"".join(raw[edges[i]:edges[i + 1]].tobytes() for i in np.flatnonzero(~covered))
@@ -120,15 +135,16 @@ def remove_repeated_runs(docs: DataFrame, row_id: str = "doc_id", text: str = "t
     runs = stored(spread_input(own.select("row", body.alias("body"))).select(
         "row", F.arrow_udf(_listed(sentences, least_words), "array<bigint>")("body").alias("runs")), "sentence-runs")
     placed = runs.select("row", F.posexplode("runs").alias("place", "run")).filter("run != 0")
-    first = placed.groupBy("run").agg(F.min(F.struct("row", "place")).alias("first"),
-                                      F.max(F.struct("row", "place")).alias("last"))
-    repeated = first.filter("first != last").select(F.col("run").alias("again"), "first")
+    repeated = (placed.groupBy("run").agg(F.min(F.struct("row", "place")).alias("first"), F.count("*").alias("times"))
+                .filter("times > 1").select(F.col("run").alias("again"), "first"))
+    kept = F.when(F.col("row") == F.col("first.row"), F.col("first.place"))
     later = (placed.join(repeated, F.col("run") == F.col("again"))
              .filter(F.struct("row", "place") != F.col("first"))
-             .groupBy(F.col("row").alias("in_row")).agg(F.collect_set("place").alias("places")))
+             .groupBy(F.col("row").alias("in_row"))
+             .agg(F.collect_set(F.struct("place", kept.alias("kept"))).alias("places")))
     joined = own.join(later, F.col("row") == F.col("in_row"), "left")
     result = F.when(F.col("places").isNotNull(), F.arrow_udf(
-        _without(sentences), "text string, removed int")(body, F.col("places")))
+        _without(sentences, least_words), "text string, removed int")(body, F.col("places")))
     changed = joined.withColumn("result", result)
     columns = [F.coalesce("result.text", body).alias(c) if c == text else F.col(f"c{i}").alias(c)
                for i, c in enumerate(docs.columns) if c != "removed_sentences"]

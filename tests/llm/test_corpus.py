@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -230,6 +231,22 @@ def test_repeated_passages_leave_all_but_the_first(spark, docs, none):
     assert sentence_spans.remove_repeated_runs(none).count() == 0
 
 
+@pytest.mark.parametrize("size, pause, end", [(4, "\n", "\n"), (5, ". ", ".\n"), (5, ", ", ".\n"), (1, ". ", ".\n")])
+def test_repeated_passages_of_short_pieces_are_found(spark, size, pause, end):
+    rng = random.Random(size)
+    passage = pause.join(" ".join(f"p{rng.randrange(4000)}" for _ in range(size)) for _ in range(60 // size)) + end
+    texts = [f"{sentences(rng, 3)}\n{passage}{sentences(rng, 3)}" for _ in range(3)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in sentence_spans.remove_repeated_runs(table).orderBy("doc_id").collect()]
+    assert found == texts[:1] + [t.replace(passage, "") for t in texts[1:]]
+
+
+def test_first_of_overlapping_runs_stays_whole(spark):
+    table = spark.createDataFrame([(0, "La la la. " * 9), (1, "La la la. " * 5)], "doc_id long, text string")
+    found = [r["text"] for r in sentence_spans.remove_repeated_runs(table).orderBy("doc_id").collect()]
+    assert found == ["La la la. " * 4, ""]
+
+
 def test_quality_model_tells_held_out_documents_apart(spark, none):
     import random
     rng = random.Random(2)
