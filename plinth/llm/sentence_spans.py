@@ -2,8 +2,8 @@
 
 Every run of a few sentences is hashed, in all documents; the shorter they are, the more of them
 make a run.  Where the same run occurs more than once, the first occurrence (least document, then
-least place) stays, and the sentences of all others are removed.  Single common sentences stay,
-since only whole runs count.
+least place) stays, and the sentences of all others are removed.  Single common sentences of
+up to 12 words stay, since only whole runs count.
 """
 
 from __future__ import annotations
@@ -23,20 +23,42 @@ from plinth.sources.tables import load_table
 
 RUN_SENTENCES = 2
 RUN_WORDS = 12      # fewer words are a common phrase, so the run goes on
-LONG_SENTENCE = 12  # words; longer sentences are taken clause by clause
+LONG_SENTENCE = 12  # words; longer sentences are taken clause by clause, longer clauses in parts
 _STOPS = np.frombuffer(b".!?", dtype=np.uint8)
 _CUT = pa.struct([("text", pa.string()), ("removed", pa.int32())])
 _PAUSES = np.frombuffer(b",;:", dtype=np.uint8)
 
 
+def chosen_words(words: np.ndarray, pieces: np.ndarray, width: int = LONG_SENTENCE) -> np.ndarray:
+    """Whether each word has the least hash of some ``width`` neighbours in the same piece.
+
+    ``pieces`` numbers the piece of each word.  The choice depends on near words only, so equal
+    passages have equal choices inside, and no ``width`` words without repeats go without one.
+    Where one word is repeated at length, every ``width``-th is chosen.
+    """
+    chosen = np.zeros(len(words), dtype=bool)
+    count = max(len(words) - width + 1, 0)
+    least, place = words[:count].copy(), np.arange(count)
+    for step in range(1, width):
+        less = np.flatnonzero(words[step:step + count] < least)
+        least[less] = words[less + step]
+        place[less] = less + step
+    chosen[place[pieces[:count] == pieces[width - 1:]]] = True
+    fresh = np.append(True, (words[1:] != words[:-1]) | (pieces[1:] != pieces[:-1]))[:len(words)]
+    numbers = np.arange(len(words))
+    return chosen & ((numbers - np.maximum.accumulate(np.where(fresh, numbers, 0))) % width == 0)
+
+
 def sentence_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Raw bytes, text bounds, word begins and ends, and the words that begin a sentence.
+    """Raw bytes, text bounds, word begins and hashes, and the words that begin a sentence.
 
     A sentence ends with a word that ends in a full stop, exclamation or question mark, with a
-    line, and with the text.  One of more than ``LONG_SENTENCE`` words falls into its clauses.
+    line, and with the text.  One of more than ``LONG_SENTENCE`` words falls into its clauses,
+    and a clause of more than that is cut before words chosen by their hash.
     """
     raw, bounds = utf8_buffer(texts)
     begins, ends = word_spans(raw, bounds)
+    words = span_hashes(raw, begins, ends, fold=True)
     lines = np.flatnonzero(raw == 0x0A)
     first = np.ones(len(begins), dtype=bool)
     if len(begins):
@@ -45,7 +67,10 @@ def sentence_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         whole = np.flatnonzero(first)
         lengths = np.diff(np.append(whole, len(begins)))
         first[1:] |= np.isin(raw[ends[:-1] - 1], _PAUSES) & np.repeat(lengths > LONG_SENTENCE, lengths)[1:]
-    return raw, bounds, begins, ends, np.flatnonzero(first)
+        clauses = np.diff(np.append(np.flatnonzero(first), len(begins)))
+        long = np.flatnonzero(np.repeat(clauses > LONG_SENTENCE, clauses))
+        first[long] |= chosen_words(words[long], np.repeat(np.arange(len(clauses)), clauses)[long])
+    return raw, bounds, begins, words, np.flatnonzero(first)
 
 
 def run_ends(places: np.ndarray, own: np.ndarray, sentences: int = RUN_SENTENCES,
@@ -69,8 +94,7 @@ def run_hashes(texts: pa.Array, sentences: int = RUN_SENTENCES,
 
     Runs compare words, with A-Z folded and any white space between.
     """
-    raw, bounds, begins, ends, starts = sentence_starts(texts)
-    words = span_hashes(raw, begins, ends, fold=True)
+    _, bounds, begins, words, starts = sentence_starts(texts)
     places = np.append(starts, len(words))
     up, down = powers(BASE, len(words) + 1), powers(BASE_INVERSE, len(words) + 1)
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
@@ -134,7 +158,9 @@ def remove_repeated_runs(docs: DataFrame, row_id: str = "doc_id", text: str = "t
                                          F.xxhash64(body).alias("hash")))
     runs = stored(spread_input(own.select("row", body.alias("body"))).select(
         "row", F.arrow_udf(_listed(sentences, least_words), "array<bigint>")("body").alias("runs")), "sentence-runs")
-    placed = runs.select("row", F.posexplode("runs").alias("place", "run")).filter("run != 0")
+    # Dealt by run once, for both the grouping and the join.
+    placed = runs.select("row", F.posexplode("runs").alias("place", "run")).filter(
+        "run != 0 and row is not null").repartition("run")
     repeated = (placed.groupBy("run").agg(F.min(F.struct("row", "place")).alias("first"), F.count("*").alias("times"))
                 .filter("times > 1").select(F.col("run").alias("again"), "first"))
     kept = F.when(F.col("row") == F.col("first.row"), F.col("first.place"))

@@ -241,6 +241,21 @@ def test_repeated_passages_of_short_pieces_are_found(spark, size, pause, end):
     assert found == texts[:1] + [t.replace(passage, "") for t in texts[1:]]
 
 
+@pytest.mark.parametrize("words_of_one_kind", [1, 60])
+def test_repeated_passages_inside_long_sentences_are_found(spark, words_of_one_kind):
+    rng = random.Random(6)
+    plain = lambda start, count: " ".join(f"{start}{rng.randrange(4000)}" for _ in range(count))
+    line = " ".join(" ".join([plain("p", 1)] * words_of_one_kind) for _ in range(60 // words_of_one_kind))
+    texts = [f"{sentences(rng, 2)}\n{line}\n{sentences(rng, 2)}" for _ in range(2)]
+    texts += [f"{plain('a', 40)} {line} {plain('b', 40)}" for _ in range(2)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [words(r["text"]) for r in sentence_spans.remove_repeated_runs(table).orderBy("doc_id").collect()]
+    left = [sum(w.startswith("p") for w in text) for text in found]
+    assert left[1] <= 36 if words_of_one_kind > 1 else left[:2] == [60, 0]
+    assert max(left[2:]) <= 36
+    assert [len(text) - n for text, n in zip(found, left)] == [36, 36, 80, 80]
+
+
 def test_first_of_overlapping_runs_stays_whole(spark):
     table = spark.createDataFrame([(0, "La la la. " * 9), (1, "La la la. " * 5)], "doc_id long, text string")
     found = [r["text"] for r in sentence_spans.remove_repeated_runs(table).orderBy("doc_id").collect()]
