@@ -1,11 +1,10 @@
 """Finding short test items inside long training documents.
 
-Test items are partitioned by the size of their shingle set.  Of every item the smallest
-hashed shingles are its MinHash signature, and the partition fixes how many: with a wanted
-containment of three quarters, a document that holds the item must hold at least one of the
-smallest quarter (plus one) of its shingles.  One pass over the documents looks for these few
-keys and counts the shared shingles exactly wherever one is found, so nothing is missed and
-documents are neither shuffled nor sketched.
+Shingles are hashed and every item's are sorted.  With a wanted containment of three quarters, a
+document that holds the item must hold at least one of the smallest quarter (plus one) of its
+shingles.  One pass over the documents looks for these few keys and counts the shared shingles
+exactly wherever one is found, so nothing is missed and documents are neither shuffled nor
+sketched.
 """
 
 from __future__ import annotations
