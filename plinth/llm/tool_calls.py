@@ -7,6 +7,7 @@ call's result as ``{"$result": "<call id>"}``; such a call comes after the one i
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from plinth.llm.storage import stored
 
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
           "integer": int, "number": (int, float)}
+_NOTES = {"title", "description", "default", "examples", "format", "deprecated", "$schema", "$id", "$comment"}
+_CHECKS = {"type", "enum", "const", "minimum", "maximum", "minLength", "maxLength", "pattern", "minItems", "maxItems",
+           "items", "properties", "required", "additionalProperties", "anyOf", "oneOf", "allOf"}
 KEY = ["conv_id", "call_id"]
 
 
@@ -44,32 +48,67 @@ def references(value: object) -> list[str]:
     return [r for item in value for r in references(item)] if isinstance(value, list) else []
 
 
+def check_schema(schema: dict, at: str = "schema") -> None:
+    """Raise ValueError if a schema has a part that ``schema_problem`` does not know."""
+    if not isinstance(schema, dict):
+        raise ValueError(f"{at}: not an object")
+    if unknown := sorted(set(schema) - _CHECKS - _NOTES):
+        raise ValueError(f"{at}: unknown keyword {unknown[0]}")
+    if unknown := [k for k in _kinds(schema) if k not in _TYPES]:
+        raise ValueError(f"{at}: unknown type {unknown[0]}")
+    re.compile(schema.get("pattern", ""))
+    inner = [(k, schema[k]) for k in ("items", "additionalProperties") if not isinstance(schema.get(k, True), bool)
+             or k == "items" and k in schema]
+    inner += list(schema.get("properties", {}).items())
+    inner += [(k, part) for k in ("anyOf", "oneOf", "allOf") for part in schema.get(k, ())]
+    for name, part in inner:
+        check_schema(part, f"{at}.{name}")
+
+
+def _kinds(schema: dict) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
 def schema_problem(value: object, schema: dict, at: str = "arguments") -> str | None:
-    """The first way in which a value breaks a JSON schema, or None.
+    """The first way in which a value breaks a JSON schema that ``check_schema`` accepts, or None.
 
-    Knows type, enum, minimum, maximum, properties, required, additionalProperties and items.
     A reference to a result fits any schema, since its value is not known yet.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) != (kind == "boolean")):
-        return f"{at}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    kinds = _kinds(schema)
+    if kinds and not any(isinstance(value, _TYPES[k]) and isinstance(value, bool) == (k == "boolean") for k in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
+    allowed = schema.get("enum", [value]), [schema.get("const", value)]
+    if any(not any(v == value and isinstance(v, bool) == isinstance(value, bool) for v in some) for some in allowed):
         return f"{at}: not an allowed value"
     if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         return f"{at}: out of range"
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems")):
+        if isinstance(value, kind) and not schema.get(least, 0) <= len(value) <= schema.get(most, len(value)):
+            return f"{at}: wrong length"
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        return f"{at}: does not match the pattern"
+    for part in schema.get("allOf", ()):
+        if problem := schema_problem(value, part, at):
+            return problem
+    for name in {"anyOf", "oneOf"} & set(schema):
+        fitting = sum(schema_problem(value, part, at) is None for part in schema[name])
+        # A reference inside may still decide between several that fit.
+        if not fitting or name == "oneOf" and fitting > 1 and not references(value):
+            return f"{at}: fits {fitting} of {name}"
     if isinstance(value, list) and "items" in schema:
         return next((p for i, v in enumerate(value) if (p := schema_problem(v, schema["items"], f"{at}[{i}]"))), None)
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", ()):
             if name not in value:
                 return f"{at}.{name}: missing"
         for name in sorted(value):
-            if name not in known and schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{at}.{name}: unknown"
-            if problem := schema_problem(value[name], known.get(name, {}), f"{at}.{name}"):
+            if problem := schema_problem(value[name], known.get(name, others if isinstance(others, dict) else {}), f"{at}.{name}"):
                 return problem
     return None
 
@@ -118,7 +157,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     """One row per call, sorted by conversation, level and turn, with its result as one JSON text.
 
     ``calls``: conv_id, turn, call_id, tool, arguments.  ``results``: conv_id, turn, call_id,
-    content.  ``schemas``: the JSON schema of each tool's arguments.  Other columns are ignored.
+    content.  ``schemas``: the JSON schema of each tool's arguments; one with
+    an unknown keyword raises ValueError.  Other columns are ignored.
 
     Returns conv_id, turn, call_id, level, status, problem and json (id, tool, arguments, result).
     ``status`` is the first that holds of: no_call (a result whose call is missing), repeated_id
@@ -126,6 +166,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     its own result), no_result, linked.  Of several results the first counts.  A null id is never
     matched.  Nothing is gathered per conversation, so one of any length is fine.
     """
+    for tool, schema in schemas.items():
+        check_schema(schema, tool)
     parsed = stored(calls.select("conv_id", "turn", "call_id", "tool", F.arrow_udf(
         _reader(schemas), "problem string, arguments string, needs array<string>")("tool", "arguments").alias("read"))
         .select("conv_id", "turn", "call_id", "tool", "read.*")

@@ -316,6 +316,22 @@ def test_edited_texts_use_the_next_document(spark, monkeypatch):
         assert result[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("schema, good, bad", [
+    ({"type": ["string", "null"]}, None, 5), ({"const": 1}, 1, True), ({"pattern": "^a"}, "ab", "ba"),
+    ({"minLength": 2}, "ab", "a"), ({"maxItems": 1}, [1], [1, 2]), ({"allOf": [{"minimum": 2}]}, 2, 1),
+    ({"anyOf": [{"type": "string"}, {"minimum": 3}]}, "a", 2), ({"oneOf": [{"minimum": 3}, {"maximum": 5}]}, 6, 4),
+    ({"additionalProperties": {"type": "string"}}, {"a": "b"}, {"a": 1})])
+def test_schema_keywords_are_checked(schema, good, bad):
+    tool_calls.check_schema(schema)
+    assert tool_calls.schema_problem(good, schema) is None and tool_calls.schema_problem(bad, schema)
+
+
+def test_unknown_schema_keywords_are_refused():
+    for schema in ({"$ref": "#/x"}, {"properties": {"a": {"not": {}}}}, {"type": "text"}):
+        with pytest.raises(ValueError):
+            tool_calls.check_schema(schema)
+
+
 def test_tool_calls_are_linked_in_order(spark):
     """The calls below are made up for this test."""
     schema = {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}, "n": {"type": "integer"}}}
