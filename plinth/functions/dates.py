@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MOST_MILLIS = (2**63 - 1) // 1000
+# Epoch milliseconds of the years 1 to 9999.
+CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def epoch_millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds to a timestamp instant; null if no timestamp can hold them."""
-    return F.timestamp_millis(_representable(millis))
+    """Epoch milliseconds to a timestamp instant; null outside the years 1 to 9999."""
+    return F.timestamp_millis(_in_calendar(millis))
 
 
-def _representable(millis: Column) -> Column:
-    """The milliseconds, or null where their microseconds overflow 64 bits."""
-    return F.when(millis.between(-_MOST_MILLIS, _MOST_MILLIS), millis)
+def _in_calendar(millis: Column) -> Column:
+    return F.when(millis.between(*CALENDAR_MILLIS), millis)
 
 
 def format_epoch_millis_utc(millis: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
@@ -24,9 +24,9 @@ def format_epoch_millis_utc(millis: Column, pattern: str = "yyyy-MM-dd HH:mm:ss"
 
     The wall clock is computed on a time-zone-free timestamp, so the output does not
     depend on ``spark.sql.session.timeZone``; milliseconds are dropped by the pattern.  Null
-    if no timestamp can hold the value.
+    outside the years 1 to 9999.
     """
-    wall = F.timestamp_add("MILLISECOND", _representable(millis), F.expr(_EPOCH_NTZ))
+    wall = F.timestamp_add("MILLISECOND", _in_calendar(millis), F.expr(_EPOCH_NTZ))
     return F.concat(F.date_format(wall, pattern), F.lit("Z"))
 
 

@@ -10,10 +10,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 1_000_000
+ROWS_PER_BUCKET = 4_000_000
+ROWS_PER_WRITER = 1_000_000
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = ROWS_PER_SALT) -> DataFrame:
@@ -66,13 +70,21 @@ def sort_merge_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return left.join(right.hint("merge"), left[left_key] == right[right_key], how)
 
 
-def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, writers: int = 4) -> None:
+def bucket_count(rows: int, least: int) -> int:
+    """Buckets for a table of ``rows`` rows: ``least`` times a power of two, ``ROWS_PER_BUCKET`` or fewer each."""
+    return least * 2 ** max(0, math.ceil(math.log2(max(1, rows) / (least * ROWS_PER_BUCKET))))
+
+
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int,
+                  rows_per_writer: int = ROWS_PER_WRITER) -> None:
     """Replace ``table`` with ``df`` hashed into ``buckets`` buckets on ``key``.
 
-    About ``writers`` tasks share each bucket, whatever its keys, and each writes one file of it.
+    One task writes each bucket, or several where buckets are large: about one for every
+    ``rows_per_writer`` rows, whatever their keys.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    writers = max(1, math.ceil(df.count() / (buckets * rows_per_writer)))
     share = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(writers))
     (df.repartition(buckets * writers, F.pmod(F.hash(key), F.lit(buckets)), share)
      .write.format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table))

@@ -13,8 +13,8 @@ from plinth.workspace import fingerprint, job_folder
 
 
 def squares(spark: SparkSession, n: int) -> DataFrame:
-    """Integers ``0..n-1`` and their squares as 64-bit integers."""
-    return spark.range(n).select("id", (F.col("id") * F.col("id")).alias("square"))
+    """Integers ``0..n-1`` and their squares as 64-bit integers; a square that does not fit is null."""
+    return spark.range(n).select("id", F.try_multiply("id", "id").alias("square"))
 
 
 def cached_squares_counts(spark: SparkSession, data_dir: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.udfs import register_cube
-from plinth.operators.joins import bucketed_join, salted_join, save_bucketed
+from plinth.operators.joins import bucket_count, bucketed_join, salted_join, save_bucketed
 from plinth.operators.ranking import top_k_ranked
 from plinth.sources.tables import load_table
 from plinth.workspace import fingerprint, job_database
@@ -62,14 +62,18 @@ def users_orders_bucketed_join(spark: SparkSession, data_dir: str,
                                buckets: int = 8, database: str | None = None) -> DataFrame:
     """Save users and orders bucketed alike on the user key, then join the saved tables.
 
-    Both tables are dropped if present and saved with ``buckets`` buckets, users on ``uid``
+    Both tables are dropped if present and saved with equally many buckets, users on ``uid``
     and orders on ``users_id`` (both 64-bit), so the join reads co-partitioned files and
-    shuffles nothing.  Orders of users with very many of them are joined apart, by many tasks.
+    shuffles nothing.  There are ``buckets`` of them, or more if orders are so many that a bucket
+    would be too large for a task.  Orders of users with very many of them are joined apart, by
+    many tasks.
     """
     db = database or job_database(spark, "users_orders_bucketed_join", data_dir, buckets)
     users_table, orders_table = f"{db}.users_bucketed", f"{db}.orders_bucketed"
+    placed = orders(spark, data_dir)
+    buckets = bucket_count(placed.count(), buckets)
     save_bucketed(users(spark, data_dir), users_table, "uid", buckets)
-    save_bucketed(orders(spark, data_dir), orders_table, "users_id", buckets)
+    save_bucketed(placed, orders_table, "users_id", buckets)
     joined = bucketed_join(spark, orders_table, users_table, "users_id", "uid")
     return joined.select(*ORDER_COLUMNS, *USER_COLUMNS)
 

@@ -108,9 +108,15 @@ def read_json_declared(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).json(path)
 
 
-def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines with the schema inferred from the records (one extra pass)."""
-    return spark.read.option("prefersDecimal", False).json(path)
+def read_json_inferred(spark: SparkSession, path: str, expected: T.StructType | None = None) -> DataFrame:
+    """JSON lines with the schema inferred from the records (one extra pass).
+
+    A field without a value in any record has no type to infer.  Such fields are left out, or, where
+    ``expected`` names them, come back as nulls of the type given there.
+    """
+    found = spark.read.options(prefersDecimal=False, dropFieldIfAllNull=True).json(path)
+    absent = [f for f in expected or [] if f.name not in found.columns]
+    return found.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in absent])
 
 
 def read_json_multiline(spark: SparkSession, path: str,

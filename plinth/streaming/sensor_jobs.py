@@ -6,9 +6,8 @@ output through an idempotent sink, under a checkpoint so that a restart resumes
 saved position.  The registered form of each job runs the stream over everything
 available, waits for it, and returns a batch read of the sink.
 
-The latest reading per device is a table with one row per device, updated by every batch.
-Other stateful results (first delivery per reading, windowed summaries, counts, distinct
-estimates) are kept as *mergeable partial aggregates* per
+Results over the whole stream (latest reading per device, first delivery per reading, windowed
+summaries, counts, distinct estimates) are kept as *mergeable partial aggregates* per
 micro-batch and combined when read.  Late messages therefore land in the right group
 however late they are, nothing is dropped by a watermark, and no per-key state has to fit
 in executor memory; the combine is an ordinary partial-then-final aggregation.
@@ -17,19 +16,20 @@ in executor memory; the combine is an ordinary partial-then-final aggregation.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plinth.functions.dates import epoch_millis_to_timestamp, format_epoch_millis_utc, \
+from plinth.functions.dates import CALENDAR_MILLIS, epoch_millis_to_timestamp, format_epoch_millis_utc, \
     hour_bucket_utc
 from plinth.functions.sensor import parse_sensor_messages, reading_columns
 from plinth.operators.parallelism import spread_input
 from plinth.plans.topic_jobs import device_messages
 from plinth.sources.tables import load_table, table_path
 from plinth.sources.topic import TopicSpec, publish, read_topic_stream
-from plinth.streaming.sinks import BatchLog, CatalogTableSink, UpsertedTable, run_stream
+from plinth.streaming.sinks import BatchLog, CatalogTableSink, run_stream
 from plinth.workspace import external_table, job_database, job_folder
 
 WINDOW = "5 minutes"
@@ -37,8 +37,6 @@ LATE_AFTER_MS = 600_000
 HOT_TEMPERATURE = 100
 SKETCH_LG_K = 14
 GAP_MS = 3_600_000
-# Epoch milliseconds of the years 1 to 9999.
-CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 POSITION = [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
             T.StructField("offset", T.LongType())]
@@ -215,11 +213,6 @@ def sketch_partial(parsed: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
             .agg(F.hll_sketch_agg("deviceId", lg_k).alias("sketch")))
 
 
-def sketch_merge(partials: DataFrame) -> DataFrame:
-    """Partials merged into partials: one union sketch per topic and hour."""
-    return partials.groupBy("topic", "hour").agg(F.hll_union_agg("sketch").alias("sketch"))
-
-
 def sketch_combine(partials: DataFrame) -> DataFrame:
     """Per topic and broker hour: estimated distinct devices from the merged sketches."""
     return partials.groupBy("topic", "hour").agg(
@@ -238,7 +231,7 @@ def span_partial(parsed: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     Two readings in one slot are less than ``gap_ms`` apart, so no gap lies inside a slot and its
     first and last reading are all that gaps need, however many readings it holds.
     """
-    timed = valid_readings(parsed).filter(F.col("time").between(*CALENDAR_MS))
+    timed = valid_readings(parsed).filter(F.col("time").between(*CALENDAR_MILLIS))
     slot = F.floor(F.col("time") / F.lit(gap_ms)).cast("bigint")
     return timed.groupBy("deviceId", slot.alias("slot")).agg(
         F.min("time").alias("first"), F.max("time").alias("last"))
@@ -265,7 +258,7 @@ def country_partial(parsed: DataFrame, devices: DataFrame) -> DataFrame:
     Readings are reduced to one row per device and hour before the device list is joined, so a busy
     device costs the join no more than any other.
     """
-    timed = valid_readings(parsed).filter(F.col("time").between(*CALENDAR_MS))
+    timed = valid_readings(parsed).filter(F.col("time").between(*CALENDAR_MILLIS))
     hour_ms = F.col("time") - F.pmod(F.col("time"), F.lit(3_600_000))
     figures = timed.groupBy("deviceId", epoch_millis_to_timestamp(hour_ms).alias("hour")).agg(
         F.count("*").alias("readings"), F.sum("temperature").alias("total"),
@@ -287,41 +280,31 @@ def sensor_topic(spark: SparkSession, data_dir: str) -> TopicSpec:
     return TopicSpec.for_parquet(spark, table_path(data_dir, "sensor_messages"))
 
 
-# A logged output: (schema, rows from the parsed batch) or, for partial aggregates,
-# (schema, rows from the parsed batch, merge of partials into partials).
-Output = tuple
-COMPACT_EVERY = 50
+# A logged output: its schema and the function that makes its rows from a parsed batch.
+Output = tuple[T.StructType, Callable[[DataFrame], DataFrame]]
 
 
 def run_logged(spark: SparkSession, spec: TopicSpec, folder: str,
                outputs: dict[str, Output], trigger: dict | None = None,
-               compact_every: int | None = COMPACT_EVERY,
                need_location: bool = True) -> dict[str, BatchLog]:
     """Stream the topic, parse each batch once and log every output per batch.
 
-    ``outputs`` maps a log name to its schema, the function building its rows from the
-    parsed batch and, for logs of partial aggregates, the function merging partials.
     Empty batches are recognised from one source row and write nothing.  The parsed batch
     is persisted so that several outputs read the source once, and so that filters on the
     parse result are not pushed below the parse (which would repeat it inside every
-    check).  Every ``compact_every`` batches the mergeable logs are compacted into a
-    snapshot.  Without ``need_location`` a reading counts whatever its location holds.
+    check).  Without ``need_location`` a reading counts whatever its location holds.
     """
-    logs = {name: BatchLog(f"{folder}/{name}", out[0]) for name, out in outputs.items()}
+    logs = {name: BatchLog(f"{folder}/{name}", schema) for name, (schema, _) in outputs.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():  # one row from the source decides; nothing is parsed
             return
         parsed = parse_sensor_messages(spread_input(batch), need_location).persist()
         try:
-            for name, out in outputs.items():
-                logs[name].write(out[1](parsed), batch_id)
+            for name, (_, rows) in outputs.items():
+                logs[name].write(rows(parsed), batch_id)
         finally:
             parsed.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            for name, out in outputs.items():
-                if len(out) > 2:
-                    logs[name].compact(spark, out[2], batch_id)
 
     run_stream(read_topic_stream(spark, spec), handle, f"{folder}/checkpoint", trigger)
     return logs
@@ -349,7 +332,7 @@ def sensor_stream_flatten(spark: SparkSession, data_dir: str, spec: TopicSpec |
     if table is None:
         table = f"{job_database(spark, 'sensor_stream_flatten', spec.identity())}.readings"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FLAT_SCHEMA.fields)
-    external_table(spark, table, f"{columns}, batch_id BIGINT", logs["readings"].batches,
+    external_table(spark, table, f"{columns}, batch_id BIGINT", logs["readings"].path,
                    "batch_id")
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*FLAT_SCHEMA.fieldNames())
@@ -402,44 +385,53 @@ def sensor_readings_dedup(spark: SparkSession, data_dir: str, spec: TopicSpec |
     """Each distinct reading once, described by its first delivery, with its copy count."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_readings_dedup", spec),
-                      {"partials": (DEDUP_PARTIAL, dedup_partial, dedup_merge)}, trigger)
+                      {"partials": (DEDUP_PARTIAL, dedup_partial)}, trigger)
     return dedup_combine(logs["partials"].read(spark))
 
 
 def sensor_device_latest(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
                          table: str | None = None, trigger: dict | None = None) -> DataFrame:
-    """Latest reading per device, from a table with one row per device that each batch updates.
+    """Latest reading per device, current while the stream runs.
 
-    The table is ``table``, by default ``latest`` in this job's database.
+    Every batch adds its latest reading and number of readings per device to ``<table>_updates``;
+    ``table``, by default ``latest`` in this job's database, is a view of them with one row per device.
     """
     spec = spec or sensor_topic(spark, data_dir)
     folder = _folder(spark, "sensor_device_latest", spec)
     if table is None:
         table = f"{job_database(spark, 'sensor_device_latest', spec.identity())}.latest"
-    devices = UpsertedTable(table, LATEST_PARTIAL, f"{folder}/table", latest_merge)
+    updates = CatalogTableSink(f"{table}_updates", LATEST_PARTIAL, f"{folder}/updates")
+    updates.ensure(spark)
+    spark.sql(f"""CREATE OR REPLACE VIEW {table} AS
+                  SELECT deviceId, max(latest) AS latest, sum(readings) AS readings
+                  FROM {updates.table} GROUP BY deviceId""")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         parsed = parse_sensor_messages(spread_input(batch)).persist()
         try:
-            devices.upsert(latest_partial(parsed), batch_id)
+            updates.write(latest_partial(parsed), batch_id)
         finally:
             parsed.unpersist()
 
     run_stream(read_topic_stream(spark, spec), handle, f"{folder}/checkpoint", trigger)
-    return latest_columns(devices.read(spark))
+    return latest_columns(spark.table(table))
 
 
 def _window_log(spark: SparkSession, spec: TopicSpec, job: str, window: str,
                 trigger: dict | None) -> BatchLog:
     logs = run_logged(spark, spec, _folder(spark, job, spec, window),
-                      {"partials": (WINDOW_PARTIAL, lambda p: window_partial(p, window),
-                                    window_merge)}, trigger)
+                      {"partials": (WINDOW_PARTIAL, lambda p: window_partial(p, window))}, trigger)
     return logs["partials"]
 
 
 def sensor_window_averages(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
                            window: str = WINDOW, trigger: dict | None = None) -> DataFrame:
-    """Per device and tumbling event-time window: distinct readings and temperature summary."""
+    """Per device and tumbling event-time window: distinct readings and temperature summary.
+
+    Readings outside the years 1 to 9999 have no window.
+    """
     spec = spec or sensor_topic(spark, data_dir)
     log = _window_log(spark, spec, "sensor_window_averages", window, trigger)
     return window_combine(log.read(spark))
@@ -463,7 +455,7 @@ def sensor_bad_messages(spark: SparkSession, data_dir: str, spec: TopicSpec | No
     """Messages that cannot become readings, per topic and first failing reason."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_bad_messages", spec),
-                      {"partials": (BAD_PARTIAL, bad_partial, bad_combine)}, trigger)
+                      {"partials": (BAD_PARTIAL, bad_partial)}, trigger)
     return bad_combine(logs["partials"].read(spark))
 
 
@@ -484,8 +476,7 @@ def sensor_distinct_devices_approx(spark: SparkSession, data_dir: str,
     """Estimated distinct devices per topic and broker hour, from merged HLL sketches."""
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_distinct_devices_approx", spec, lg_k),
-                      {"sketches": (SKETCH_PARTIAL, lambda p: sketch_partial(p, lg_k),
-                                    sketch_merge)}, trigger)
+                      {"sketches": (SKETCH_PARTIAL, lambda p: sketch_partial(p, lg_k))}, trigger)
     return sketch_combine(logs["sketches"].read(spark))
 
 
@@ -507,7 +498,7 @@ def sensor_device_gaps(spark: SparkSession, data_dir: str, spec: TopicSpec | Non
     """
     spec = spec or sensor_topic(spark, data_dir)
     logs = run_logged(spark, spec, _folder(spark, "sensor_device_gaps", spec, gap_ms),
-                      {"spans": (SPAN_PARTIAL, lambda p: span_partial(p, gap_ms), span_merge)}, trigger)
+                      {"spans": (SPAN_PARTIAL, lambda p: span_partial(p, gap_ms))}, trigger)
     return span_gaps(logs["spans"].read(spark), gap_ms)
 
 
@@ -519,7 +510,7 @@ def country_temperatures(spark: SparkSession, devices: DataFrame, spec: TopicSpe
     it stopped and counts each message once.
     """
     logs = run_logged(spark, spec, _folder(spark, "device_stream_by_country", spec),
-                      {"figures": (COUNTRY_PARTIAL, lambda p: country_partial(p, devices), country_merge)},
+                      {"figures": (COUNTRY_PARTIAL, lambda p: country_partial(p, devices))},
                       trigger, need_location=False)
     merged = country_merge(logs["figures"].read(spark))
     return merged.select("cn", "hour", "readings", (F.col("total") / F.col("readings")).alias("avg_temperature"),

@@ -6,13 +6,10 @@ writes a batch's rows to a place named by its ``batch_id`` and *replaces* that p
 replay rewrites the same rows instead of adding them again: exactly-once output on top of
 at-least-once execution.
 
-* ``BatchLog``: a folder of ``batch_id=<n>`` Parquet sub-folders.  Aggregating jobs log
-  mergeable partial results per batch and combine them when read (merge on read), which is
-  exact for late data and keeps no per-key state in executor memory; periodic snapshots
-  bound the work of a read.
+* ``BatchLog``: a folder of ``batch_id=<n>`` Parquet sub-folders.  Aggregating jobs log what each
+  batch adds and group it when read, which is exact for late data.
 * ``CatalogTableSink``: a catalog table partitioned by ``batch_id``; each batch replaces
-  its own partition folder and registers the partition.
-* ``UpsertedTable``: a catalog table with one row per key, brought up to date by every batch.
+  its own partition folder and registers the partition, so readers see it at once.
 """
 
 from __future__ import annotations
@@ -20,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,89 +26,20 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 class BatchLog:
-    """Per-batch Parquet folders, optionally summarised by snapshots.
-
-    Layout under ``path``: ``batches/batch_id=<n>/`` holds what batch ``n`` logged and
-    ``snapshots/upto=<n>/`` the merged content of every batch up to ``n``.  ``read``
-    returns the newest complete snapshot plus the batches after it, so the cost of a read
-    grows with the batches since the last compaction, not with the stream's whole history.
-    Compaction never deletes: retention of old batch folders is left to the operator.
-    """
+    """What each batch wrote, as Parquet folders ``batch_id=<n>`` under ``path``."""
 
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
-    @property
-    def batches(self) -> str:
-        return f"{self.path}/batches"
-
-    @property
-    def snapshots(self) -> str:
-        return f"{self.path}/snapshots"
-
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.batches}/batch_id={batch_id}")
-
-    def latest_snapshot(self, spark: SparkSession) -> int | None:
-        """Batch id covered by the newest snapshot whose write completed, if any."""
-        if not is_directory(spark, self.snapshots):
-            return None
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.snapshots)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name[len("upto="):]))
-        return max(done) if done else None
+            .parquet(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        upto = self.latest_snapshot(spark)
-        parts = []
-        if upto is not None:
-            parts.append(spark.read.schema(self.schema)
-                         .parquet(f"{self.snapshots}/upto={upto}"))
-        if is_directory(spark, self.batches):
-            with_batch = T.StructType(self.schema.fields
-                                      + [T.StructField("batch_id", T.LongType())])
-            logged = spark.read.schema(with_batch).parquet(self.batches)
-            if upto is not None:
-                logged = logged.filter(F.col("batch_id") > upto)
-            parts.append(logged.select(*self.schema.fieldNames()))
-        if not parts:
+        if not is_directory(spark, self.path):
             return spark.createDataFrame([], self.schema)
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result
-
-    def compact(self, spark: SparkSession, merge: Callable[[DataFrame], DataFrame],
-                upto: int) -> None:
-        """Write ``merge`` of everything logged up to batch ``upto`` as a new snapshot.
-
-        ``merge`` maps logged rows to rows of the same schema (partials merged with
-        partials), so a snapshot reads exactly like the batches it summarises.  The new
-        snapshot starts from the previous one, so each compaction reads only the batches
-        logged since.  Nothing happens when a snapshot already covers ``upto``.
-        """
-        base = self.latest_snapshot(spark)
-        if (base is not None and base >= upto) or not is_directory(spark, self.batches):
-            return
-        with_batch = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        covered = spark.read.schema(with_batch).parquet(self.batches) \
-            .filter(F.col("batch_id") <= upto)
-        if base is not None:
-            covered = covered.filter(F.col("batch_id") > base)
-        covered = covered.select(*self.schema.fieldNames())
-        if base is not None:
-            covered = spark.read.schema(self.schema) \
-                .parquet(f"{self.snapshots}/upto={base}").unionByName(covered)
-        merge(covered).select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.snapshots}/upto={upto}")
+        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
 
 class CatalogTableSink:
@@ -144,54 +71,6 @@ class CatalogTableSink:
         return spark.table(self.table).select(*self.schema.fieldNames())
 
 
-class UpsertedTable:
-    """A catalog table with one row per key; each batch is merged into it.
-
-    The rows live in two folders below ``location`` that take turns: batch ``n`` merges the
-    folder of batch ``n - 1`` with its own rows and writes the other one.  A replayed batch
-    starts from the same state again and so changes nothing, and a batch that fails while
-    writing leaves the last good state alone.  A batch costs as much as the table has keys,
-    however many rows the stream has had.  Every batch has to be written, empty ones too.
-
-    ``merge`` maps rows of ``schema`` to one row per key.
-    """
-
-    def __init__(self, table: str, schema: T.StructType, location: str,
-                 merge: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self.schema = schema
-        self.location = location.rstrip("/")
-        self.merge = merge
-        self._stored = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.location}/{'even' if batch_id % 2 == 0 else 'odd'}"
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        names = self.schema.fieldNames()
-        rows = rows.select(*names)
-        if batch_id > 0:
-            before = rows.sparkSession.read.schema(self._stored).parquet(self._folder(batch_id - 1))
-            rows = before.select(*names).unionByName(rows)
-        (self.merge(rows).select(*names, F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").parquet(self._folder(batch_id)))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Point the catalog table at the newest state and return its rows."""
-        newest, folder = -1, self._folder(0)
-        for path in (self._folder(0), self._folder(1)):
-            if is_directory(spark, path):
-                row = spark.read.schema(self._stored).parquet(path).select("batch_id").first()
-                if row is not None and row["batch_id"] > newest:
-                    newest, folder = row["batch_id"], path
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._stored.fields)
-        external_table(spark, self.table, columns, folder)
-        escaped = folder.replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{escaped}'")
-        spark.catalog.refreshTable(self.table)
-        return spark.table(self.table).select(*self.schema.fieldNames())
-
-
 # A bounded run: process everything available, in micro-batches sized by the source's
 # per-trigger limits (maxFilesPerTrigger, maxOffsetsPerTrigger), then stop.  Continuous
 # deployments pass a fixed interval such as {"processingTime": "5 seconds"}.

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Bumped whenever the on-disk layout of job outputs changes, so that output written by
 # an older layout is never mistaken for a finished run of the current one.
-LAYOUT_VERSION = "v6"
+LAYOUT_VERSION = "v7"
 
 
 _LOCAL_ROOTS: dict[str, str] = {}

@@ -131,3 +131,13 @@ def test_text_files_one_row_per_line(spark, scratch):
     with open(f"{scratch}/t.txt", "w") as fh:
         fh.write("a b\n\nc\n")
     assert [r[0] for r in read_text_files(spark, f"{scratch}/t.txt").collect()] == ["a b", "", "c"]
+
+
+def test_fields_without_any_value_are_typed_nulls(spark, scratch):
+    from plinth.sources.files import read_json_inferred
+    expected = T.StructType().add("a", "long").add("b", "long").add("c", T.ArrayType(T.StringType()))
+    spark.createDataFrame([('{"a": 1, "b": null}',), ('{"a": null}',)], "value string").write.text(f"{scratch}/json")
+    found = read_json_inferred(spark, f"{scratch}/json", expected)
+    assert {f.name: f.dataType for f in found.schema} == {f.name: f.dataType for f in expected}
+    assert sorted(map(tuple, found.select("a", "b", "c").collect()), key=str) == [(1, None, None), (None, None, None)]
+    assert read_json_inferred(spark, f"{scratch}/json").columns == ["a"]

@@ -150,3 +150,12 @@ def test_parse_json_column_on_event_properties(spark, sf001):
 def test_keys_far_below_one_percent_are_salted(spark):
     big = spark.range(20000).select("id", F.when(F.col("id") < 100, 7).otherwise(F.col("id")).alias("k"))
     assert [tuple(r) for r in hot_keys(big, "k", 50).collect()] == [(7, 100)]
+
+
+def test_buckets_and_squares_at_any_size(spark):
+    from plinth.operators.joins import ROWS_PER_BUCKET, bucket_count
+    from plinth.plans.layout_jobs import squares
+    assert [bucket_count(rows, 8) for rows in (0, 5, 8 * ROWS_PER_BUCKET, 8 * ROWS_PER_BUCKET + 1)] == [8, 8, 8, 16]
+    assert bucket_count(10**12, 8) * ROWS_PER_BUCKET >= 10**12
+    last = squares(spark, 3_037_000_501).filter("id >= 3037000499").orderBy("id").collect()
+    assert [r["square"] for r in last] == [3037000499**2, None]

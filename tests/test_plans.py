@@ -37,7 +37,7 @@ def test_heavy_user_of_a_bucketed_table_is_joined_by_several_tasks(spark, sf001,
     from plinth.operators.joins import bucketed_join, save_bucketed
     spark.sql(f"CREATE DATABASE IF NOT EXISTS plinth_test_heavy LOCATION '{scratch}/db'")
     orders, users = shop_jobs.orders(spark, sf001), shop_jobs.users(spark, sf001)
-    save_bucketed(orders, "plinth_test_heavy.orders", "users_id", 4)
+    save_bucketed(orders, "plinth_test_heavy.orders", "users_id", 4, rows_per_writer=500)
     save_bucketed(users, "plinth_test_heavy.users", "uid", 4)
     heavy = orders.groupBy("users_id").count().orderBy(F.desc("count")).first()
     joined = bucketed_join(spark, "plinth_test_heavy.orders", "plinth_test_heavy.users", "users_id", "uid", 200)

@@ -15,7 +15,7 @@ from plinth.functions.sensor import parse_sensor_messages
 from plinth.sources.tables import TOPIC_SCHEMA
 from plinth.sources.topic import TopicSpec
 from plinth.streaming import sensor_jobs
-from plinth.streaming.sinks import BatchLog, UpsertedTable
+from plinth.streaming.sinks import BatchLog, CatalogTableSink
 from plinth.plans.topic_jobs import device_messages
 
 
@@ -150,14 +150,19 @@ def test_device_table_has_one_row_per_device_after_restart_and_replay(spark, scr
     assert spark.table(f"{db}.latest").count() == 2
 
 
-def test_replayed_upsert_changes_nothing(spark, scratch):
-    db = "plinth_test_upsert_" + os.path.basename(scratch).replace("-", "_")
+def test_device_table_is_current_while_the_stream_runs(spark, topic, scratch, monkeypatch):
+    db = "plinth_test_running_" + os.path.basename(scratch).replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/db'")
-    table = UpsertedTable(f"{db}.bad", sensor_jobs.BAD_PARTIAL, f"{scratch}/table", sensor_jobs.bad_combine)
-    rows = spark.createDataFrame([("t", "no_data", 3)], sensor_jobs.BAD_PARTIAL)
-    for batch_id, total in ((0, 3), (0, 3), (1, 6), (1, 6), (2, 9)):
-        table.upsert(rows, batch_id)
-        assert [r["messages"] for r in table.read(spark).collect()] == [total]
+    seen, write = [], CatalogTableSink.write
+
+    def write_and_look(sink, rows, batch_id):
+        write(sink, rows, batch_id)
+        write(sink, rows, batch_id)     # a replay
+        seen.append({r["deviceId"]: r["readings"] for r in spark.table(f"{db}.latest").collect()})
+    monkeypatch.setattr(CatalogTableSink, "write", write_and_look)
+    sensor_jobs.sensor_device_latest(spark, scratch, spec=spec_for(topic), table=f"{db}.latest")
+    assert [sum(counts.values()) for counts in seen] == sorted(sum(counts.values()) for counts in seen)
+    assert len(seen) == 3 and seen[-1] == {"a": 4, "b": 1}
 
 
 def test_windows_count_copies_once(spark, topic, scratch):
@@ -234,31 +239,16 @@ def test_stream_publish_writes_each_message_once(spark, scratch):
     assert sorted(r[0] for r in back) == [str(i) for i in range(5)]
 
 
-def test_compaction_keeps_results_and_bounds_reads(spark, topic, scratch):
-    # Compacting after every batch must give the same results as never compacting.
-    everything = parse_sensor_messages(spark.read.schema(TOPIC_SCHEMA).parquet(topic))
-    folder = f"{scratch}/compacted"
-    logs = sensor_jobs.run_logged(spark, spec_for(topic), folder, {
-        "dedup": (sensor_jobs.DEDUP_PARTIAL, sensor_jobs.dedup_partial, sensor_jobs.dedup_merge),
-        "latest": (sensor_jobs.LATEST_PARTIAL, sensor_jobs.latest_partial,
-                   sensor_jobs.latest_merge),
-        "windows": (sensor_jobs.WINDOW_PARTIAL, sensor_jobs.window_partial,
-                    sensor_jobs.window_merge),
-        "bad": (sensor_jobs.BAD_PARTIAL, sensor_jobs.bad_partial, sensor_jobs.bad_combine),
-        "sketch": (sensor_jobs.SKETCH_PARTIAL, sensor_jobs.sketch_partial,
-                   sensor_jobs.sketch_merge),
-    }, compact_every=1)
-    assert logs["dedup"].latest_snapshot(spark) == 2
-    pairs = [
-        ("dedup", sensor_jobs.dedup_combine, sensor_jobs.dedup_partial),
-        ("latest", sensor_jobs.latest_combine, sensor_jobs.latest_partial),
-        ("windows", sensor_jobs.window_combine, sensor_jobs.window_partial),
-        ("bad", sensor_jobs.bad_combine, sensor_jobs.bad_partial),
-        ("sketch", sensor_jobs.sketch_combine, sensor_jobs.sketch_partial),
-    ]
-    for name, combine, partial in pairs:
-        assert rows_of(combine(logs[name].read(spark))) == \
-            rows_of(combine(partial(everything))), name
+def test_times_outside_the_calendar_are_null(spark, scratch):
+    # Microseconds instead of milliseconds give a year no Python date can hold.
+    write_topic_file(spark, f"{scratch}/far", [(message("a", 20, 1.0, 2.0, BASE * 1000), "t", 0, 0, BASE)])
+    spec = spec_for(f"{scratch}/far")
+    for job, column in ((sensor_jobs.sensor_readings_dedup, "event_time"), (sensor_jobs.sensor_device_latest, "event_time"),
+                        (sensor_jobs.sensor_stream_flatten, "time")):
+        rows = job(spark, scratch, spec=spec).collect()
+        assert [r[column] for r in rows] == [None], job.__name__
+    for job in (sensor_jobs.sensor_window_averages, sensor_jobs.sensor_device_hourly_rollup):
+        assert job(spark, scratch, spec=spec).count() == 0
 
 
 def test_published_device_messages_decode_to_the_device_rows(spark, sf001):
@@ -279,7 +269,6 @@ def test_published_device_messages_decode_to_the_device_rows(spark, sf001):
 
 
 def test_catalog_sink_reattaches_written_batches(spark, scratch):
-    from plinth.streaming.sinks import CatalogTableSink
     db = "plinth_test_sink_" + os.path.basename(scratch).replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{scratch}/db'")
     sink = CatalogTableSink(f"{db}.readings", sensor_jobs.FLAT_SCHEMA, f"{scratch}/table")
