@@ -2,13 +2,17 @@
 
 Every run of a few sentences is hashed, in all documents; the shorter they are, the more of them
 make a run.  Where the same run occurs more than once, the first occurrence (least document, then
-least place) stays, and the sentences of all others are removed.  Single common sentences of
-up to 12 words stay, since only whole runs count.
+least place) stays, and the sentences of all others are removed.  A single sentence that documents
+share stays, since only whole runs count.
+
+A sentence of more than 40 words, such as text without full stops, is taken in parts, so that a
+passage inside it is found too.  Parts count as one sentence for every 15 words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +27,14 @@ from plinth.sources.tables import load_table
 
 RUN_SENTENCES = 2
 RUN_WORDS = 12      # fewer words are a common phrase, so the run goes on
-LONG_SENTENCE = 12  # words; longer sentences are taken clause by clause, longer clauses in parts
+LONG_SENTENCE = 40  # words; longer sentences are taken clause by clause, longer clauses in parts
+PART_WORDS = 15     # of a part at most; so many words of parts count as one sentence
 _STOPS = np.frombuffer(b".!?", dtype=np.uint8)
 _CUT = pa.struct([("text", pa.string()), ("removed", pa.int32())])
 _PAUSES = np.frombuffer(b",;:", dtype=np.uint8)
 
 
-def chosen_words(words: np.ndarray, pieces: np.ndarray, width: int = LONG_SENTENCE) -> np.ndarray:
+def chosen_words(words: np.ndarray, pieces: np.ndarray, width: int = PART_WORDS) -> np.ndarray:
     """Whether each word has the least hash of some ``width`` neighbours in the same piece.
 
     ``pieces`` numbers the piece of each word.  The choice depends on near words only, so equal
@@ -49,12 +54,24 @@ def chosen_words(words: np.ndarray, pieces: np.ndarray, width: int = LONG_SENTEN
     return chosen & ((numbers - np.maximum.accumulate(np.where(fresh, numbers, 0))) % width == 0)
 
 
-def sentence_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Raw bytes, text bounds, word begins and hashes, and the words that begin a sentence.
+@dataclass
+class Sentences:
+    """Texts cut into sentences, and long sentences into parts."""
+
+    raw: np.ndarray         # bytes of all texts
+    bounds: np.ndarray      # where each text begins, and the end
+    begins: np.ndarray      # where each word begins
+    words: np.ndarray       # hash of each word
+    starts: np.ndarray      # the word that begins each sentence or part
+    weights: np.ndarray     # PART_WORDS for a sentence, the number of words for a part
+
+
+def cut_sentences(texts: pa.Array) -> Sentences:
+    """Sentences of all texts.
 
     A sentence ends with a word that ends in a full stop, exclamation or question mark, with a
     line, and with the text.  One of more than ``LONG_SENTENCE`` words falls into its clauses,
-    and a clause of more than that is cut before words chosen by their hash.
+    and a clause of more than ``PART_WORDS`` is cut before words chosen by their hash.
     """
     raw, bounds = utf8_buffer(texts)
     begins, ends = word_spans(raw, bounds)
@@ -64,28 +81,33 @@ def sentence_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     if len(begins):
         first[1:] = (np.isin(raw[ends[:-1] - 1], _STOPS) | (np.searchsorted(lines, begins[1:]) > np.searchsorted(lines, ends[:-1]))
                      | (np.searchsorted(bounds, begins[1:], "right") > np.searchsorted(bounds, begins[:-1], "right")))
-        whole = np.flatnonzero(first)
-        lengths = np.diff(np.append(whole, len(begins)))
-        first[1:] |= np.isin(raw[ends[:-1] - 1], _PAUSES) & np.repeat(lengths > LONG_SENTENCE, lengths)[1:]
+        lengths = np.diff(np.append(np.flatnonzero(first), len(begins)))
+        long = np.repeat(lengths > LONG_SENTENCE, lengths)
+        first[1:] |= np.isin(raw[ends[:-1] - 1], _PAUSES) & long[1:]
         clauses = np.diff(np.append(np.flatnonzero(first), len(begins)))
-        long = np.flatnonzero(np.repeat(clauses > LONG_SENTENCE, clauses))
-        first[long] |= chosen_words(words[long], np.repeat(np.arange(len(clauses)), clauses)[long])
-    return raw, bounds, begins, words, np.flatnonzero(first)
+        cut = np.flatnonzero(long & np.repeat(clauses > PART_WORDS, clauses))
+        first[cut] |= chosen_words(words[cut], np.repeat(np.arange(len(clauses)), clauses)[cut])
+    else:
+        long = first
+    starts = np.flatnonzero(first)
+    weights = np.where(long[starts], np.diff(np.append(starts, len(begins))), PART_WORDS)
+    return Sentences(raw, bounds, begins, words, starts, weights)
 
 
-def run_ends(places: np.ndarray, own: np.ndarray, sentences: int = RUN_SENTENCES,
-             least_words: int = RUN_WORDS) -> np.ndarray:
-    """For each sentence the one after the run that starts there; 0 where the text ends before.
+def run_ends(found: Sentences, sentences: int = RUN_SENTENCES,
+             least_words: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """For each sentence the one after the run that starts there, 0 where the text ends before.
 
-    ``places`` holds the word that begins each sentence, plus the number of words; ``own`` the
-    first sentence of each text, plus their number.  A run goes on until it has both
-    ``sentences`` and ``least_words``.  A text of fewer sentences is one run if it has the words.
+    Also returns the first sentence of each text, plus their number.  A run goes on until it has
+    both ``sentences`` and ``least_words``.  A text of fewer sentences is one run if it has the words.
     """
-    numbers = np.arange(len(places) - 1)
+    own = np.searchsorted(found.begins[found.starts], found.bounds)
     text_start, text_end = np.repeat(own[:-1], np.diff(own)), np.repeat(own[1:], np.diff(own))
-    wanted = np.where(text_end - text_start < sentences, text_end - text_start, sentences)
-    ends = np.maximum(numbers + wanted, np.searchsorted(places, places[:-1] + least_words))
-    return np.where(ends <= text_end, ends, 0)
+    weight = np.append(0, np.cumsum(found.weights))
+    wanted = np.minimum(sentences * PART_WORDS, weight[text_end] - weight[text_start])
+    places = np.append(found.starts, len(found.words))
+    ends = np.maximum(np.searchsorted(weight, weight[:-1] + wanted), np.searchsorted(places, places[:-1] + least_words))
+    return np.where(ends <= text_end, ends, 0), own
 
 
 def run_hashes(texts: pa.Array, sentences: int = RUN_SENTENCES,
@@ -94,13 +116,13 @@ def run_hashes(texts: pa.Array, sentences: int = RUN_SENTENCES,
 
     Runs compare words, with A-Z folded and any white space between.
     """
-    _, bounds, begins, words, starts = sentence_starts(texts)
+    found = cut_sentences(texts)
+    words, starts = found.words, found.starts
     places = np.append(starts, len(words))
     up, down = powers(BASE, len(words) + 1), powers(BASE_INVERSE, len(words) + 1)
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * up[:-1], out=sums[1:])
-    own = np.searchsorted(begins[starts], bounds)
-    stops = run_ends(places, own, sentences, least_words)
+    stops, own = run_ends(found, sentences, least_words)
     # Dividing by the power of the first word makes equal runs equal wherever they stand.
     hashes = mix((sums[places[stops]] - sums[starts]) * down[starts]) | np.uint64(1)
     return np.where(stops > 0, hashes, np.uint64(0)), own
@@ -125,10 +147,9 @@ def _without(sentences: int, least_words: int) -> Callable:
             cut_part(texts[part], repeated[part]) for part in text_slices(texts)])
 
     def cut_part(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        raw, bounds, begins, _, starts = sentence_starts(texts)
-        at = begins[starts]
-        own = np.searchsorted(at, bounds)
-        stops = run_ends(np.append(starts, len(begins)), own, sentences, least_words)
+        found = cut_sentences(texts)
+        raw, bounds, at = found.raw, found.bounds, found.begins[found.starts]
+        stops, own = run_ends(found, sentences, least_words)
         result = []
         for text, runs in enumerate(repeated.to_pylist()):
             a, b = own[text], own[text + 1]
@@ -158,9 +179,8 @@ def remove_repeated_runs(docs: DataFrame, row_id: str = "doc_id", text: str = "t
                                          F.xxhash64(body).alias("hash")))
     runs = stored(spread_input(own.select("row", body.alias("body"))).select(
         "row", F.arrow_udf(_listed(sentences, least_words), "array<bigint>")("body").alias("runs")), "sentence-runs")
-    # Dealt by run once, for both the grouping and the join.
-    placed = runs.select("row", F.posexplode("runs").alias("place", "run")).filter(
-        "run != 0 and row is not null").repartition("run")
+    # A common run is reduced before it is grouped, and the join leaves its rows to several tasks.
+    placed = runs.select("row", F.posexplode("runs").alias("place", "run")).filter("run != 0 and row is not null")
     repeated = (placed.groupBy("run").agg(F.min(F.struct("row", "place")).alias("first"), F.count("*").alias("times"))
                 .filter("times > 1").select(F.col("run").alias("again"), "first"))
     kept = F.when(F.col("row") == F.col("first.row"), F.col("first.place"))

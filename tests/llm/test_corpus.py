@@ -256,6 +256,39 @@ def test_repeated_passages_inside_long_sentences_are_found(spark, words_of_one_k
     assert [len(text) - n for text, n in zip(found, left)] == [36, 36, 80, 80]
 
 
+@pytest.mark.parametrize("size", [12, 13, 16, 30, 40])
+def test_a_single_shared_sentence_stays(spark, size):
+    rng = random.Random(size)
+    shared = sentences(rng, 1, size)
+    texts = [f"{sentences(rng, 2)} {shared} {sentences(rng, 2)}" for _ in range(30)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["text"] for r in sentence_spans.remove_repeated_runs(table).collect()} == set(texts)
+
+
+def test_removed_sentences_match_brute_force(spark):
+    rng = random.Random(11)
+    pool = [" ".join(f"w{rng.randrange(90)}" for _ in range(rng.choice([1, 3, 7, 20]))) + "." for _ in range(25)]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(1, 12))] for _ in range(60)]
+
+    def end_of(text, start):
+        """The end of the run from a sentence on: two sentences (or all there are) and 12 words."""
+        for end in range(start + min(2, len(text)), len(text) + 1):
+            if sum(len(s.split()) for s in text[start:end]) >= 12:
+                return end
+    first, expected = {}, []
+    for i, text in enumerate(texts):
+        removed = set()
+        for start in range(len(text)):
+            if end := end_of(text, start):
+                kept = first.setdefault(" ".join(text[start:end]), (i, start, end))
+                if kept[:2] != (i, start):
+                    removed |= set(range(max(start, kept[2]) if kept[0] == i else start, end))
+        expected.append(" ".join(s for j, s in enumerate(text) if j not in removed))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = sentence_spans.remove_repeated_runs(table).orderBy("doc_id").collect()
+    assert [r["text"].split() for r in found] == [t.split() for t in expected]
+
+
 def test_first_of_overlapping_runs_stays_whole(spark):
     table = spark.createDataFrame([(0, "La la la. " * 9), (1, "La la la. " * 5)], "doc_id long, text string")
     found = [r["text"] for r in sentence_spans.remove_repeated_runs(table).orderBy("doc_id").collect()]
