@@ -39,11 +39,16 @@ def canonical_json(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
+def is_reference(value: object) -> bool:
+    """Whether a value stands for another call's result: ``{"$result": "<call id>"}``."""
+    return isinstance(value, dict) and set(value) == {"$result"} and isinstance(value["$result"], str)
+
+
 def references(value: object) -> list[str]:
     """Identifiers of the calls whose results a value uses."""
+    if is_reference(value):
+        return [value["$result"]]
     if isinstance(value, dict):
-        if set(value) == {"$result"} and isinstance(value["$result"], str):
-            return [value["$result"]]
         value = list(value.values())
     return [r for item in value for r in references(item)] if isinstance(value, list) else []
 
@@ -75,7 +80,7 @@ def schema_problem(value: object, schema: dict, at: str = "arguments") -> str |
 
     A reference to a result fits any schema, since its value is not known yet.
     """
-    if isinstance(value, dict) and set(value) == {"$result"}:
+    if is_reference(value):
         return None
     kinds = _kinds(schema)
     if kinds and not any(isinstance(value, _TYPES[k]) and isinstance(value, bool) == (k == "boolean") for k in kinds):
@@ -162,25 +167,29 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     Returns conv_id, turn, call_id, level, status, problem and json (id, tool, arguments, result).
     ``status`` is the first that holds of: no_call (a result whose call is missing), repeated_id
-    (not the first call of this id in its conversation), invalid (see ``problem``), cycle (needs
-    its own result), no_result, linked.  Of several results the first counts.  A null id is never
-    matched.  Nothing is gathered per conversation, so one of any length is fine.
+    (not the first call of this id in its conversation), invalid (see ``problem``), missing_call (refers
+    to a call that is not there), cycle (needs its own result), no_result, linked.  Of several results
+    the first counts; calls of one turn are ordered by tool and arguments.  A null id is never matched.
+    Without calls and results there are no rows.  Nothing is gathered per conversation, so one of any length is fine.
     """
     for tool, schema in schemas.items():
         check_schema(schema, tool)
     parsed = stored(calls.select("conv_id", "turn", "call_id", "tool", F.arrow_udf(
         _reader(schemas), "problem string, arguments string, needs array<string>")("tool", "arguments").alias("read"))
         .select("conv_id", "turn", "call_id", "tool", "read.*")
-        .withColumn("order", F.struct("turn", F.monotonically_increasing_id())), "parsed-calls")
+        .withColumn("order", F.struct(
+            "turn", "tool", "arguments", F.monotonically_increasing_id())), "parsed-calls")
     known = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     first = parsed.filter(known).groupBy(*KEY).agg(F.min_by(F.struct("order", "needs"), "order").alias("one"))
     levels = dependency_levels(stored(first.select(*KEY, "one.needs"), "called"))
     answers = results.filter(known).groupBy(*KEY).agg(
         F.min_by(F.struct("content"), F.struct("turn", "content")).alias("answer"), F.min("turn").alias("answered"))
+    needed = parsed.select("order", "conv_id", F.explode("needs").alias("call_id"))
+    broken = needed.join(first, KEY, "left_anti").select("order", F.lit(True).alias("broken")).distinct()
     heads = first.select(*KEY, F.col("one.order").alias("head")).join(levels, KEY, "left")
-    linked = parsed.join(heads, KEY, "left").join(answers, KEY, "left")
+    linked = parsed.join(heads, KEY, "left").join(answers, KEY, "left").join(broken, "order", "left")
     status = (F.when(F.col("order") != F.col("head"), "repeated_id").when(F.col("problem").isNotNull(), "invalid")
-              .when(known & F.col("level").isNull(), "cycle").when(F.col("answer").isNull(), "no_result")
+              .when(F.col("broken"), "missing_call").when(known & F.col("level").isNull(), "cycle").when(F.col("answer").isNull(), "no_result")
               .otherwise("linked"))
     orphans = answers.join(first, KEY, "left_anti").select(
         "conv_id", F.col("answered").alias("turn"), "call_id", F.lit(None).cast("int").alias("level"),

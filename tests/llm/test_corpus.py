@@ -149,6 +149,17 @@ def test_contained_items_match_counting_shingles(spark, docs, none):
     assert decontamination.find_contained_items(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_documents(spark):
+    texts = ["What is two plus two, then?", "Well, two plus\nTWO is four", "two plus two", "plus two two", "yes", "Oh yes indeed so", None, ""]
+    items = [("sum", "two plus two"), ("word", "yes"), ("four", "oh yes indeed so"), ("none", " "), ("null", None)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id string, text string")
+    found = decontamination.find_contained_items(docs, table)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, "sum"), (2, "sum"), (4, "word"), (5, "word"), (5, "four")}
+    clean = decontamination.without_contained_items(docs, table)
+    assert {r["doc_id"] for r in clean.collect()} == {0, 3, 4, 6, 7}
+
+
 def test_items_are_searched_in_blocks(spark, docs, monkeypatch):
     items = docs.filter("doc_id < 20").select(F.col("doc_id").alias("item_id"), "text")
     whole = Counter(map(tuple, decontamination.find_contained_items(docs, items).collect()))
@@ -371,15 +382,25 @@ def test_tool_calls_are_linked_in_order(spark):
     calls = [(1, 4, "a", "find", '{"n": 2, "q": {"$result": "b"}}'), (1, 6, "b", "find", '{"q":"x"}'),
              (1, 8, "b", "find", '{"q":"again"}'), (1, 9, "c", "find", '{"q": 5}'), (1, 10, "d", "other", "{}"),
              (1, 11, "e", "find", '{"q": NaN}'), (2, 1, "f", "find", '{"q": {"$result": "g"}}'),
-             (2, 2, "g", "find", '{"q": {"$result": "f"}}'), (2, 3, None, "find", None), (3, 1, "a", "find", '{"q":"é"}')]
+             (2, 2, "g", "find", '{"q": {"$result": "f"}}'), (2, 3, None, "find", None), (3, 1, "a", "find", '{"q":"é"}'),
+             (4, 1, "a", "find", '{"q": {"$result": "nowhere"}}'), (4, 2, "b", "find", '{"q": {"$result": 5}}'),
+             (4, 3, "c", "find", '{"q": {"$result": "a"}}')]
     results = [(1, 7, "b", "found é"), (1, 7, "b", "later"), (1, 5, "a", None), (2, 9, "z", "stray")]
+    results += [(4, 9, call, "found") for call in "abc"]
     found = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), {"find": schema}).collect()
     status = {(r["conv_id"], r["turn"]): (r["level"], r["status"]) for r in found}
     assert status == {(1, 6): (0, "linked"), (1, 4): (1, "linked"), (1, 8): (0, "repeated_id"), (1, 9): (0, "invalid"),
                       (1, 10): (0, "invalid"), (1, 11): (0, "invalid"), (2, 1): (None, "cycle"), (2, 2): (None, "cycle"),
-                      (2, 3): (None, "invalid"), (2, 9): (None, "no_call"), (3, 1): (0, "no_result")}
+                      (2, 3): (None, "invalid"), (2, 9): (None, "no_call"), (3, 1): (0, "no_result"),
+                      (4, 1): (0, "missing_call"), (4, 2): (0, "invalid"), (4, 3): (1, "linked")}
     order = [(r["conv_id"], r["turn"]) for r in found]
     assert order.index((1, 6)) < order.index((1, 4))
     assert '{"arguments":{"q":"x"},"id":"b","result":"found é","tool":"find"}' in [r["json"] for r in found]
+
+
+def test_no_tool_calls(spark):
+    calls = spark.createDataFrame([], "conv_id long, turn long, call_id string, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    assert tool_calls.link_tool_calls(calls, results, {}).count() == 0
