@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from plinth.operators.schema import conform
 from plinth.sources.tables import DEVICE_SCHEMA, load_table
 
 HOT_TEMPERATURE = 25
+NEAR_KM = 100
+EARTH_KM = 6371
 
 
 def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +63,36 @@ def device_status_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 
+
+def device_temperature_check(spark: SparkSession, data_dir: str, radius_km: float = NEAR_KM) -> DataFrame:
+    """Each device's temperature beside the mean of all other devices within ``radius_km``.
+
+    Places become points on a sphere, cut into cubes as wide as the radius, so that neighbours lie in
+    the same or an adjoining cube, at the poles and the 180th meridian too.  Devices at one place are
+    added up first and move as one.
+    """
+    devices = load_table(spark, data_dir, "iot_devices", DEVICE_SCHEMA).filter(
+        "temp is not null and latitude between -90 and 90 and longitude between -180 and 180")
+    reach = 2 * math.sin(min(radius_km / EARTH_KM, math.pi) / 2)    # straight through a globe of radius 1
+    place = ["latitude", "longitude"]
+    lat, lon = (F.radians(c) for c in place)
+    point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    places = devices.groupBy(*place).agg(F.count("*").alias("devices"), F.sum("temp").alias("temps")) \
+        .withColumns(point)
+    cube = lambda axis: F.floor(F.col(axis) / F.lit(reach))
+    around = lambda axis: F.explode(F.sequence(cube(axis) - 1, cube(axis) + 1)).alias(f"cube_{axis}")
+    asking = places.select(*place, "x", "y", "z", around("x")).select("*", around("y")).select("*", around("z"))
+    there = places.select("devices", "temps", *(F.col(a).alias(f"{a}2") for a in "xyz"),
+                          *(cube(a).alias(f"cube_{a}") for a in "xyz"))
+    apart = sum((F.col(a) - F.col(f"{a}2")) ** 2 for a in "xyz")
+    near = asking.join(there, ["cube_x", "cube_y", "cube_z"]).filter(apart <= reach ** 2).groupBy(*place).agg(
+        F.sum("devices").alias("near"), F.sum("temps").alias("near_temps"))
+    neighbours = F.col("near") - 1      # a device is no neighbour of its own
+    mean = F.when(neighbours > 0, (F.col("near_temps") - F.col("temp")) / neighbours)
+    return devices.join(near, place).select("device_id", "temp", neighbours.alias("neighbours"), mean.alias(
+        "neighbour_temp")).withColumn("difference", F.col("temp") - F.col("neighbour_temp"))
+
+
 IOT_DEVICES_CONFORMED_SQL = """SELECT device_id, device_name, ip, cca2, cca3, cn, latitude,
        longitude, scale, temp, humidity, battery_level, c02_level, lcd, "timestamp"
 FROM iot_devices"""
@@ -78,3 +112,13 @@ FROM iot_devices GROUP BY cn"""
 DEVICE_STATUS_BY_COUNTRY_SQL = """SELECT cn, lcd, count(*) AS devices,
        avg(battery_level) AS avg_battery_level, avg(c02_level) AS avg_c02_level
 FROM iot_devices GROUP BY cn, lcd"""
+
+TEMPERATURE_CHECK_SQL = """WITH placed AS (
+  SELECT device_id, temp, radians(latitude) AS lat, radians(longitude) AS lon FROM iot_devices
+  WHERE temp IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+SELECT a.device_id, any_value(a.temp) AS temp, count(b.device_id) AS neighbours, avg(b.temp) AS neighbour_temp,
+       any_value(a.temp) - avg(b.temp) AS difference
+FROM placed a LEFT JOIN placed b ON a.device_id <> b.device_id AND b.lat BETWEEN a.lat - 0.0158 AND a.lat + 0.0158
+  AND 2 * 6371 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2
+                                    + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 100
+GROUP BY a.device_id"""

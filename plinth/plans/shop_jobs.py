@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.udfs import register_cube
 from plinth.operators.joins import bucket_count, bucketed_join, salted_join, save_bucketed
+from plinth.operators.merge import merge_into_table
 from plinth.operators.ranking import top_k_ranked
 from plinth.sources.tables import load_table
-from plinth.workspace import fingerprint, job_database
+from plinth.workspace import external_table, fingerprint, job_database, job_folder
 
+SLICE_ORDERS = 1_000_000    # order ids looked at together for one user
+USER_GROUPS = 64            # parts of the address history that are worked out apart
 ORDER_COLUMNS = ["transaction_id", "quantity", "users_id", "amount", "state", "items"]
 USER_COLUMNS = ["uid", "login", "email", "user_state"]
 # Home states and products a generated user or order is drawn from.
@@ -180,6 +183,61 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
                      / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift")))
 
 
+def _same_state_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Join neighbouring rows (users_id, from_order, state, orders) of one state within ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy("from_order")
+    before = F.lag(F.struct("state")).over(in_order)
+    changed = F.when(before["state"].eqNullSafe(F.col("state")) & before.isNotNull(), 0).otherwise(1)
+    numbered = runs.withColumn("changed", changed).withColumn("run", F.sum("changed").over(in_order))
+    return numbered.groupBy(*keys, "run").agg(F.min("from_order").alias("from_order"), F.first("state").alias("state"),
+                                              F.sum("orders").alias("orders")).drop("run")
+
+
+def address_periods(placed: DataFrame) -> DataFrame:
+    """Longest runs of neighbouring orders of a user that went to the same state.
+
+    ``placed`` has users_id, transaction_id and state, each order once.  Runs are found within slices
+    of ``SLICE_ORDERS`` ids first, then joined across slices, so no task holds all orders of a busy user.
+    """
+    single = placed.select("users_id", F.col("transaction_id").alias("from_order"), "state", F.lit(1).alias("orders"),
+                           F.floor(F.col("transaction_id") / F.lit(SLICE_ORDERS)).alias("slice"))
+    periods = _same_state_runs(_same_state_runs(single, ["users_id", "slice"]), ["users_id"])
+    following = F.lead("from_order").over(Window.partitionBy("users_id").orderBy("from_order"))
+    return periods.withColumn("to_order", following).select(
+        "users_id", "from_order", "state", "to_order", F.col("to_order").isNull().alias("current"), "orders")
+
+
+def load_address_history(spark: SparkSession, batch: DataFrame, database: str, folder: str) -> DataFrame:
+    """Add a batch of orders to the table ``address_history`` in ``database``; returns the table.
+
+    Orders seen so far are kept beside it, in groups of users.  Only groups with an order in the batch
+    are worked out anew, so a late order finds its place and one loaded before changes nothing.
+    """
+    user_group = F.pmod(F.hash("users_id"), F.lit(USER_GROUPS))
+    new = batch.select("users_id", "transaction_id", "state").dropDuplicates(["transaction_id"]).withColumn(
+        "user_group", user_group)
+    orders_seen = merge_into_table(spark, new, f"{database}.orders_seen", ["user_group", "transaction_id"],
+                                   "user_group", f"{folder}/orders_seen")
+    changed = orders_seen.join(F.broadcast(new.select("user_group").distinct()), "user_group", "left_semi")
+    periods = address_periods(changed).withColumn("user_group", user_group)
+    table, location = f"{database}.address_history", f"{folder}/address_history"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in periods.schema)
+    external_table(spark, table, columns, location, "user_group")
+    (periods.repartition("user_group").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("user_group").parquet(location))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop("user_group")
+
+
+def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states each user had orders sent to, as periods, after loading all orders of the shop."""
+    database = job_database(spark, "user_address_history", data_dir)
+    folder = job_folder(spark, "user_address_history", data_dir)
+    return load_address_history(spark, orders(spark, data_dir), database, folder)
+
+
+
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose user id matches no user."""
     o = orders(spark, data_dir).select("transaction_id", "users_id", "amount")
@@ -247,3 +305,12 @@ SELECT item_a, item_b, buyers, na.n AS buyers_a, nb.n AS buyers_b,
        CAST(buyers * (SELECT count(DISTINCT users_id) FROM shop_orders) AS DOUBLE)
        / (CAST(na.n AS DOUBLE) * nb.n) AS lift
 FROM p JOIN n na ON na.items = item_a JOIN n nb ON nb.items = item_b"""
+
+ADDRESS_HISTORY_SQL = """WITH steps AS (
+  SELECT *, CASE WHEN state = lag(state) OVER (PARTITION BY users_id ORDER BY transaction_id) THEN 0 ELSE 1 END AS new
+  FROM shop_orders),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY users_id ORDER BY transaction_id) AS period FROM steps),
+periods AS (SELECT users_id, min(transaction_id) AS from_order, any_value(state) AS state, count(*) AS orders
+            FROM numbered GROUP BY users_id, period),
+closed AS (SELECT *, lead(from_order) OVER (PARTITION BY users_id ORDER BY from_order) AS to_order FROM periods)
+SELECT users_id, from_order, state, to_order, to_order IS NULL AS current, orders FROM closed"""

@@ -37,6 +37,7 @@ LATE_AFTER_MS = 600_000
 HOT_TEMPERATURE = 100
 SKETCH_LG_K = 14
 GAP_MS = 3_600_000
+QUIET_SECONDS = 3600
 
 POSITION = [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
             T.StructField("offset", T.LongType())]
@@ -77,6 +78,9 @@ SKETCH_PARTIAL = T.StructType([T.StructField("topic", T.StringType()),
                                T.StructField("sketch", T.BinaryType())])
 SPAN_PARTIAL = T.StructType([T.StructField("deviceId", T.StringType()), T.StructField("slot", T.LongType()),
                              T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
+HOT_SIGN = T.StructType(POSITION + [
+    T.StructField("deviceId", T.StringType()), T.StructField("temperature", T.LongType()),
+    T.StructField("silent_since", T.TimestampType()), T.StructField("slot", T.LongType())])
 COUNTRY_PARTIAL = T.StructType([
     T.StructField("cn", T.StringType()), T.StructField("hour", T.TimestampType()),
     T.StructField("readings", T.LongType()), T.StructField("total", T.LongType()),
@@ -502,6 +506,54 @@ def sensor_device_gaps(spark: SparkSession, data_dir: str, spec: TopicSpec | Non
     return span_gaps(logs["spans"].read(spark), gap_ms)
 
 
+def sensor_silence_alerts(spark: SparkSession, data_dir: str, spec: TopicSpec | None = None,
+                          threshold: int = HOT_TEMPERATURE, quiet_seconds: int = QUIET_SECONDS,
+                          table: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Hot readings after which their device was not heard from for ``quiet_seconds``.
+
+    Every batch adds its hot readings, and when each device was first and last heard in every slot of
+    ``quiet_seconds``; the next sign of life after a reading is then the last in its slot or the first
+    in the next one.  ``table`` (by default ``alerts`` in this job's database) is a view of both that
+    is current while the stream runs.  Only the broker's time counts.
+    """
+    spec = spec or sensor_topic(spark, data_dir)
+    folder = _folder(spark, "sensor_silence_alerts", spec, threshold, quiet_seconds)
+    if table is None:
+        table = f"{job_database(spark, 'sensor_silence_alerts', spec.identity(), threshold, quiet_seconds)}.alerts"
+    quiet = quiet_seconds * 1_000_000
+    heard = CatalogTableSink(f"{table}_heard", SPAN_PARTIAL, f"{folder}/heard")
+    hot = CatalogTableSink(f"{table}_hot", HOT_SIGN, f"{folder}/hot")
+    for sink in (heard, hot):
+        sink.ensure(spark)
+    spark.sql(f"""CREATE OR REPLACE VIEW {table} AS
+        WITH slots AS (SELECT deviceId, slot, min(first) AS first, max(last) AS last
+                       FROM {heard.table} WHERE deviceId IS NOT NULL GROUP BY deviceId, slot)
+        SELECT h.topic, h.partition, h.offset, h.deviceId, h.temperature, h.silent_since
+        FROM {hot.table} h JOIN slots s ON s.deviceId = h.deviceId AND s.slot = h.slot
+        LEFT JOIN slots n ON n.deviceId = h.deviceId AND n.slot = h.slot + 1
+        WHERE s.last = unix_micros(h.silent_since) AND (n.first IS NULL OR n.first > s.last + {quiet})
+          AND s.last + {quiet} < (SELECT max(last) FROM {heard.table})""")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        at = F.unix_micros("timestamp")
+        parsed = parse_sensor_messages(spread_input(batch)).withColumn(
+            "slot", F.floor(at / F.lit(quiet)).cast("bigint")).persist()
+        try:
+            # Invalid messages are no sign of a device, but they show how late it is.
+            device = F.when(F.col("reason").isNull(), F.col("deviceId")).alias("deviceId")
+            heard.write(parsed.groupBy(device, "slot").agg(F.min(at).alias("first"), F.max(at).alias("last")), batch_id)
+            hot.write(valid_readings(parsed).filter(F.col("temperature") > threshold).withColumnRenamed(
+                "timestamp", "silent_since"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    run_stream(read_topic_stream(spark, spec), handle, f"{folder}/checkpoint", trigger)
+    return spark.table(table)
+
+
+
 def country_temperatures(spark: SparkSession, devices: DataFrame, spec: TopicSpec,
                          trigger: dict | None = None) -> DataFrame:
     """Hourly temperature figures per country from a topic of device readings.
@@ -632,3 +684,9 @@ COUNTRY_TEMPERATURES_SQL = """SELECT cn,
        timezone('UTC', make_timestamp(("timestamp" // 3600000) * 3600000 * 1000)) AS hour,
        count(*) AS readings, avg(temp) AS avg_temperature, max(temp) AS max_temperature
 FROM iot_devices WHERE temp IS NOT NULL GROUP BY cn, "timestamp" // 3600000"""
+
+SILENCE_ALERTS_SQL = f"""WITH {_PARSED_MESSAGES}
+SELECT topic, "partition", "offset", deviceId, temperature, "timestamp" AS silent_since FROM readings r
+WHERE temperature > 100 AND "timestamp" + INTERVAL 1 HOUR < (SELECT max("timestamp") FROM sensor_messages)
+  AND NOT EXISTS (SELECT 1 FROM readings x WHERE x.deviceId = r.deviceId AND x."timestamp" > r."timestamp"
+                  AND x."timestamp" <= r."timestamp" + INTERVAL 1 HOUR)"""

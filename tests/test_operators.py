@@ -1,5 +1,6 @@
 """Operators checked against brute force on small inputs the tests build."""
 
+import random
 from collections import Counter, deque
 
 import pytest
@@ -159,3 +160,53 @@ def test_buckets_and_squares_at_any_size(spark):
     assert bucket_count(10**12, 8) * ROWS_PER_BUCKET >= 10**12
     last = squares(spark, 3_037_000_501).filter("id >= 3037000499").orderBy("id").collect()
     assert [r["square"] for r in last] == [3037000499**2, None]
+
+
+def test_history_is_the_same_for_orders_loaded_in_any_batches(spark, scratch):
+    from plinth.plans import shop_jobs
+    rng = random.Random(4)
+    rows = [(rng.randrange(5), i * 300_000, rng.choice("XXXY")) for i in range(200)]
+    expected = []
+    for user in range(5):
+        own = [(i, state) for u, i, state in rows if u == user]
+        starts = [k for k in range(len(own)) if k == 0 or own[k][1] != own[k - 1][1]] + [len(own)]
+        for a, b in zip(starts, starts[1:]):
+            following = own[b][0] if b < len(own) else None
+            expected.append((user, own[a][0], own[a][1], following, following is None, b - a))
+    rng.shuffle(rows)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS plinth_test_history LOCATION '{scratch}/db'")
+    for batch in (rows[:90], rows[80:130], rows[130:], rows[:90]):
+        table = shop_jobs.load_address_history(
+            spark, spark.createDataFrame(batch, "users_id long, transaction_id long, state string"),
+            "plinth_test_history", f"{scratch}/history")
+    assert sorted(map(tuple, table.collect())) == sorted(expected)
+
+
+def test_grid_files_are_narrow_in_both_columns(spark, scratch):
+    from plinth.plans.market_jobs import save_in_grid
+    rng = random.Random(5)
+    rows = [(i, rng.randrange(3000) if rng.random() > 0.04 else None, int(rng.expovariate(1) * 1000)) for i in range(20_000)]
+    for _ in range(2):
+        save_in_grid(spark.createDataFrame(rows, "id long, a long, b long"), f"{scratch}/grid", "a", "b", 64)
+    saved = spark.read.parquet(f"{scratch}/grid")
+    assert sorted(map(tuple, saved.collect())) == rows
+    files = saved.groupBy(F.input_file_name()).agg(F.count("*"), F.min("a"), F.max("a"), F.min("b"), F.max("b")).collect()
+    assert len(files) <= 64 and max(f[1] for f in files) <= 2 * len(rows) / len(files)
+    for low, column in ((2, 1), (4, 2)):
+        values = {r[column] for r in rows} - {None}
+        read = sum(f[low] <= v <= f[low + 1] for f in files for v in values)
+        assert read <= 0.3 * len(files) * len(values)
+
+
+def test_column_profile(spark):
+    from plinth.plans.profile_jobs import profile_columns
+    lists = [[], None, ["a", None], ["a"], ["a"], [None, "a"]]
+    rows = [(i, (" ", "", "x", "x", None, "é")[i % 6], lists[i % 6], b"\x00" if i % 2 else b"", i % 700) for i in range(6000)]
+    found = {r["column_name"]: tuple(r)[2:] for r in profile_columns(
+        spark.createDataFrame(rows, "id long, t string, l array<string>, b binary, n int"), "made_up").collect()}
+    assert found["t"] == (6000, 1000, 2000, 4, 2000)
+    assert found["l"] == (6000, 1000, None, 4, 2000)
+    assert found["b"] == (6000, 0, None, 2, 3000)
+    assert found["id"][:3] == found["n"][:3] == (6000, 0, None)
+    assert abs(found["id"][3] - 6000) < 300 and abs(found["n"][3] - 700) < 35
+    assert profile_columns(spark.createDataFrame([], "a string"), "none").first()[2:] == (0, 0, 0, 0, 0)

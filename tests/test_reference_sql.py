@@ -2,7 +2,7 @@
 
 import pytest
 
-from plinth.plans import (airport_jobs, blog_jobs, device_jobs, flight_jobs, layout_jobs, route_jobs,
+from plinth.plans import (airport_jobs, blog_jobs, device_jobs, event_jobs, flight_jobs, layout_jobs, market_jobs, route_jobs,
                           shop_jobs, tally_jobs, text_jobs, topic_jobs)
 from plinth.streaming import sensor_jobs
 from tests.oracle import compare, duckdb_connection
@@ -74,6 +74,13 @@ CASES = [
     (sensor_jobs.device_stream_by_country, sensor_jobs.COUNTRY_TEMPERATURES_SQL),
     (text_jobs.document_key_terms, text_jobs.DOCUMENT_KEY_TERMS_SQL),
     (airport_jobs.airport_punctuality_report, airport_jobs.AIRPORT_PUNCTUALITY_SQL),
+    (event_jobs.event_sessions, event_jobs.EVENT_SESSIONS_SQL),
+    (event_jobs.event_previous_other_type, event_jobs.PREVIOUS_OTHER_TYPE_SQL),
+    (market_jobs.revenue_by_market, market_jobs.REVENUE_BY_MARKET_SQL),
+    (market_jobs.supplier_peak_backlog, market_jobs.SUPPLIER_PEAK_BACKLOG_SQL),
+    (device_jobs.device_temperature_check, device_jobs.TEMPERATURE_CHECK_SQL),
+    (shop_jobs.user_address_history, shop_jobs.ADDRESS_HISTORY_SQL),
+    (sensor_jobs.sensor_silence_alerts, sensor_jobs.SILENCE_ALERTS_SQL),
 ]
 
 
