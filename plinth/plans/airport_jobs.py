@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.numbers import strict_int
+from plinth.operators.graph import mutual_groups
 from plinth.plans.flight_jobs import FLIGHT_COLUMNS, ON_TIME_LIMIT, airports, raw_flights
 from plinth.sources.files import write_parquet
 from plinth.workspace import job_database, job_folder, shared_root
@@ -26,27 +27,27 @@ def node_importance(links: DataFrame, damping: float = DAMPING, tolerance: float
     A node passes ``damping`` of its importance on along its links, by their weight; nodes
     without links out pass theirs to all alike, as is the rest.  That common share only scales the
     result, so it is left out of the steps and the sums are brought to 1 at the end.  Steps go on
-    until the importance that still moves is below ``tolerance``; every fourth is checkpointed.
+    until the importance that still moves is below ``tolerance``; every eighth is checkpointed.
     """
     shared_root(links.sparkSession)
     ends = links.select(F.col("src").alias("node"), F.col("flights").alias("sent"), F.lit(0).alias("received")) \
         .unionAll(links.select("dst", F.lit(0), "flights"))
     nodes = ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received")).checkpoint()
     shares = links.join(nodes, F.col("src") == F.col("node")).select(
-        "src", "dst", (F.col("flights") / F.col("sent")).alias("share")).checkpoint()
+        "src", "dst", (F.col("flights") / F.col("sent")).alias("share"), F.lit(False).alias("own"))
+    # A row from each node to itself carries its last rank along, so that a step reads ranks once.
+    shares = shares.unionAll(nodes.select("node", "node", F.lit(0.0), F.lit(True))).checkpoint()
     base = (1 - damping) / max(nodes.count(), 1)
-    ranks, moved = nodes.withColumn("rank", F.lit(base)).withColumn("before", F.lit(0.0)), 1.0
+    ranks, moved, total = nodes.select("node", F.lit(base).alias("rank"), F.lit(0.0).alias("before")), 1.0, 1.0
     while moved > tolerance:
-        for _ in range(4):
+        for _ in range(8):
             passed = ranks.select(F.col("node").alias("src"), "rank").join(shares, "src").groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("share")).alias("passed"))
-            ranks = ranks.join(passed, F.col("node") == F.col("dst"), "left").select(
-                "node", "sent", "received",
-                (F.lit(base) + damping * F.coalesce("passed", F.lit(0.0))).alias("rank"), F.col("rank").alias("before"))
+                F.sum(F.col("rank") * F.col("share")).alias("passed"), F.max(F.when(F.col("own"), F.col("rank"))).alias("before"))
+            ranks = passed.select(F.col("dst").alias("node"), (F.lit(base) + damping * F.col("passed")).alias("rank"), "before")
         ranks = ranks.checkpoint()
         moved, total = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")).first()
         moved = moved or 0.0
-    return ranks.select("node", (F.col("rank") / F.lit(total)).alias("importance"), "sent", "received")
+    return ranks.join(nodes, "node").select("node", (F.col("rank") / F.lit(total)).alias("importance"), "sent", "received")
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,27 @@ def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("node").alias("iata"), "importance", F.col("sent").alias("departures"), F.col("received").alias("arrivals"))
 
 
+def airport_return_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of airports that can all reach each other, and whether one can leave or enter a group.
+
+    An airport that can be flown to but not left again shows as a group one cannot leave.
+    """
+    routes = raw_flights(spark, data_dir).select(F.col("origin").alias("src"), F.col("destination").alias("dst")).distinct()
+    shared_root(spark)      # where checkpoints go
+    routes = routes.checkpoint()
+    groups = mutual_groups(routes)
+    named = groups.join(groups.groupBy("group").agg(F.min("node").alias("first"), F.count("*").alias("airports")), "group")
+    between = (routes.join(groups.select(F.col("node").alias("src"), F.col("group").alias("from")), "src")
+               .join(groups.select(F.col("node").alias("dst"), F.col("group").alias("to")), "dst").filter("from != to"))
+    ways = between.select(F.inline(F.array(
+        F.struct(F.col("from").alias("group"), F.lit(True).alias("leave"), F.lit(False).alias("enter")),
+        F.struct(F.col("to").alias("group"), F.lit(False).alias("leave"), F.lit(True).alias("enter")))))
+    ways = ways.groupBy("group").agg(F.max("leave").alias("leave"), F.max("enter").alias("enter"))
+    return named.join(ways, "group", "left").select(
+        F.col("node").alias("iata"), F.col("first").alias("group"), "airports",
+        F.coalesce("leave", F.lit(False)).alias("can_leave"), F.coalesce("enter", F.lit(False)).alias("can_enter"))
+
+
 def airport_punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late flights per month and origin, the origin's rank that month and its change since the last.
 
@@ -151,3 +173,13 @@ SELECT f.month, f.origin,
        f.flights, f.late_share, f.avg_delay, rank() OVER (PARTITION BY f.month ORDER BY f.late_share DESC) AS position,
        f.late_share - p.late_share AS change
 FROM figures f LEFT JOIN figures p ON p.origin = f.origin AND p.month = f.month - 1"""
+
+RETURN_GROUPS_SQL = """WITH RECURSIVE routes AS (SELECT DISTINCT origin AS a, destination AS b FROM flight_delays),
+nodes AS (SELECT a FROM routes UNION SELECT b FROM routes),
+reach AS (SELECT a, a AS b FROM nodes UNION SELECT reach.a, routes.b FROM reach JOIN routes ON reach.b = routes.a),
+mutual AS (SELECT x.a, x.b FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a),
+groups AS (SELECT a, min(b) AS g, count(*) AS airports FROM mutual GROUP BY a),
+ways AS (SELECT f.g AS g1, t.g AS g2 FROM routes JOIN groups f ON f.a = routes.a JOIN groups t ON t.a = routes.b
+         WHERE f.g <> t.g)
+SELECT a AS iata, g AS "group", airports, g IN (SELECT g1 FROM ways) AS can_leave, g IN (SELECT g2 FROM ways) AS can_enter
+FROM groups"""

@@ -210,3 +210,20 @@ def test_column_profile(spark):
     assert found["id"][:3] == found["n"][:3] == (6000, 0, None)
     assert abs(found["id"][3] - 6000) < 300 and abs(found["n"][3] - 700) < 35
     assert profile_columns(spark.createDataFrame([], "a string"), "none").first()[2:] == (0, 0, 0, 0, 0)
+
+
+def test_mutual_groups_match_plain_reachability(spark):
+    from plinth.operators.graph import mutual_groups
+    rng = random.Random(12)
+    edges = [(i, i + 1) for i in range(12)] + [(20 + rng.randrange(25), 20 + rng.randrange(25)) for _ in range(32)] + [(60, 60)]
+    reach = {n: {n} for e in edges for n in e}
+    for _ in reach:
+        for a, b in edges:
+            for n in reach:
+                if a in reach[n]:
+                    reach[n] |= reach[b]
+    found = {r["node"]: r["group"] for r in mutual_groups(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert set(found) == set(reach)
+    for a in reach:
+        for b in reach:
+            assert (found[a] == found[b]) == (a in reach[b] and b in reach[a])

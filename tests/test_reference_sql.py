@@ -78,6 +78,7 @@ CASES = [
     (event_jobs.event_previous_other_type, event_jobs.PREVIOUS_OTHER_TYPE_SQL),
     (market_jobs.revenue_by_market, market_jobs.REVENUE_BY_MARKET_SQL),
     (market_jobs.supplier_peak_backlog, market_jobs.SUPPLIER_PEAK_BACKLOG_SQL),
+    (airport_jobs.airport_return_groups, airport_jobs.RETURN_GROUPS_SQL),
     (device_jobs.device_temperature_check, device_jobs.TEMPERATURE_CHECK_SQL),
     (shop_jobs.user_address_history, shop_jobs.ADDRESS_HISTORY_SQL),
     (sensor_jobs.sensor_silence_alerts, sensor_jobs.SILENCE_ALERTS_SQL),
