@@ -18,6 +18,7 @@ ROW_OVERHEAD_BYTES = 16
 SHARDS = 40
 TOLERANCE = 0.002      # of a shard's share, for each boundary
 PROBE_BITS = 10        # 1,024 candidates per boundary and round
+WHOLE_TEXTS = 0.05     # of a shard's share: how far a boundary moves to keep equal texts together
 LANE_ROWS = 50_000
 _KEY_BITS = 128        # text fingerprint, then row fingerprint
 
@@ -91,14 +92,43 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float = TOLERANCE) ->
     return [found[i] for i in range(parts - 1)]
 
 
+def keep_texts_whole(keys: DataFrame, bounds: list[int], most: float = WHOLE_TEXTS) -> list[int]:
+    """Move boundaries that cut a group of equal texts to the nearer edge of the group.
+
+    A boundary stays where it is if it would move by more than ``most`` of a shard, or if
+    others cut the same group.
+    """
+    tops = [bound >> 64 for bound in bounds]
+    cut = {_words(bound)[0]: (at, _words(bound)[1]) for at, bound in enumerate(bounds)
+           if bound % (1 << 64) and tops.count(bound >> 64) == 1}
+    if not cut:
+        return bounds
+    total = keys.agg(F.sum("size")).first()[0]
+    limit = F.lit(None).cast("long")
+    for top, (_, low) in cut.items():
+        limit = F.when(F.col("k_high") == F.lit(top), F.lit(low)).otherwise(limit)
+    below = F.sum(F.when(F.col("k_low") < F.col("limit"), F.col("size")).otherwise(0))
+    groups = (keys.withColumn("limit", limit).filter("limit is not null")
+              .groupBy("k_high").agg(below.alias("below"), F.sum("size").alias("size")).collect())
+    moved = list(bounds)
+    for group in groups:
+        at = cut[group["k_high"]][0]
+        before, after = group["below"], group["size"] - group["below"]
+        if min(before, after) <= most * total / (len(bounds) + 1):
+            moved[at] = (tops[at] + (before > after)) << 64
+    return moved
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text",
-                    row_id: str = "doc_id", tolerance: float = TOLERANCE) -> DataFrame:
+                    row_id: str = "doc_id", tolerance: float = TOLERANCE,
+                    whole_texts: float = WHOLE_TEXTS) -> DataFrame:
     """``docs`` with ``size``, ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0).
 
     The size of a row is its text's UTF-8 bytes plus 16; a null text has none.  Rows are
     ordered by a fingerprint of their text and then of their id, so equal texts lie together
-    and share a shard unless a boundary has to fall between them.  Shards hold equal bytes up
-    to the tolerance and the length of one row.  Rows equal in text and id count as one unit.
+    and share a shard unless the group is so large that a boundary has to fall inside it.  Shards
+    hold equal bytes up to the tolerance, the length of one row and, where a boundary moves for a
+    group, ``whole_texts`` of a shard (0: boundaries stay).  Rows equal in text and id count as one unit.
     Columns of ``docs`` named like an added column are replaced.  An empty table gives no rows.
 
     Slots are dealt in lanes: rows of a shard are spread over lanes by their fingerprint and
@@ -113,7 +143,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, text: str = "text",
              .withColumn("k_low", F.xxhash64(own[row_id], F.lit("row"), body)))
     keys = stored(keyed.select("k_high", "k_low", "size"), "shard-keys")
     shard = F.lit(0)
-    for bound in find_splitters(keys, shards, tolerance):
+    for bound in keep_texts_whole(keys, find_splitters(keys, shards, tolerance), whole_texts):
         if bound < 1 << _KEY_BITS:  # else no row lies above the boundary
             shard = shard + _at_least(F.col("k_high"), F.col("k_low"), bound).cast("int")
     lanes = max(1, keys.count() // (shards * LANE_ROWS))

@@ -50,7 +50,7 @@ def test_packing_round_trip(values):
 
 def test_shards_are_equal_gapless_and_complete(spark, docs, none):
     rows = spark.createDataFrame([(i, f"text {i % 700} " * 20) for i in range(4000)], "doc_id long, text string")
-    shards = sharding.shard_documents(rows, 8).toPandas()
+    shards = sharding.shard_documents(rows, 8, whole_texts=0).toPandas()
     sizes = shards.groupby("shard")["size"].sum()
     assert len(shards) == 4000 and sizes.max() - sizes.min() <= 2 * shards["size"].max() + 0.01 * sizes.mean()
     for _, own in shards.groupby("shard"):
@@ -62,6 +62,14 @@ def test_shards_are_equal_gapless_and_complete(spark, docs, none):
     assert sharding.shard_documents(none, 4).count() == 0
 
 
+def test_small_groups_of_equal_texts_share_a_shard(spark):
+    rows = spark.createDataFrame([(i, f"text {i % 900} " * 20) for i in range(9000)], "doc_id long, text string")
+    shards = sharding.shard_documents(rows, 8).toPandas()
+    assert (shards.groupby("text").shard.nunique() == 1).all()
+    sizes = shards.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and abs(sizes / sizes.mean() - 1).max() <= 2 * sharding.WHOLE_TEXTS
+
+
 def test_one_text_may_fill_many_shards(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
     counts = [r["count"] for r in sharding.shard_documents(rows, 6).groupBy("shard").count().collect()]
