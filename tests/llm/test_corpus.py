@@ -212,6 +212,23 @@ def test_mix_reaches_targets_in_proportion(docs, none):
     assert mixing.queue_documents(none).count() == mixing.mix_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("piece_rows", [50_000, 5])
+def test_positions_are_those_of_the_sorted_mix(spark, docs, none, monkeypatch, piece_rows):
+    monkeypatch.setattr(mixing, "PIECE_ROWS", piece_rows)
+    rows = spark.createDataFrame([(i, " ".join(["w"] * (i * 7 % 50)), f"s{i % 5}") for i in range(300)],
+                                 "doc_id long, text string, source string")
+    first, taken, before = {}, Counter(), 0
+    for row in mixing.mix_documents(rows).collect():   # one by one, as the mix is read
+        first.setdefault(row["doc_id"], before)
+        before += len(words(row["text"]))
+        taken[row["doc_id"]] += len(words(row["text"]))
+    found = mixing.mix_positions(rows).collect()
+    assert len(found) == 300 and before == pytest.approx(1.5 * sum(r["size"] for r in found), rel=0.02)
+    for row in found:
+        assert (row["taken"], row["starts_at"]) == (taken[row["doc_id"]], first.get(row["doc_id"]))
+    assert mixing.mix_positions(docs).count() == docs.count() and mixing.mix_positions(none).count() == 0
+
+
 def test_scores_match_counting_words(docs, none):
     rows = [(i, [*words(t), "\n"]) for i, t, *_ in documents()]
     kept = lambda i: i is None or zlib.crc32(str(i).encode()) % 7 != 2
