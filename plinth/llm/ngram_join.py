@@ -119,19 +119,31 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     own = dealt.filter("hub != node").unionAll(hubs)
 
     def linked(members: DataFrame) -> DataFrame:
-        return (members.join(sets, "node").select("hub", "lane", "lanes", "node", "members", "guest")
-                .groupBy("hub", "lane", "lanes").applyInArrow(_link_lane, _LINKS))
+        return (members.join(sets, "node").select("hub", "lane", "lanes", "party", "node", "members", "guest")
+                .groupBy("hub", "lane", "lanes", "party").applyInArrow(_link_lane, _LINKS))
 
-    found = stored(linked(own.withColumn("guest", F.lit(False))), "hub-links")
+    found = stored(linked(own.withColumn("party", F.lit(0).cast("long")).withColumn("guest", F.lit(False))), "hub-links")
+    return found.select("a", "b").unionAll(linked(_visits(found, own)).select("a", "b"))
+
+
+def _visits(found: DataFrame, own: DataFrame) -> DataFrame:
+    """Who meets whom after the first comparison: sets without a way to the hub visit the other lanes.
+
+    ``found`` are the links within the lanes, ``own`` the members of each lane.  The guests of a hub
+    are dealt into parties no larger than a lane.  A lane receives one party at a time, so a group
+    (hub, lane, party) holds two lanes' worth of sets at most, however many guests there are.
+    """
     wide = found.filter("lanes > 1")
     at_hub = wide.filter("a = hub").select("hub", "lane", F.col("b").alias("home"))
-    strays = (wide.join(at_hub, ["hub", "lane"]).filter("b != home")
-              .select("hub", F.col("a").alias("node"), "lanes", every.alias("other"), "lane")
-              .filter("other != lane").select("hub", "node", "lanes", F.col("other").alias("lane")))
-    visited = strays.select("hub", "lane").distinct()
-    guests = strays.withColumn("guest", F.lit(True)).unionByName(
+    strays = wide.join(at_hub, ["hub", "lane"]).filter("b != home").select("hub", F.col("a").alias("node"), "lanes", "lane")
+    parties = strays.groupBy("hub").agg(F.ceil(F.count("*") / LANE_SETS).alias("parties"))
+    guests = (strays.join(parties, "hub")
+              .withColumn("party", F.pmod(F.xxhash64("node", F.lit("party")), F.col("parties")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)))
+              .filter("other != lane").select("hub", "node", "lanes", F.col("other").alias("lane"), "party"))
+    visited = guests.select("hub", "lane", "party").distinct()
+    return guests.withColumn("guest", F.lit(True)).unionByName(
         own.join(visited, ["hub", "lane"]).withColumn("guest", F.lit(False)))
-    return found.select("a", "b").unionAll(linked(guests).select("a", "b"))
 
 
 def link_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -212,6 +212,25 @@ def test_mix_reaches_targets_in_proportion(docs, none):
     assert mixing.queue_documents(none).count() == mixing.mix_documents(none).count() == 0
 
 
+def test_unlike_sets_around_one_hub_meet_in_small_groups(spark, monkeypatch):
+    """Pages of one template with their own details: alike enough to meet, too unlike to link."""
+    monkeypatch.setattr(ngram_join, "LANE_SETS", 50)
+    sizes, visits = [], ngram_join._visits
+
+    def counted(found, own):
+        members = visits(found, own)
+        sizes.extend(r["count"] for r in members.groupBy("hub", "lane", "party").count().collect())
+        return members
+
+    monkeypatch.setattr(ngram_join, "_visits", counted)
+    template = " ".join(f"t{i}" for i in range(60))
+    own = lambda i: " ".join(f"d{i // 2}x{j}" for j in range(30 + i % 2))   # two pages each are near copies
+    rows = spark.createDataFrame([(i, f"{template} {own(i)}") for i in range(1000)], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in ngram_join.link_documents(rows).collect()}
+    assert groups == {i: i - i % 2 for i in range(1000)}
+    assert sizes and max(sizes) <= 150
+
+
 @pytest.mark.parametrize("piece_rows", [50_000, 5])
 def test_positions_are_those_of_the_sorted_mix(spark, docs, none, monkeypatch, piece_rows):
     monkeypatch.setattr(mixing, "PIECE_ROWS", piece_rows)
