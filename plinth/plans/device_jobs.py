@@ -7,11 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.operators.places import sums_nearby
 from plinth.operators.schema import conform
 from plinth.sources.tables import DEVICE_SCHEMA, load_table
 
 HOT_TEMPERATURE = 25
 NEAR_KM = 100
+CUBE_KM = 400       # least width of the cubes that devices are compared in
 EARTH_KM = 6371
 
 
@@ -67,9 +69,8 @@ def device_status_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_temperature_check(spark: SparkSession, data_dir: str, radius_km: float = NEAR_KM) -> DataFrame:
     """Each device's temperature beside the mean of all other devices within ``radius_km``.
 
-    Places become points on a sphere, cut into cubes as wide as the radius, so that neighbours lie in
-    the same or an adjoining cube, at the poles and the 180th meridian too.  Devices at one place are
-    added up first and move as one.
+    Places become points on a sphere, so that neighbours are found across the poles and the 180th meridian
+    too.  Devices at one place are added up first and move as one.
     """
     devices = load_table(spark, data_dir, "iot_devices", DEVICE_SCHEMA).filter(
         "temp is not null and latitude between -90 and 90 and longitude between -180 and 180")
@@ -77,18 +78,11 @@ def device_temperature_check(spark: SparkSession, data_dir: str, radius_km: floa
     place = ["latitude", "longitude"]
     lat, lon = (F.radians(c) for c in place)
     point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    places = devices.groupBy(*place).agg(F.count("*").alias("devices"), F.sum("temp").alias("temps")) \
-        .withColumns(point)
-    cube = lambda axis: F.floor(F.col(axis) / F.lit(reach))
-    around = lambda axis: F.explode(F.sequence(cube(axis) - 1, cube(axis) + 1)).alias(f"cube_{axis}")
-    asking = places.select(*place, "x", "y", "z", around("x")).select("*", around("y")).select("*", around("z"))
-    there = places.select("devices", "temps", *(F.col(a).alias(f"{a}2") for a in "xyz"),
-                          *(cube(a).alias(f"cube_{a}") for a in "xyz"))
-    apart = sum((F.col(a) - F.col(f"{a}2")) ** 2 for a in "xyz")
-    near = asking.join(there, ["cube_x", "cube_y", "cube_z"]).filter(apart <= reach ** 2).groupBy(*place).agg(
-        F.sum("devices").alias("near"), F.sum("temps").alias("near_temps"))
+    places = devices.groupBy(*place).agg(F.count("*").alias("number"), F.sum("temp").alias("total")) \
+        .withColumns(point).withColumn("place", F.struct(*place))
+    near = sums_nearby(places, reach, CUBE_KM / EARTH_KM).select("place.*", "near", "near_total")
     neighbours = F.col("near") - 1      # a device is no neighbour of its own
-    mean = F.when(neighbours > 0, (F.col("near_temps") - F.col("temp")) / neighbours)
+    mean = F.when(neighbours > 0, (F.col("near_total") - F.col("temp")) / neighbours)
     return devices.join(near, place).select("device_id", "temp", neighbours.alias("neighbours"), mean.alias(
         "neighbour_temp")).withColumn("difference", F.col("temp") - F.col("neighbour_temp"))
 
