@@ -32,7 +32,7 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = ROWS_PER_SALT) -> DataFram
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                 how: str = "inner", rows_per_salt: int = ROWS_PER_SALT,
-                hint: str | None = "merge") -> DataFrame:
+                hint: str | None = "merge", most_rows: str | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` with heavy keys of ``big`` cut into even pieces.
 
     ``how`` is ``inner``, ``left`` or ``left_anti``; rows of ``big`` are never dropped or
@@ -41,10 +41,14 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     salt from a hash of the whole row, and its rows in ``small`` are repeated once per salt; every
     other row gets salt 0.  The join then runs on (key, salt) as one shuffle join in which no
     piece of a heavy key holds much more than ``rows_per_salt`` rows.  ``hint`` picks the strategy
-    for the salted join (``merge``: shuffle both sides and merge sorted runs).
+    for the salted join (``merge``: shuffle both sides and merge sorted runs).  ``most_rows`` names a
+    column of ``small`` that is known to hold at least the number of the key's rows in ``big``, which
+    then need not be counted; ``small`` must have one row per key.
     """
+    heavy = hot_keys(big, big_key, rows_per_salt) if most_rows is None else small.filter(
+        F.col(most_rows) > rows_per_salt).select(F.col(small_key).alias(big_key), F.col(most_rows).alias("rows"))
     # Broadcast: at most one heavy key per ``rows_per_salt`` rows of ``big``.
-    hot = F.broadcast(hot_keys(big, big_key, rows_per_salt).select(
+    hot = F.broadcast(heavy.select(
         F.col(big_key).alias("_hot_key"),
         F.ceil(F.col("rows") / F.lit(rows_per_salt)).cast("int").alias("_salts")))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])

@@ -12,6 +12,7 @@ from plinth.operators.text import lines_containing, matching_token_count, text_l
 from plinth.sources.tables import load_table
 
 DEFAULT_NEEDLE = "tion"
+COMMON_SHARE = 0.001     # of all documents; words that stand in more are common
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,25 @@ def word_frequencies_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> D
     return top_k_ranked(counts, k, [F.desc("count"), F.asc("word")])
 
 
+def _leading_words(counts: DataFrame, spread: DataFrame, total: int, k: int) -> DataFrame:
+    """The rows of ``counts`` that can be among the ``k`` of greatest weight in their document.
+
+    Common words get their exact weight from a broadcast table.  Any other word stands in 1 to
+    ``total * COMMON_SHARE`` documents, which bounds its weight; a word whose greatest possible weight is
+    below the least possible one of ``k`` others is left out.
+    """
+    most_rare = max(1.0, total * COMMON_SHARE)
+    # Broadcast: at most 1 / COMMON_SHARE times the words of an average document.
+    common = F.broadcast(spread.filter(F.col("documents") > total * COMMON_SHARE)
+                         .select(F.col("held").alias("_held"), F.col("documents").alias("_in")))
+    weight = lambda rare: F.col("occurrences") * F.log(F.lit(float(total)) / F.coalesce("_in", F.lit(rare)))
+    by_least = (Window.partitionBy("doc_id").orderBy(F.desc("_least"))
+                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (counts.join(common, F.col("word") == F.col("_held"), "left").withColumn("_least", weight(most_rare))
+            .withColumn("_bar", F.coalesce(F.nth_value("_least", k).over(by_least), F.lit(0.0)))
+            .filter(weight(1.0) >= F.col("_bar") * (1 - 1e-9)).select(counts.columns))
+
+
 def document_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each document apart from the others, for tagging and search.
 
@@ -53,13 +73,16 @@ def document_key_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     Documents without words have no rows.
     """
     docs = _documents(spark, data_dir)
-    words = docs.select("doc_id", F.explode(F.split("text", "[ \\r\\n]")).alias("word")).filter("word != ''")
+    total = docs.filter(F.col("text").rlike("[^ \\r\\n]")).count()
+    # With a document's text in one place, its words are counted and compared without moving them.
+    texts = docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    words = texts.select("doc_id", F.explode(F.split("text", "[ \\r\\n]")).alias("word")).filter("word != ''")
     counts = words.groupBy("doc_id", "word").agg(F.count("*").alias("occurrences"))
     spread = counts.groupBy("word").agg(F.count("*").alias("documents")).withColumnRenamed("word", "held")
-    total = docs.filter(F.col("text").rlike("[^ \\r\\n]")).count()
+    leading = _leading_words(counts, spread, total, k)
     weight = F.col("occurrences") * F.log(F.lit(float(total)) / F.col("documents"))
-    # Common words stand in most documents, so the join splits them over several tasks.
-    weighed = salted_join(counts, spread, "word", "held", hint=None).withColumn("weight", weight)
+    # Should a word lead in very many documents, the join splits it over several tasks.
+    weighed = salted_join(leading, spread, "word", "held", hint=None, most_rows="documents").withColumn("weight", weight)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("weight"), F.asc("word")))
     return (weighed.withColumn("position", place).filter(F.col("position") <= k)
             .select("doc_id", "position", "word", "occurrences", "documents", "weight"))
