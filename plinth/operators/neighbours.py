@@ -4,6 +4,9 @@ Sampled vectors (pivots) divide the space into cells, and each vector is compare
 the cells whose pivots are nearest to it.  How many cells it visits is measured: for a sample of
 vectors the true neighbours are found among all others, and the visits are chosen so that they
 would reach the wanted share of these.  Equal vectors are compared once.
+
+Cells that lie together form a region.  A vector is sent once to each region with cells that it visits,
+and only its best neighbours there come back.
 """
 
 from __future__ import annotations
@@ -17,7 +20,10 @@ from pyspark.sql import functions as F
 
 from plinth.workspace import shared_root
 
-CELL_ROWS = 4_096        # members that one task compares at a time, and the aim for a cell
+CELL_ROWS = 4_096        # aim for the members of a cell
+REGION_CELLS = 16        # aim for the cells of a region, once there are enough for LEAST_REGIONS
+LEAST_REGIONS = 8
+REGION_NUMBERS = 1 << 22    # components that the members of a region hold; long vectors have smaller regions
 MOST_PIVOTS = 4_096      # per vector length; cells grow beyond it
 LANE_ROWS = 32_768       # visitors that one task compares with the members
 PROBED = 256             # vectors whose true neighbours are looked up, per vector length
@@ -34,7 +40,9 @@ def usable(vector: Column) -> Column:
 
 def _directions(column: pa.Array) -> np.ndarray:
     """Vectors of equal length as rows of length 1."""
-    rows = np.array(column.to_pylist(), dtype=np.float64)
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)   # keeps squares of huge and tiny numbers in range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -104,21 +112,48 @@ def _visits_needed(values: DataFrame, pivots: dict[int, np.ndarray], k: int) ->
     return visits | {row["size"]: int(np.ceil(row["rank"])) + 1 for row in ranks.collect()}
 
 
-def _compare(k: int):
+def _region_cells(size: int) -> int:
+    return max(1, min(REGION_CELLS, REGION_NUMBERS // (CELL_ROWS * size)))
+
+
+def _regions(pivots: np.ndarray) -> np.ndarray:
+    """The region of each cell: the nearest of the first pivots."""
+    count = max(-(-len(pivots) // _region_cells(pivots.shape[1])), min(len(pivots), LEAST_REGIONS))
+    return (pivots @ pivots[:count].T).argmax(axis=1)
+
+
+def _visited(rows: np.ndarray, pivots: np.ndarray, visits: int) -> np.ndarray:
+    """The cells that each row visits, its own first."""
+    return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")[:, :visits]
+
+
+def _compare(k: int, pivots: dict[int, np.ndarray], visits: dict[int, int]):
     def compare(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        """The k most similar members of one part of a cell for each of its visitors."""
+        """The k most similar members of one part of a region for each of its visitors."""
         found: dict[str, list] = {"value": [], "other": [], "near": []}
         if len(visitors) and len(members):
-            rows, ids = _directions(members["vector"]), members["value"].to_numpy()
+            size = members["size"][0].as_py()
+            rows, ids, homes = _directions(members["vector"]), members["value"].to_numpy(), members["home"].to_numpy()
+            cells = [(cell, rows[homes == cell], ids[homes == cell]) for cell in np.unique(homes)]
             for start in range(0, len(visitors), _BLOCK):
                 block = visitors.slice(start, _BLOCK)
-                own = block["value"].to_numpy()
-                near = _directions(block["vector"]) @ rows.T
-                near[own[:, None] == ids[None, :]] = -2
-                best = _best(near, k)
-                found["value"].append(np.repeat(own, best.shape[1]))
-                found["other"].append(ids[best].ravel())
-                found["near"].append(np.take_along_axis(near, best, axis=1).ravel())
+                own, asking = block["value"].to_numpy(), _directions(block["vector"])
+                visited = _visited(asking, pivots[size], visits[size])
+                top, others = np.full((len(own), k), -2.0), np.zeros((len(own), k), np.int64)
+                for cell, there, names in cells:
+                    who = np.flatnonzero((visited == cell).any(axis=1))
+                    near = asking[who] @ there.T
+                    near[own[who, None] == names[None, :]] = -2
+                    best = _best(near, k)
+                    near = np.hstack([top[who], np.take_along_axis(near, best, axis=1)])
+                    other = np.hstack([others[who], names[best]])
+                    best = _best(near, k)
+                    top[who] = np.take_along_axis(near, best, axis=1)
+                    others[who] = np.take_along_axis(other, best, axis=1)
+                real = top >= -1.5
+                found["value"].append(np.repeat(own, real.sum(axis=1)))
+                found["other"].append(others[real])
+                found["near"].append(top[real])
         return pa.table({name: np.concatenate([np.zeros(0, np.float64 if name == "near" else np.int64), *parts])
                          for name, parts in found.items()})
     return compare
@@ -133,14 +168,15 @@ def nearest_neighbours(vectors: DataFrame, k: int = 10, row_id: str = "vec_id",
     unique whole number.  Similarities are exact; of the true neighbours a few may be missing (see
     ``WANTED_RECALL``), none if a vector length has at most ``CELL_ROWS`` different vectors.
 
-    Crowded cells are split: no task holds more than ``CELL_ROWS`` members and about ``LANE_ROWS``
-    visitors.  Of equal vectors only ``k + 1`` ids are ever listed as neighbours.
+    Crowded regions are split: no task holds more than about ``REGION_CELLS`` times ``CELL_ROWS`` members
+    and ``LANE_ROWS`` visitors.  Of equal vectors only ``k + 1`` ids are ever listed as neighbours.
     """
     shared_root(vectors.sparkSession)   # makes sure that there is a checkpoint folder
+    number = "float" if vectors.schema[vector].dataType.elementType.typeName() == "float" else "double"
     # Adding zero turns -0.0 into 0.0, so that equal vectors are equal in every bit.
     rows = vectors.filter(usable(F.col(f"`{vector}`"))).select(
         F.col(f"`{row_id}`").cast("long").alias("id"),
-        F.transform(f"`{vector}`", lambda x: x.cast("double") + F.lit(0.0)).alias("vector"))
+        F.transform(f"`{vector}`", lambda x: x.cast(number) + F.lit(0.0).cast(number)).alias("vector"))
     values = (rows.groupBy("vector").agg(F.min("id").alias("value"))
               .withColumn("size", F.size("vector")).checkpoint())
     named = rows.join(values, "vector").select("id", "value").checkpoint()
@@ -148,32 +184,38 @@ def nearest_neighbours(vectors: DataFrame, k: int = 10, row_id: str = "vec_id",
     pivots = _pivots(values, counts) if counts else {}
     visits = _visits_needed(values, pivots, k)
 
+    regions = {size: _regions(own) for size, own in pivots.items()}
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, own in _by_length(batch):
-                near = _directions(own.column("vector")) @ pivots[size].T
-                cells = np.argsort(-near, axis=1, kind="stable")[:, :visits[size]]
+                cells = _visited(_directions(own.column("vector")), pivots[size], visits[size])
+                reached = [np.unique(row) for row in regions[size][cells]]
                 yield pa.RecordBatch.from_arrays(
-                    [*(own.column(c) for c in ("size", "value", "vector")), pa.array(list(cells), pa.list_(pa.int64()))],
-                    ["size", "value", "vector", "cells"])
+                    [*(own.column(c) for c in ("size", "value", "vector")), pa.array(cells[:, 0]),
+                     pa.array(regions[size][cells[:, 0]]), pa.array(reached, pa.list_(pa.int64()))],
+                    ["size", "value", "vector", "home", "region", "reached"])
 
     placed = values.select("size", "value", "vector").mapInArrow(
-        place, "size int, value bigint, vector array<double>, cells array<bigint>").checkpoint()
-    cell = ["size", "cell"]
-    visitors = placed.select("size", "value", "vector", F.explode("cells").alias("cell"))
-    members = placed.select("size", "value", "vector", F.get("cells", F.lit(0)).alias("cell"))
-    # Each member goes to one part of its cell and all lanes, each visitor to one lane and all parts.
-    shape = (visitors.groupBy(cell).agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes"))
-             .join(members.groupBy(cell).agg(F.ceil(F.count("*") / CELL_ROWS).alias("parts")), cell))
+        place, f"size int, value bigint, vector array<{number}>, home bigint, region bigint, reached array<bigint>"
+    ).checkpoint()
+    region = ["size", "region"]
+    visitors = placed.select("size", "value", "vector", "home", F.explode("reached").alias("region"))
+    members = placed.select("size", "value", "vector", "home", "region")
+    held = F.greatest(F.lit(1), F.least(F.lit(REGION_CELLS), F.floor(F.lit(REGION_NUMBERS / CELL_ROWS) / F.col("size"))))
+    # Each member goes to one part of its region and all lanes, each visitor to one lane and all parts.
+    shape = F.broadcast(    # a row per region
+        visitors.groupBy(region).agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes"))
+        .join(members.groupBy(region).agg(F.ceil(F.count("*") / (held * CELL_ROWS)).alias("parts")), region))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     one = lambda n: F.pmod(F.xxhash64("value"), F.col(n))
-    unit = [*cell, "part", "lane"]
-    asking = visitors.join(shape, cell).withColumn("lane", one("lanes")).withColumn("part", each("parts"))
-    asked = members.join(shape, cell).withColumn("part", one("parts")).withColumn("lane", each("lanes"))
-    columns = [*unit, "value", "vector"]
+    unit = [*region, "part", "lane"]
+    asking = visitors.join(shape, region).withColumn("lane", one("lanes")).withColumn("part", each("parts"))
+    asked = members.join(shape, region).withColumn("part", one("parts")).withColumn("lane", each("lanes"))
+    columns = [*unit, "value", "vector", "home"]
     asking, asked = (side.select(columns).toDF(*columns) for side in (asking, asked))
     pairs = (asking.groupBy(unit).cogroup(asked.groupBy(unit))
-             .applyInArrow(_compare(k), "value bigint, other bigint, near double").filter("near >= -1.5"))
+             .applyInArrow(_compare(k, pivots, visits), "value bigint, other bigint, near double"))
 
     by_value = Window.partitionBy("value").orderBy(F.desc("near"), "other")
     best = pairs.withColumn("place", F.row_number().over(by_value)).filter(F.col("place") <= k)

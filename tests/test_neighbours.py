@@ -49,6 +49,21 @@ def test_neighbours_match_comparing_all_pairs(spark, monkeypatch, cell_rows, lea
     assert recall(neighbours.nearest_neighbours(table, 10).collect(), rows, 10) >= least
 
 
+def test_crowded_regions_are_split(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 40, "LANE_ROWS": 40, "REGION_CELLS": 1}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    rows = sample_rows()
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert recall(neighbours.nearest_neighbours(table, 10).collect(), rows, 10) >= 0.9
+
+
+@pytest.mark.parametrize("cells, regions", [(1, 1), (5, 5), (20, 8), (128, 8), (1_600, 100)])
+def test_a_vector_is_sent_to_few_regions_even_if_it_visits_all_cells(cells, regions):
+    pivots = np.random.default_rng(6).normal(size=(cells, 64))
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    assert len(np.unique(neighbours._regions(pivots))) == regions
+
+
 def test_no_vectors_have_no_neighbours(spark):
     table = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(table).count() == 0
